@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerview.plans import reports
+from ledgerview.operators import conform, latest, quality
+from ledgerview.plans import reports, staff, trends
+from ledgerview.session import new_work_folder
 from ledgerview.sources.tables import read_table
 
 
@@ -124,3 +126,124 @@ def sales_summary_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sales_summary_by_year(
         _t(spark, folder, "orderdetails"), _t(spark, folder, "customer_orders")
     )
+
+
+# --- staging, current state and integrity ---------------------------------------
+
+
+def conform_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return conform.conform_orders(_t(spark, folder, "customer_orders"))
+
+
+def conform_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return conform.conform_order_lines(_t(spark, folder, "orderdetails"))
+
+
+def current_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return latest.current_orders(_t(spark, folder, "customer_orders"))
+
+
+def current_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return latest.current_order_lines(_t(spark, folder, "orderdetails"))
+
+
+def validate_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_inputs(
+        *[
+            _t(spark, folder, name)
+            for name in (
+                "customers",
+                "products",
+                "categories",
+                "suppliers",
+                "customer_orders",
+                "orderdetails",
+                "employees",
+                "shippers",
+            )
+        ]
+    )
+
+
+def quarantine_bad_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Write failing order lines with their reason to a side table and return it."""
+    quarantined, _ = quality.split_order_lines(
+        _t(spark, folder, "orderdetails"),
+        _t(spark, folder, "customer_orders"),
+        _t(spark, folder, "products"),
+    )
+    side_table = new_work_folder(spark, "quarantined-order-lines")
+    quarantined.write.parquet(side_table)
+    return spark.read.parquet(side_table)
+
+
+# --- employees ------------------------------------------------------------------
+
+
+def employee_territories_list(spark: SparkSession, folder: str) -> DataFrame:
+    return staff.employee_territories_list(
+        _t(spark, folder, "employees"),
+        _t(spark, folder, "employee_territories"),
+        _t(spark, folder, "territories"),
+    )
+
+
+def employee_reporting_chain(spark: SparkSession, folder: str) -> DataFrame:
+    return staff.employee_reporting_chain(_t(spark, folder, "employees"))
+
+
+# --- multi-year summaries and invoice roll-ups ------------------------------------
+
+
+def sales_by_category_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.sales_by_category_by_year(*_sales_inputs(spark, folder))
+
+
+def product_sales_by_ship_year(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.product_sales_by_ship_year(*_sales_inputs(spark, folder))
+
+
+def category_sales_by_ship_year(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.category_sales_by_ship_year(*_sales_inputs(spark, folder))
+
+
+def shipped_sales_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.shipped_sales_by_quarter(
+        _t(spark, folder, "orderdetails"), _t(spark, folder, "customer_orders")
+    )
+
+
+def shipped_sales_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.shipped_sales_by_year(
+        _t(spark, folder, "orderdetails"), _t(spark, folder, "customer_orders")
+    )
+
+
+def large_orders_by_ship_year(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.large_orders_by_ship_year(
+        _t(spark, folder, "orderdetails"),
+        _t(spark, folder, "customer_orders"),
+        _t(spark, folder, "customers"),
+    )
+
+
+def invoice_order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.invoice_order_totals(*_invoice_inputs(spark, folder))
+
+
+def sales_by_employee_year(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.sales_by_employee_year(*_invoice_inputs(spark, folder))
+
+
+def sales_by_customer_year(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.sales_by_customer_year(*_invoice_inputs(spark, folder))
+
+
+def approx_distinct_customers_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.approx_distinct_customers_by_year(_t(spark, folder, "customer_orders"))
+
+
+def approx_subtotal_quantiles_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.approx_subtotal_quantiles_by_year(
+        _t(spark, folder, "orderdetails"), _t(spark, folder, "customer_orders")
+    )
