@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerview.operators import conform, latest, quality
-from ledgerview.plans import reports, staff, trends
+from ledgerview.plans import publish, reports, staff, trends
 from ledgerview.session import new_work_folder
+from ledgerview.sinks import incremental
+from ledgerview.sources import tables
 from ledgerview.sources.tables import read_table
+from ledgerview.streaming import keyed_results
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -247,3 +250,84 @@ def approx_subtotal_quantiles_by_year(spark: SparkSession, folder: str) -> DataF
     return trends.approx_subtotal_quantiles_by_year(
         _t(spark, folder, "orderdetails"), _t(spark, folder, "customer_orders")
     )
+
+
+# --- publishing -----------------------------------------------------------------
+
+
+def _report_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {name: _t(spark, folder, name) for name in publish.REPORT_INPUTS}
+
+
+def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the report job into fresh tables below the checkpoint folder."""
+    root = new_work_folder(spark, "publish")
+    return publish.publish_reports(spark, _report_tables(spark, folder), root)
+
+
+def serving_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Empty and reload every serving table below a fresh publishing folder."""
+    root = new_work_folder(spark, "refresh")
+    return publish.serving_full_refresh(spark, _report_tables(spark, folder), root)
+
+
+def serving_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.serving_key_collisions(_report_tables(spark, folder))
+
+
+def report_totals_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.report_totals_reconciliation(_report_tables(spark, folder))
+
+
+def serving_conform_products_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.serving_conform_products_by_category(
+        _t(spark, folder, "products"), _t(spark, folder, "categories")
+    )
+
+
+def keyed_upsert_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the order extracts day by day into a fresh keyed table."""
+    path = new_work_folder(spark, "keyed-orders")
+    return incremental.apply_load_days(
+        spark, _t(spark, folder, "customer_orders"), path, days_per_commit=92
+    ).read()
+
+
+# --- streaming ------------------------------------------------------------------
+
+
+def stream_order_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    return keyed_results.stream_order_subtotals(
+        spark, f"{folder}/orderdetails*.parquet", new_work_folder(spark, "stream-subtotals")
+    )
+
+
+def stream_current_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return keyed_results.stream_current_order_lines(
+        spark, f"{folder}/orderdetails*.parquet", new_work_folder(spark, "stream-lines")
+    )
+
+
+def stream_orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return keyed_results.stream_orders_upsert(
+        spark, f"{folder}/customer_orders*.parquet", new_work_folder(spark, "stream-orders")
+    )
+
+
+def stream_sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return keyed_results.stream_sales_by_category(
+        spark,
+        f"{folder}/orderdetails*.parquet",
+        _t(spark, folder, "customer_orders"),
+        _t(spark, folder, "products"),
+        _t(spark, folder, "categories"),
+        new_work_folder(spark, "stream-sales"),
+    )
+
+
+# --- loading --------------------------------------------------------------------
+
+
+def load_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Register every declared table of a folder as a view; one row per table."""
+    return tables.load_summary(spark, tables.load_folder(spark, folder))

@@ -97,7 +97,7 @@ def order_subtotals(lines: DataFrame) -> DataFrame:
     return lines.groupBy("orderid").agg(sum_amount(line_amount()).alias("subtotal"))
 
 
-# --- R01-R16 ----------------------------------------------------------------
+# --- the reports --------------------------------------------------------------
 
 
 def customers_suppliers_by_city(customers: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -334,10 +334,13 @@ def category_sales_for_year(
     Category ids sharing a name form one row; the total equals the total of
     ``product_sales_for_year``.
     """
-    return (
-        product_sales_for_year(lines, orders, products, categories, year)
-        .groupBy("categoryname")
-        .agg(F.sum("productsales").cast(AMOUNT).alias("categorysales"))
+    return category_sales_of(product_sales_for_year(lines, orders, products, categories, year))
+
+
+def category_sales_of(product_sales: DataFrame) -> DataFrame:
+    """Per-product sales summed per category name."""
+    return product_sales.groupBy("categoryname").agg(
+        F.sum("productsales").cast(AMOUNT).alias("categorysales")
     )
 
 
@@ -368,7 +371,18 @@ def sales_totals_by_amount(
     threshold: Decimal | int = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Orders shipped in ``year`` whose subtotal is strictly above ``threshold``."""
-    large = order_subtotals(lines).where(F.col("subtotal") > F.lit(Decimal(threshold)))
+    return sales_totals_of(order_subtotals(lines), orders, customers, year, threshold)
+
+
+def sales_totals_of(
+    subtotals: DataFrame,
+    orders: DataFrame,
+    customers: DataFrame,
+    year: int = DEFAULT_YEAR,
+    threshold: Decimal | int = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """``sales_totals_by_amount`` from already computed order subtotals."""
+    large = subtotals.where(F.col("subtotal") > F.lit(Decimal(threshold)))
     shipped = orders.where(in_year("shippeddate", year)).select(
         "orderid", "customerid", calendar_date("shippeddate").alias("shippeddate")
     )
@@ -384,12 +398,15 @@ def sales_summary_by_quarter(lines: DataFrame, orders: DataFrame) -> DataFrame:
     Despite the name, nothing is bucketed by quarter; orders without lines
     are absent and repeated order rows repeat.
     """
+    return sales_summary_of(order_subtotals(lines), orders)
+
+
+def sales_summary_of(subtotals: DataFrame, orders: DataFrame) -> DataFrame:
+    """The per-order summary from already computed order subtotals."""
     shipped = orders.where(F.col("shippeddate").isNotNull()).select(
         calendar_date("shippeddate").alias("shippeddate"), "orderid"
     )
-    return shipped.join(order_subtotals(lines), "orderid").select(
-        "shippeddate", "orderid", "subtotal"
-    )
+    return shipped.join(subtotals, "orderid").select("shippeddate", "orderid", "subtotal")
 
 
 def sales_summary_by_year(lines: DataFrame, orders: DataFrame) -> DataFrame:
