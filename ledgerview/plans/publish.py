@@ -19,8 +19,10 @@ idempotent, so the finished state equals one uninterrupted run.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from decimal import Decimal
 from functools import reduce
 
@@ -148,6 +150,20 @@ def _serving_batch(stored: DataFrame, spec: ServingSpec) -> DataFrame:
     return conform_to_schema(stored, spec.schema)
 
 
+# Reports that read another report's stored rows, and what they read.
+DEPENDS_ON = {
+    "category_sales_for_year": ("product_sales_for_year",),
+    "sales_totals_by_amount": ("order_subtotals",),
+    "sales_summary_by_quarter": ("order_subtotals",),
+    "sales_summary_by_year": ("sales_summary_by_quarter",),
+}
+
+# Reports published at the same time. Spark runs jobs submitted from several
+# threads side by side, which keeps the cluster busy while a small report
+# waits on its commit; dependent reports start when their inputs are stored.
+PARALLEL_REPORTS = 4
+
+
 def _run_steps(
     spark: SparkSession,
     tables: Tables,
@@ -156,25 +172,32 @@ def _run_steps(
     year: int,
     threshold: Decimal | int,
     on_commit: Callable[[str, str], None] | None,
+    parallel: int = PARALLEL_REPORTS,
 ) -> None:
     tag = f"run-{run_id}"
     builders = report_builders(year, threshold)
     stored: dict[str, DataFrame] = {}
-    for spec in SERVING_SPECS:
+    lock = threading.Lock()
+
+    def publish_one(spec: ServingSpec) -> None:
         warehouse = warehouse_table(spark, root, spec)
         snap = warehouse.current()
         if snap is None or snap.tag != tag:
-            snap = warehouse.commit(builders[spec.report](tables, stored), tag)
+            with lock:
+                inputs = dict(stored)
+            snap = warehouse.commit(builders[spec.report](tables, inputs), tag)
             if on_commit:
                 on_commit("warehouse", spec.warehouse_table)
-        stored[spec.report] = spark.read.parquet(snap.path)
+        rows = spark.read.parquet(snap.path)
+        with lock:
+            stored[spec.report] = rows
 
         serving = serving_table(spark, root, spec)
         served = serving.current()
         if served is None or served.tag != tag:
             upsert(
                 serving,
-                _serving_batch(stored[spec.report], spec),
+                _serving_batch(rows, spec),
                 spec.key,
                 tag,
                 order_by=spec.tiebreak,
@@ -183,6 +206,56 @@ def _run_steps(
             if on_commit:
                 on_commit("serving", spec.serving_table)
 
+    run_in_dependency_order(
+        [spec.report for spec in SERVING_SPECS],
+        DEPENDS_ON,
+        lambda report: publish_one(SPECS_BY_REPORT[report]),
+        parallel,
+    )
+
+
+def run_in_dependency_order(
+    names: list[str],
+    depends_on: dict[str, tuple[str, ...]],
+    work: Callable[[str], None],
+    parallel: int,
+) -> None:
+    """Run ``work`` for every name, each after the names it depends on.
+
+    Up to ``parallel`` run at once. After the first failure nothing new is
+    started; running work finishes and the failure is raised.
+    """
+    remaining = list(names)
+    finished: set[str] = set()
+    running: dict[Future, str] = {}
+    failure: BaseException | None = None
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        while remaining or running:
+            if failure is None:
+                for name in list(remaining):
+                    if len(running) >= parallel:
+                        break
+                    if all(dep in finished for dep in depends_on.get(name, ())):
+                        remaining.remove(name)
+                        running[pool.submit(work, name)] = name
+            if not running:
+                break
+            done, _ = wait(list(running), return_when=FIRST_COMPLETED)
+            for future in done:
+                name = running.pop(future)
+                error = future.exception()
+                if error is not None:
+                    failure = failure or error
+                else:
+                    finished.add(name)
+            if failure is not None:
+                remaining.clear()
+    if failure is not None:
+        raise failure
+    unmet = [n for n in names if n not in finished]
+    if unmet:
+        raise RuntimeError(f"dependencies never finished for {unmet}")
+
 
 def publish_summary(spark: SparkSession, root: str, run_id: str) -> DataFrame:
     """Per serving table: report rows, distinct served keys and rejected rows.

@@ -8,6 +8,7 @@ tables, creates them (provisioning) and converts report rows to their types.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -264,10 +265,14 @@ def provision_serving_tables(
     in older snapshots). Returns one row per serving column with its type and
     its position in the key (null when not a key column).
     """
-    for spec in SERVING_SPECS:
-        table = serving_table(spark, root, spec)
-        if reset or not table.exists():
-            table.truncate(tag)
+    missing = [
+        table
+        for table in (serving_table(spark, root, spec) for spec in SERVING_SPECS)
+        if reset or not table.exists()
+    ]
+    # Creating a table is one small Spark job; they run side by side.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(lambda table: table.truncate(tag), missing))
     rows = [
         (
             spec.serving_table,

@@ -18,6 +18,7 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerview.sources.files import exists, list_children
@@ -70,7 +71,7 @@ class SnapshotTable:
         if snap is None:
             if self.schema is None:
                 raise FileNotFoundError(f"no committed snapshot in {self.path}")
-            return self.spark.createDataFrame([], self.schema)
+            return self._empty()
         reader = self.spark.read
         if self.schema is not None:
             reader = reader.schema(self.schema)
@@ -92,4 +93,10 @@ class SnapshotTable:
         """Commit an empty snapshot that keeps the declared schema."""
         if self.schema is None:
             raise ValueError("truncating needs the table's declared schema")
-        return self.commit(self.spark.createDataFrame([], self.schema), tag)
+        return self.commit(self._empty(), tag)
+
+    def _empty(self) -> DataFrame:
+        """No rows, the declared columns, one partition (one small file when written)."""
+        return self.spark.range(0, 0, 1, 1).select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields]
+        )

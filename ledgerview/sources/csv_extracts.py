@@ -13,7 +13,8 @@ inferred, with the options that keep every value as written:
 A row that does not fit the schema is never dropped silently: the default
 ``malformed="fail"`` stops the read with Spark's error naming the row, and
 ``malformed="keep"`` keeps it with nulls and its raw text in
-``_corrupt_record`` for inspection.
+``_corrupt_record`` for inspection. Spark converts only the columns a query
+uses, so a value is checked only when its column is read.
 
 With ``multiLine`` Spark reads each file in one task; deliver large tables as
 several files so the read spreads over the cluster.
