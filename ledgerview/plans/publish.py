@@ -161,7 +161,7 @@ DEPENDS_ON = {
 # Reports published at the same time. Spark runs jobs submitted from several
 # threads side by side, which keeps the cluster busy while a small report
 # waits on its commit; dependent reports start when their inputs are stored.
-PARALLEL_REPORTS = 4
+PARALLEL_REPORTS = 8
 
 
 def _run_steps(
@@ -345,8 +345,13 @@ def serving_full_refresh(
     """
     run_id = uuid.uuid4().hex[:12]
     provision_serving_tables(spark, root)
-    for spec in SERVING_SPECS:
-        serving_table(spark, root, spec).truncate(f"truncate-{run_id}")
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(
+            pool.map(
+                lambda spec: serving_table(spark, root, spec).truncate(f"truncate-{run_id}"),
+                SERVING_SPECS,
+            )
+        )
     publish_reports(spark, tables, root, year, threshold, run_id=run_id)
     parts = [
         serving_table(spark, root, spec)

@@ -15,8 +15,14 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts from runtime sizes and splits skewed join partitions;
-# timestamps are compared without a session time-zone shift.
+# timestamps are compared without a session time-zone shift. Joins are never
+# broadcast from file-size estimates (compressed files understate their size
+# in memory): lookups are broadcast after a row-count probe (see
+# operators.joins), and adaptive execution may still switch a join to a
+# broadcast when the measured output of a shuffle stage is small.
 DEFAULT_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -24,6 +30,11 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.ansi.enabled": "true",
+    # Streaming state (one entry per order or line key) lives in RocksDB on
+    # local disk rather than in executor memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

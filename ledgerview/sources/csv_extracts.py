@@ -81,27 +81,24 @@ def roundtrip_differences(
 ) -> DataFrame:
     """One row: table_name, rows_read and the size of the two-way multiset difference.
 
-    Rows kept as malformed count as read but never match an original row.
+    Both sides are stacked with a weight of +1 (read) or -1 (original) and
+    grouped by every column: a distinct row's summed weight is how many more
+    times it was read than it exists, so the absolute weights add up to the
+    rows missing plus the rows extra, with one shuffle. Rows kept as
+    malformed carry their raw text and never cancel an original row.
     """
     columns = original.columns
     if CORRUPT_COLUMN in read_back.columns:
-        # A malformed row keeps its raw text, so it never equals an original row.
         read_rows = read_back.select(*columns, CORRUPT_COLUMN)
         original = original.withColumn(CORRUPT_COLUMN, F.lit(None).cast("string"))
     else:
         read_rows = read_back.select(*columns)
-    missing = original.exceptAll(read_rows).agg(F.count(F.lit(1)).alias("n"))
-    extra = read_rows.exceptAll(original).agg(F.count(F.lit(1)).alias("n"))
-    read = read_back.agg(F.count(F.lit(1)).alias("n"))
-    parts = [
-        read.select(F.lit("read").alias("kind"), "n"),
-        missing.select(F.lit("diff").alias("kind"), "n"),
-        extra.select(F.lit("diff").alias("kind"), "n"),
-    ]
-    stacked = parts[0]
-    for part in parts[1:]:
-        stacked = stacked.unionByName(part)
-    return stacked.agg(
-        F.sum(F.when(F.col("kind") == "read", F.col("n"))).cast("bigint").alias("rows_read"),
-        F.sum(F.when(F.col("kind") == "diff", F.col("n"))).cast("bigint").alias("mismatched_rows"),
+    stacked = read_rows.withColumn("w", F.lit(1)).unionByName(original.withColumn("w", F.lit(-1)))
+    per_row = stacked.groupBy(*read_rows.columns).agg(
+        F.sum(F.when(F.col("w") > 0, 1).otherwise(0)).alias("read"),
+        F.sum("w").alias("excess"),
+    )
+    return per_row.agg(
+        F.coalesce(F.sum("read"), F.lit(0)).cast("bigint").alias("rows_read"),
+        F.coalesce(F.sum(F.abs("excess")), F.lit(0)).cast("bigint").alias("mismatched_rows"),
     ).select(F.lit(name).alias("table_name"), "rows_read", "mismatched_rows")
