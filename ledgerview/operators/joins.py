@@ -3,9 +3,12 @@
 A lookup side is broadcast only after a probe has proven that it holds at most
 ``max_rows`` rows; beyond that bound the join stays a shuffle join, where
 adaptive execution splits skewed partitions (one product or one customer may
-own a large share of the fact rows). The probe is a bounded action
-(``limit(n + 1).count()``): every task stops after ``n + 1`` rows, so its cost
-does not grow with the table.
+own a large share of the fact rows).
+
+The probe is cheap at any size. A lookup whose files Spark estimates above
+``PROBE_MAX_BYTES`` is not small and is never scanned; below it, the probe
+is ``limit(n + 1).count()``, whose tasks each stop after ``n + 1`` rows and
+together read no more than those files.
 """
 
 from __future__ import annotations
@@ -17,14 +20,25 @@ from pyspark.sql import functions as F
 # shipped whole to every executor.
 DEFAULT_BROADCAST_ROWS = 200_000
 
+# Lookups estimated above this size (from file sizes) are not probed at all.
+PROBE_MAX_BYTES = 512 * 1024 * 1024
+
 _bounded: dict[tuple, bool] = {}
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's size estimate of ``df`` from file sizes, after pruning."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has no more than ``max_rows`` rows (memoised per plan)."""
     key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
     if key not in _bounded:
-        _bounded[key] = df.limit(max_rows + 1).count() <= max_rows
+        if estimated_bytes(df) > PROBE_MAX_BYTES:
+            _bounded[key] = False
+        else:
+            _bounded[key] = df.limit(max_rows + 1).count() <= max_rows
     return _bounded[key]
 
 

@@ -4,9 +4,11 @@ Extract rows are batched by the calendar day of ``loadedat`` and applied in
 day order to a snapshot table keyed on the order id: within a batch the row
 with the latest load time wins and replaces the stored row of its order.
 
-Each committed snapshot is tagged with the last load day it includes, which
-is the record of applied batches: a restart applies only later days, and
-reapplying a day changes nothing. When several days are pending they may be
+The table is a :class:`~ledgerview.sinks.keyed.ChangeLogTable`: a commit
+writes only the batch's rows, one per order, and every few commits the
+table is compacted. Each change set is tagged with the last load day it
+includes, which is the record of applied batches: a restart applies only
+later days, and reapplying a day changes nothing. When several days are pending they may be
 merged in one commit (``days_per_commit``); the result is the same as
 applying them one by one, because a later day's rows always carry later load
 times than an earlier day's, so the latest row over the merged days is the
@@ -21,17 +23,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerview.sinks.keyed import NullKeyError, null_key, upsert
-from ledgerview.sinks.snapshots import SnapshotTable
+from ledgerview.sinks.keyed import ChangeLogTable, NullKeyError, null_key
 
 _PREFIX = "through-"
 
 
-def _last_applied(table: SnapshotTable) -> _dt.date | None:
-    snap = table.current()
-    if snap is None or not snap.tag.startswith(_PREFIX):
+def _last_applied(table: ChangeLogTable) -> _dt.date | None:
+    tag = table.last_tag()
+    if tag is None or not tag.startswith(_PREFIX):
         return None
-    return _dt.date.fromisoformat(snap.tag[len(_PREFIX):])
+    return _dt.date.fromisoformat(tag[len(_PREFIX):])
 
 
 def apply_load_days(
@@ -42,18 +43,16 @@ def apply_load_days(
     load_col: str = "loadedat",
     days_per_commit: int = 1,
     on_commit: Callable[[_dt.date], None] | None = None,
-) -> SnapshotTable:
+) -> ChangeLogTable:
     """Apply every pending load day of ``extracts`` to the keyed table at ``path``.
 
     A day holding a null key is rejected with :class:`NullKeyError`; the
     table then holds every earlier day and nothing of the rejected one.
     """
-    table = SnapshotTable(spark, path, extracts.schema)
+    table = ChangeLogTable(spark, path, extracts.schema, key, order_by=[load_col])
     day = F.to_date(F.col(load_col))
     done = _last_applied(table)
     pending = extracts if done is None else extracts.where(day > F.lit(done))
-    if table.current() is None:
-        table.truncate("empty")
 
     # Load days and days with a null key: at most one row per calendar day.
     by_day = (
@@ -69,8 +68,7 @@ def apply_load_days(
             return
         batch = pending.where(day.between(F.lit(group[0]), F.lit(group[-1])))
         # The days of the group were checked for null keys above.
-        upsert(table, batch, list(key), f"{_PREFIX}{group[-1].isoformat()}",
-               order_by=[load_col], null_keys="drop")
+        table.apply(batch, f"{_PREFIX}{group[-1].isoformat()}", null_keys="drop")
         if on_commit:
             on_commit(group[-1])
         group.clear()

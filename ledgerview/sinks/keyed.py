@@ -9,6 +9,9 @@ union and committed as the table's next snapshot:
 
 Applying the same batch twice gives the same table, which is what makes
 restarted jobs safe.
+
+:class:`ChangeLogTable` offers the same semantics for frequent small
+batches without rewriting the table on every batch.
 """
 
 from __future__ import annotations
@@ -71,3 +74,90 @@ def upsert(
         raise ValueError(f"null_keys must be 'reject' or 'drop', not {null_keys!r}")
     stored = table.read()
     return table.commit(merge_by_key(stored, batch.select(*stored.columns), key, order_by), tag)
+
+
+class ChangeLogTable:
+    """A keyed table kept as a base snapshot plus appended change sets.
+
+    Made for frequent small batches (streaming micro-batches, daily
+    extracts): applying a batch writes only the batch's rows, one per key, as
+    the next numbered change set, instead of rewriting the table. Reading
+    takes, per key, the row of the newest change set holding it (or the base
+    row), with one aggregation that combines map-side. Every
+    ``compact_every`` change sets the current rows are written as a new base
+    snapshot, so reads never scan more than that many change sets.
+
+    Layout below ``path``: ``changes/`` holds the change sets and ``base/``
+    the compacted snapshots, each tagged ``upto-<n>`` with the last change
+    set it includes. Both are snapshot tables, so every write is atomic and a
+    cut-off write is ignored. Change sets are kept as history.
+    """
+
+    def __init__(
+        self,
+        spark,
+        path: str,
+        schema,
+        key: list[str] | tuple[str, ...],
+        order_by: list[str] | tuple[str, ...] = (),
+        compact_every: int = 16,
+    ):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.key = list(key)
+        self.order_by = list(order_by)
+        self.compact_every = compact_every
+        self.changes = SnapshotTable(spark, f"{self.path}/changes", schema)
+        self.base = SnapshotTable(spark, f"{self.path}/base", schema)
+
+    def _state(self) -> tuple[Snapshot | None, list[Snapshot]]:
+        base = self.base.current()
+        upto = int(base.tag.split("-", 1)[1]) if base is not None else 0
+        pending = [s for s in self.changes.snapshots() if s.number > upto]
+        return base, pending
+
+    def last_tag(self) -> str | None:
+        """Tag of the newest change set, which records the last batch applied."""
+        newest = self.changes.current()
+        return newest.tag if newest is not None else None
+
+    def read(self) -> DataFrame:
+        base, pending = self._state()
+        parts = []
+        if base is not None:
+            parts.append(self.spark.read.schema(self.schema).parquet(base.path))
+        if not pending:
+            return parts[0] if parts else self.base.read()
+        parts = [p.withColumn("_change", F.lit(0)) for p in parts] + [
+            self.spark.read.schema(self.schema)
+            .parquet(s.path)
+            .withColumn("_change", F.lit(s.number))
+            for s in pending
+        ]
+        stacked = reduce(DataFrame.unionByName, parts)
+        newest = latest_per_key(stacked, self.key, ["_change", *self.order_by])
+        return newest.drop("_change")
+
+    def apply(self, batch: DataFrame, tag: str, null_keys: str = "reject") -> Snapshot:
+        """Append ``batch`` (one row per key, ties by ``order_by``) as a change set."""
+        if null_keys == "reject":
+            if batch.where(null_key(self.key)).limit(1).count():
+                raise NullKeyError(f"batch for {self.path} holds a null key in {self.key}")
+        elif null_keys == "drop":
+            batch = batch.where(~null_key(self.key))
+        else:
+            raise ValueError(f"null_keys must be 'reject' or 'drop', not {null_keys!r}")
+        columns = [f.name for f in self.schema.fields]
+        chosen = latest_per_key(batch.select(*columns), self.key, self.order_by)
+        snap = self.changes.commit(chosen, tag)
+        _, pending = self._state()
+        if len(pending) >= self.compact_every:
+            self.compact()
+        return snap
+
+    def compact(self) -> None:
+        """Write the current rows as a new base snapshot."""
+        newest = self.changes.current()
+        if newest is not None:
+            self.base.commit(self.read(), f"upto-{newest.number}")

@@ -3,14 +3,15 @@
 Each job is a Structured Streaming query over a folder (or glob) of extract
 files. A keyed aggregation holds the running result per key in the state
 store; in update mode every micro-batch emits the keys it changed with their
-new, absolute values, and ``foreachBatch`` upserts those rows into a
-snapshot table keyed the same way.
+new, absolute values, and ``foreachBatch`` appends those rows as a change
+set of a keyed change-log table (see ``sinks.keyed.ChangeLogTable``), so a
+micro-batch costs writing its changed keys, not rewriting the table.
 
 Exactly-once results come from two guards. The query's checkpoint records
 offsets and state, so a restart resumes where the last batch ended; and each
-committed snapshot is tagged with its batch id, so a batch that is replayed
+committed change set is tagged with its batch id, so a batch that is replayed
 after a stop between the table write and the checkpoint commit finds its
-snapshot already in place and is skipped. Since the upserted values are
+change set already in place and is skipped. Since the upserted values are
 absolute, replaying them would not change the table anyway.
 
 For large key counts run the session with the RocksDB state store
@@ -29,8 +30,7 @@ from ledgerview.functions import in_year, line_amount
 from ledgerview.operators.joins import bounded_broadcast
 from ledgerview.plans.reports import DEFAULT_YEAR, order_copies
 from ledgerview.schemas import AMOUNT, RAW_SCHEMAS
-from ledgerview.sinks.keyed import upsert
-from ledgerview.sinks.snapshots import SnapshotTable
+from ledgerview.sinks.keyed import ChangeLogTable
 
 _BATCH = "batch-"
 
@@ -45,11 +45,11 @@ def read_extract_stream(
     return reader.parquet(source)
 
 
-def _applied_through(table: SnapshotTable) -> int:
-    snap = table.current()
-    if snap is None or not snap.tag.startswith(_BATCH):
+def _applied_through(table: ChangeLogTable) -> int:
+    tag = table.last_tag()
+    if tag is None or not tag.startswith(_BATCH):
         return -1
-    return int(snap.tag[len(_BATCH):])
+    return int(tag[len(_BATCH):])
 
 
 def upsert_each_batch(
@@ -64,11 +64,10 @@ def upsert_each_batch(
     spark = updates.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table = SnapshotTable(spark, table_path, schema)
+        table = ChangeLogTable(spark, table_path, schema, key, order_by or [])
         if batch_id <= _applied_through(table):
             return
-        upsert(table, batch, key, f"{_BATCH}{batch_id:012d}", order_by=order_by or [],
-               null_keys="drop")
+        table.apply(batch, f"{_BATCH}{batch_id:012d}", null_keys="drop")
 
     return (
         updates.writeStream.outputMode("update")
@@ -79,9 +78,16 @@ def upsert_each_batch(
     )
 
 
-def _run(query: StreamingQuery, spark: SparkSession, table_path: str, schema) -> DataFrame:
+def _run(
+    query: StreamingQuery,
+    spark: SparkSession,
+    table_path: str,
+    schema: T.StructType,
+    key: list[str],
+    order_by: list[str] | None = None,
+) -> DataFrame:
     query.awaitTermination()
-    return SnapshotTable(spark, table_path, schema).read()
+    return ChangeLogTable(spark, table_path, schema, key, order_by or []).read()
 
 
 def stream_order_subtotals(
@@ -94,7 +100,7 @@ def stream_order_subtotals(
         [T.StructField("orderid", T.LongType()), T.StructField("subtotal", AMOUNT)]
     )
     query = upsert_each_batch(totals, f"{out}/table", ["orderid"], f"{out}/checkpoint", schema)
-    return _run(query, spark, f"{out}/table", schema)
+    return _run(query, spark, f"{out}/table", schema, ["orderid"])
 
 
 def _latest_stream(
@@ -125,7 +131,7 @@ def stream_current_order_lines(
     query = upsert_each_batch(
         current, f"{out}/table", key, f"{out}/checkpoint", schema, order_by
     )
-    return _run(query, spark, f"{out}/table", schema)
+    return _run(query, spark, f"{out}/table", schema, key, order_by)
 
 
 def stream_orders_upsert(
@@ -138,7 +144,7 @@ def stream_orders_upsert(
     query = upsert_each_batch(
         current, f"{out}/table", ["orderid"], f"{out}/checkpoint", schema, ["loadedat"]
     )
-    return _run(query, spark, f"{out}/table", schema)
+    return _run(query, spark, f"{out}/table", schema, ["orderid"], ["loadedat"])
 
 
 def stream_sales_by_category(
@@ -182,7 +188,7 @@ def stream_sales_by_category(
     query = upsert_each_batch(
         sales, f"{out}/table", ["categoryid", "productname"], f"{out}/checkpoint", schema
     )
-    return _run(query, spark, f"{out}/table", schema).select(
+    return _run(query, spark, f"{out}/table", schema, ["categoryid", "productname"]).select(
         "categoryid", "categoryname", "productname", "productsales"
     )
 

@@ -12,7 +12,7 @@ from ledgerview.operators.conform import conform_to_schema
 from ledgerview.plans import reference_sql
 from ledgerview.schemas import RAW_SCHEMAS
 from ledgerview.sinks.incremental import apply_load_days
-from ledgerview.sinks.keyed import NullKeyError, upsert
+from ledgerview.sinks.keyed import ChangeLogTable, NullKeyError, upsert
 from ledgerview.sinks.serving import SERVING_SPECS, provision_serving_tables, serving_table
 from ledgerview.sinks.snapshots import SnapshotTable
 from ledgerview.sources.tables import read_table
@@ -119,14 +119,14 @@ def test_daily_merge_equals_current_orders_and_resumes(spark, folder):
 
     with pytest.raises(Stop):
         apply_load_days(spark, orders, target, days_per_commit=40, on_commit=stop_at)
-    partial = SnapshotTable(spark, target).current()
-    assert partial.tag.startswith("through-")
+    partial = ChangeLogTable(spark, target, orders.schema, ["orderid"], ["loadedat"])
+    assert partial.last_tag().startswith("through-")
     table = apply_load_days(spark, orders, target, days_per_commit=40)
     expected = duck_rows(duck_for(path), reference_sql("current_orders"))
     assert_same_rows(rows_of(table.read()), expected)
-    before = table.current()
+    before = table.changes.current()
     apply_load_days(spark, orders, target, days_per_commit=40)
-    assert table.current() == before
+    assert table.changes.current() == before
 
 
 def test_daily_merge_rejects_a_day_with_a_null_key(spark):
@@ -141,10 +141,28 @@ def test_daily_merge_rejects_a_day_with_a_null_key(spark):
     target = _folder() + "/orders"
     with pytest.raises(NullKeyError):
         apply_load_days(spark, orders, target, days_per_commit=1)
-    table = SnapshotTable(spark, target)
-    assert table.current().tag == "through-1997-01-02"
+    table = ChangeLogTable(spark, target, schema, ["orderid"], ["loadedat"])
+    assert table.last_tag() == "through-1997-01-02"
     assert sorted((r.orderid, r.customerid) for r in table.read().collect()) == [
         (1, "C2"),
         (2, "C1"),
     ]
 
+
+
+def test_change_log_table_reads_latest_rows_across_compactions(spark):
+    schema = spark.createDataFrame([], "k bigint, v string, n int").schema
+    table = ChangeLogTable(spark, _folder() + "/t", schema, ["k"], ["n"], compact_every=2)
+    batches = [
+        [(1, "a", 1), (2, "b", 1)],
+        [(2, "c", 5), (2, "d", 3), (3, "e", 1)],
+        [(1, None, 0)],
+        [(4, "f", 1), (3, "g", 0)],
+        [(5, "h", 1)],
+    ]
+    for i, rows in enumerate(batches):
+        table.apply(spark.createDataFrame(rows, schema), f"batch-{i}")
+    assert table.base.current().tag == "upto-4"
+    assert table.last_tag() == "batch-4"
+    got = sorted(tuple(r) for r in table.read().collect())
+    assert got == [(1, None, 0), (2, "c", 5), (3, "g", 0), (4, "f", 1), (5, "h", 1)]
