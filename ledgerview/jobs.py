@@ -52,6 +52,10 @@ def products_above_average_price(spark: SparkSession, folder: str) -> DataFrame:
     return reports.products_above_average_price(_t(spark, folder, "products"))
 
 
+def average_list_price(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.average_list_price(_t(spark, folder, "products"))
+
+
 def products_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return reports.products_by_category(
         _t(spark, folder, "products"), _t(spark, folder, "categories")

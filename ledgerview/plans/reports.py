@@ -147,6 +147,21 @@ def products_above_average_price(products: DataFrame) -> DataFrame:
     )
 
 
+def average_list_price(products: DataFrame) -> DataFrame:
+    """One row: the mean list price of all products with a price, and its parts.
+
+    ``mean_price`` is Spark's exact decimal mean rounded half-up to six
+    decimals (null when no product has a price); ``price_total`` and
+    ``priced_products`` are the exact sum and count it comes from.
+    """
+    price = money("unitprice")
+    return products.agg(
+        F.avg(price).alias("mean_price"),
+        F.sum(price).alias("price_total"),
+        F.count(price).alias("priced_products"),
+    )
+
+
 def products_by_category(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Stock list of products not flagged discontinued = 1, with category name."""
     kept = products.where(F.col("discontinued") != 1).select(

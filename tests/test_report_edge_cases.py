@@ -192,3 +192,23 @@ def test_invoice_salesperson_and_repeated_orders(spark):
     }
     assert totals[1] == (2, Decimal("50.9490"), Decimal("1.50"), Decimal("52.4490"))
     assert totals[6] == (1, None, None, None)
+
+
+def test_average_list_price_is_the_exact_mean(spark):
+    from decimal import ROUND_HALF_UP
+
+    from conftest import tables_dir
+    from ledgerview import jobs
+
+    row = jobs.average_list_price(spark, tables_dir("odd")).collect()[0]
+    prices = [
+        Decimal(str(r.unitprice)).quantize(Decimal("0.01"))
+        for r in spark.read.parquet(tables_dir("odd") + "/products.parquet").collect()
+        if r.unitprice is not None
+    ]
+    assert row.priced_products == len(prices)
+    assert row.price_total == sum(prices)
+    expected = (sum(prices) / len(prices)).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
+    assert row.mean_price == expected
+    empty = make(spark, "products", dict(productid=1, productname="x"))
+    assert tuple(reports.average_list_price(empty).collect()[0]) == (None, None, 0)
