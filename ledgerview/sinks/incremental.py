@@ -18,15 +18,21 @@ row the last of them would leave.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerview.operators.joins import estimated_bytes
 from ledgerview.sinks.keyed import ChangeLogTable, NullKeyError, null_key
+from ledgerview.sources.files import remove_own_folder
 
 _PREFIX = "through-"
 
+# Pending extracts above this estimated size are staged by load day first.
+STAGE_MIN_BYTES = 1 << 30
+
 
 def _last_applied(table: ChangeLogTable) -> _dt.date | None:
     tag = table.last_tag()
@@ -43,16 +49,44 @@ def apply_load_days(
     load_col: str = "loadedat",
     days_per_commit: int = 1,
     on_commit: Callable[[_dt.date], None] | None = None,
+    stage: bool | None = None,
 ) -> ChangeLogTable:
     """Apply every pending load day of ``extracts`` to the keyed table at ``path``.
 
     A day holding a null key is rejected with :class:`NullKeyError`; the
     table then holds every earlier day and nothing of the rejected one.
+
+    ``stage`` writes the pending rows once, partitioned by load day, so that
+    each commit reads only its own days; by default this happens when Spark
+    estimates the pending extracts above ``STAGE_MIN_BYTES``, where scanning
+    them once per commit would cost more than the extra write.
     """
     table = ChangeLogTable(spark, path, extracts.schema, key, order_by=[load_col])
     day = F.to_date(F.col(load_col))
     done = _last_applied(table)
     pending = extracts if done is None else extracts.where(day > F.lit(done))
+    if stage is None:
+        stage = estimated_bytes(pending) > STAGE_MIN_BYTES
+    staging = None
+    if stage:
+        # One pass writes the pending rows partitioned by load day, so each
+        # commit below reads only its own days (partition pruning) instead
+        # of scanning the whole extract table again.
+        staging = f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
+        staged = pending.withColumn("_load_day", day)
+        staged.repartition("_load_day").write.partitionBy("_load_day").parquet(staging)
+        pending = spark.read.schema(staged.schema).parquet(staging)
+        day = F.col("_load_day")
+    try:
+        _apply_days(table, pending, day, key, on_commit, days_per_commit)
+    finally:
+        if staging is not None:
+            remove_own_folder(spark, staging)
+    return table
+
+
+def _apply_days(table, pending, day, key, on_commit, days_per_commit) -> None:
+    columns = [f.name for f in table.schema.fields]
 
     # Load days and days with a null key: at most one row per calendar day.
     by_day = (
@@ -66,7 +100,7 @@ def apply_load_days(
     def flush() -> None:
         if not group:
             return
-        batch = pending.where(day.between(F.lit(group[0]), F.lit(group[-1])))
+        batch = pending.where(day.between(F.lit(group[0]), F.lit(group[-1]))).select(*columns)
         # The days of the group were checked for null keys above.
         table.apply(batch, f"{_PREFIX}{group[-1].isoformat()}", null_keys="drop")
         if on_commit:
@@ -81,4 +115,3 @@ def apply_load_days(
         if len(group) >= days_per_commit:
             flush()
     flush()
-    return table

@@ -129,6 +129,9 @@ class ChangeLogTable:
             parts.append(self.spark.read.schema(self.schema).parquet(base.path))
         if not pending:
             return parts[0] if parts else self.base.read()
+        if not parts and len(pending) == 1:
+            # A single change set already holds one row per key.
+            return self.spark.read.schema(self.schema).parquet(pending[0].path)
         parts = [p.withColumn("_change", F.lit(0)) for p in parts] + [
             self.spark.read.schema(self.schema)
             .parquet(s.path)

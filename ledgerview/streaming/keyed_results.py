@@ -30,6 +30,7 @@ from ledgerview.functions import in_year, line_amount
 from ledgerview.operators.joins import bounded_broadcast
 from ledgerview.plans.reports import DEFAULT_YEAR, order_copies
 from ledgerview.schemas import AMOUNT, RAW_SCHEMAS
+from ledgerview.session import checkpoint_root
 from ledgerview.sinks.keyed import ChangeLogTable
 
 _BATCH = "batch-"
@@ -161,14 +162,17 @@ def stream_sales_by_category(
 
     Lines are joined to static tables: the order rows dated in ``year``
     (counted per order, so repeated order rows weight the line), products and
-    categories. Only the streamed side grows; the static sides are read once
-    per micro-batch and broadcast when proven small.
+    categories. The static sides are prepared once; the catalogue is
+    broadcast when proven small.
     """
     lines = read_extract_stream(spark, source, "orderdetails", max_files_per_trigger)
-    copies = order_copies(orders, in_year("orderdate", year))
+    # The static sides are computed once and checkpointed to the shared
+    # checkpoint folder, instead of being recomputed for every micro-batch.
+    checkpoint_root(spark)
+    copies = order_copies(orders, in_year("orderdate", year)).checkpoint(eager=True)
     product = products.select("productid", "productname", "categoryid")
     names = categories.select("categoryid", "categoryname")
-    catalogue = product.join(bounded_broadcast(names), "categoryid")
+    catalogue = product.join(bounded_broadcast(names), "categoryid").checkpoint(eager=True)
     weighted = (
         lines.select("orderid", "productid", line_amount().alias("amount"))
         .join(copies, "orderid")

@@ -118,7 +118,7 @@ def test_daily_merge_equals_current_orders_and_resumes(spark, folder):
             raise Stop
 
     with pytest.raises(Stop):
-        apply_load_days(spark, orders, target, days_per_commit=40, on_commit=stop_at)
+        apply_load_days(spark, orders, target, days_per_commit=40, on_commit=stop_at, stage=True)
     partial = ChangeLogTable(spark, target, orders.schema, ["orderid"], ["loadedat"])
     assert partial.last_tag().startswith("through-")
     table = apply_load_days(spark, orders, target, days_per_commit=40)
