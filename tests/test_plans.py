@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from conftest import tables_dir
@@ -88,8 +90,11 @@ def test_scans_read_only_the_columns_used(spark):
 
 def test_hot_product_is_aggregated_before_the_product_lookup(spark):
     plan = _plan(jobs.product_sales_for_year(spark, tables_dir("sf0.001")))
-    # the partial sum per product comes before the join to products
-    assert plan.index("partial_sum") > plan.index("BroadcastHashJoin [productid")
+    # In the plan tree a join's inputs are printed below it: the partial sum
+    # keyed by product must sit below the join to products.
+    partial = re.search(r"HashAggregate\(keys=\[productid#\d+L\], functions=\[partial_sum", plan)
+    assert partial is not None
+    assert partial.start() > plan.index("BroadcastHashJoin [productid")
 
 
 def test_repartitioned_inputs_give_the_same_reports(spark):
