@@ -1,0 +1 @@
+"""Reusable relational steps: lookups, staging, latest rows, integrity checks, hierarchies."""

@@ -1,0 +1 @@
+"""Writing results: snapshot tables, keyed upserts, serving tables, daily merges."""
