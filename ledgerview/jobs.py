@@ -246,6 +246,14 @@ def sales_by_customer_year(spark: SparkSession, folder: str) -> DataFrame:
     return trends.sales_by_customer_year(*_invoice_inputs(spark, folder))
 
 
+def sales_by_country_year(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.sales_by_country_year(*_invoice_inputs(spark, folder))
+
+
+def top_products_by_category_year(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.top_products_by_category_year(*_sales_inputs(spark, folder))
+
+
 def approx_distinct_customers_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return trends.approx_distinct_customers_by_year(_t(spark, folder, "customer_orders"))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerview.functions import (
@@ -163,7 +163,9 @@ def invoiced_orders(
         calendar_date("orderdate").alias("orderdate"),
         money("freight").alias("freight"),
     )
-    customer = customers.select("customerid", F.col("companyname").alias("customername"))
+    customer = customers.select(
+        "customerid", F.col("companyname").alias("customername"), "country"
+    )
     salesperson = employees.select(
         "employeeid", full_name("firstname", "lastname").alias("salesperson")
     )
@@ -226,6 +228,51 @@ def sales_by_customer_year(*tables: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_country_year(*tables: DataFrame) -> DataFrame:
+    """Invoiced sales per customer country and order year.
+
+    Counts the distinct customers and orders behind the sales; takes the six
+    invoice inputs like ``invoice_order_totals``.
+    """
+    return (
+        invoiced_orders(*tables)
+        .groupBy("country", calendar_year("orderdate").alias("year"))
+        .agg(
+            F.count_distinct("customerid").alias("customers"),
+            F.count_distinct("orderid").alias("orders"),
+            F.sum("goods").cast(AMOUNT).alias("sales"),
+        )
+        .select("country", "year", "customers", "orders", "sales")
+    )
+
+
+def top_products_by_category_year(
+    lines: DataFrame,
+    orders: DataFrame,
+    products: DataFrame,
+    categories: DataFrame,
+    top: int = 5,
+) -> DataFrame:
+    """The ``top`` best-selling product names per category and order year.
+
+    Ranks the rows of ``sales_by_category_by_year`` within each (year,
+    category): highest sales first, ties by product name; products with no
+    known amount are not ranked. A window partition holds one category's
+    products of one year, so it stays small however many lines there are.
+    """
+    sales = sales_by_category_by_year(lines, orders, products, categories).where(
+        F.col("productsales").isNotNull()
+    )
+    order = Window.partitionBy("year", "categoryid").orderBy(
+        F.col("productsales").desc(), F.col("productname").asc()
+    )
+    return (
+        sales.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= top)
+        .select("year", "categoryid", "categoryname", "rank", "productname", "productsales")
+    )
+
+
 # --- estimates for dashboards over very large tables ----------------------------
 
 
