@@ -257,8 +257,10 @@ def top_products_by_category_year(
 
     Ranks the rows of ``sales_by_category_by_year`` within each (year,
     category): highest sales first, ties by product name; products with no
-    known amount are not ranked. A window partition holds one category's
-    products of one year, so it stays small however many lines there are.
+    known amount are not ranked. Spark applies the limit per group before the
+    shuffle as well as after it (a partial window group limit), so each task
+    forwards at most ``top`` rows per category and year, however many
+    products a category holds.
     """
     sales = sales_by_category_by_year(lines, orders, products, categories).where(
         F.col("productsales").isNotNull()
