@@ -4,6 +4,7 @@ from ledgerview.functions.expressions import (
     calendar_date,
     calendar_quarter,
     calendar_year,
+    date_from_text,
     fraction,
     full_name,
     in_year,
@@ -16,6 +17,7 @@ __all__ = [
     "calendar_date",
     "calendar_quarter",
     "calendar_year",
+    "date_from_text",
     "fraction",
     "full_name",
     "in_year",

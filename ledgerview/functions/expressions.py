@@ -55,6 +55,28 @@ def calendar_date(c: ColumnOrName) -> Column:
     return _col(c).cast("date")
 
 
+# Text layouts accepted for dates in extracts, tried in this order: ISO with
+# or without a time, then month/day/year with an optional 24-hour time.
+DATE_TEXT_FORMATS = (
+    "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+    "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+    "yyyy-MM-dd",
+    "M/d/yyyy H:mm[:ss]",
+    "M/d/yyyy",
+)
+
+
+def date_from_text(c: ColumnOrName, formats: tuple[str, ...] = DATE_TEXT_FORMATS) -> Column:
+    """The calendar day of a date written as text in any of ``formats``.
+
+    Each layout is tried with ``try_to_timestamp``, so text that fits none
+    of them gives null instead of failing the query.
+    """
+    column = _col(c)
+    parsed = [F.try_to_timestamp(column, F.lit(fmt)) for fmt in formats]
+    return F.coalesce(*parsed).cast("date")
+
+
 def calendar_year(c: ColumnOrName) -> Column:
     return F.year(_col(c))
 

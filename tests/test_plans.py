@@ -111,3 +111,10 @@ def test_repartitioned_inputs_give_the_same_reports(spark):
         lines.repartition(13), orders.repartition(7, "customerid"), products, categories
     )
     assert base.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(base).count() == 0
+
+
+def test_top_products_limit_each_group_before_the_shuffle(spark):
+    plan = _plan(jobs.top_products_by_category_year(spark, tables_dir("sf0.001")))
+    partial = plan.index("WindowGroupLimit")
+    assert "Partial" in plan[partial:]
+    assert "Exchange hashpartitioning(year" in plan

@@ -212,3 +212,15 @@ def test_average_list_price_is_the_exact_mean(spark):
     assert row.mean_price == expected
     empty = make(spark, "products", dict(productid=1, productname="x"))
     assert tuple(reports.average_list_price(empty).collect()[0]) == (None, None, 0)
+
+
+def test_dates_from_text_in_several_layouts(spark):
+    from ledgerview.functions import date_from_text
+
+    # Made-up date texts in the layouts seen in extracts, plus junk.
+    texts = ["1997-12-31T23:59:00", "1997-12-31 12:00:00", "1997-01-01", "8/14/1992 0:00",
+             "12/8/1948", "not a date", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.d for r in df.select(date_from_text("t").alias("d")).collect()]
+    assert got == [dt.date(1997, 12, 31), dt.date(1997, 12, 31), dt.date(1997, 1, 1),
+                   dt.date(1992, 8, 14), dt.date(1948, 12, 8), None, None]
