@@ -1,9 +1,10 @@
 """Integrity checks over the raw tables and quarantine of unusable lines.
 
-Checks are computed with one scan per table: references are resolved by outer
-joins to the distinct keys of the referenced table (broadcast when proven
-small), flags are summed in one aggregate, and the per-table results are
-unpivoted into (table_name, check_name, failing_rows) rows. Matching is exact:
+All reference checks of a table share one scan: references are resolved by
+outer joins to the distinct keys of the referenced tables (broadcast when
+proven small) and the flags are summed in one aggregate. Repeated keys take
+one more grouped scan. The per-table results are unpivoted into
+(table_name, check_name, failing_rows) rows and run as one Spark job. Matching is exact:
 case and blanks count and null never matches.
 """
 
