@@ -363,6 +363,23 @@ def serving_full_refresh(
     return reduce(DataFrame.unionByName, parts)
 
 
+def published_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The current warehouse and serving tables below ``root``, by name.
+
+    Warehouse tables keep their names; serving tables get the prefix
+    ``serving_``. Register them as views to query them with SQL, for example
+    ``for name, df in published_tables(spark, root).items():
+    df.createOrReplaceTempView(name)``.
+    """
+    tables = {}
+    for spec in SERVING_SPECS:
+        warehouse = warehouse_table(spark, root, spec)
+        if warehouse.exists():
+            tables[spec.warehouse_table] = warehouse.read()
+        tables[f"serving_{spec.serving_table}"] = serving_table(spark, root, spec).read()
+    return tables
+
+
 # --- checks on the reports ------------------------------------------------------
 
 

@@ -145,3 +145,13 @@ def test_key_collision_profile_matches_reference(spark):
     original = got["sales_by_category_original_key"]
     assert original.report_rows == got["sales_by_category"].report_rows
     assert original.distinct_keys <= 16
+
+
+def test_published_tables_are_readable_by_name(spark, clean_run):
+    from ledgerview.plans.publish import published_tables
+
+    root, summary = clean_run
+    tables = published_tables(spark, root)
+    assert tables["current_product_list"].count() == summary["product_list"].warehouse_rows
+    assert tables["serving_product_list"].count() == summary["product_list"].served_rows
+    assert len(tables) == 32
