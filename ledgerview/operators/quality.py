@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerview.operators.joins import bounded_broadcast
+from ledgerview.operators.joins import DEFAULT_BROADCAST_ROWS, has_at_most
 
 
 def _hit(df: DataFrame, key: str, alias: str) -> DataFrame:
@@ -28,8 +28,17 @@ def _hit(df: DataFrame, key: str, alias: str) -> DataFrame:
     )
 
 
-def _mark(fact: DataFrame, column: str, keys: DataFrame, alias: str) -> DataFrame:
-    keys = bounded_broadcast(keys)
+def _mark(fact: DataFrame, column: str, source: DataFrame, key: str, alias: str) -> DataFrame:
+    """``fact`` with ``<alias>_hit`` true where ``column`` matches ``source.key``.
+
+    The distinct keys are broadcast when the key column is proven small. A
+    distinct set is never larger than the rows it comes from, so the probe
+    reads the plain column, which stops early, rather than computing the
+    distinct set an extra time.
+    """
+    keys = _hit(source, key, alias)
+    if has_at_most(source.select(key), DEFAULT_BROADCAST_ROWS):
+        keys = F.broadcast(keys)
     return fact.join(keys, fact[column] == keys[alias], "left").drop(alias)
 
 
@@ -85,54 +94,29 @@ def validate_inputs(
     repeats included. Reference checks treat a null reference as failing,
     except the optional manager of an employee.
     """
-    product_flags = _mark(
-        _mark(
-            products.select("categoryid", "supplierid", "unitprice"),
-            "categoryid",
-            _hit(categories, "categoryid", "cat"),
-            "cat",
-        ),
-        "supplierid",
-        _hit(suppliers, "supplierid", "sup"),
-        "sup",
-    ).agg(
+    product_refs = products.select("categoryid", "supplierid", "unitprice")
+    product_refs = _mark(product_refs, "categoryid", categories, "categoryid", "cat")
+    product_refs = _mark(product_refs, "supplierid", suppliers, "supplierid", "sup")
+    product_flags = product_refs.agg(
         _count_when(F.col("cat_hit").isNull()).alias("unknown_category"),
         _count_when(F.col("sup_hit").isNull()).alias("unknown_supplier"),
         _count_when(F.col("unitprice").isNull()).alias("null_price"),
     )
 
-    order_flags = _mark(
-        _mark(
-            _mark(
-                orders.select("customerid", "employeeid", "shipvia"),
-                "customerid",
-                _hit(customers, "customerid", "cus"),
-                "cus",
-            ),
-            "employeeid",
-            _hit(employees, "employeeid", "emp"),
-            "emp",
-        ),
-        "shipvia",
-        _hit(shippers, "shipperid", "shp"),
-        "shp",
-    ).agg(
+    order_refs = orders.select("customerid", "employeeid", "shipvia")
+    order_refs = _mark(order_refs, "customerid", customers, "customerid", "cus")
+    order_refs = _mark(order_refs, "employeeid", employees, "employeeid", "emp")
+    order_refs = _mark(order_refs, "shipvia", shippers, "shipperid", "shp")
+    order_flags = order_refs.agg(
         _count_when(F.col("cus_hit").isNull()).alias("unknown_customer"),
         _count_when(F.col("emp_hit").isNull()).alias("unknown_employee"),
         _count_when(F.col("shp_hit").isNull()).alias("unknown_shipper"),
     )
 
-    line_flags = _mark(
-        _mark(
-            lines.select("orderid", "productid", "unitprice", "quantity", "discount"),
-            "orderid",
-            _hit(orders, "orderid", "ord"),
-            "ord",
-        ),
-        "productid",
-        _hit(products, "productid", "prd"),
-        "prd",
-    ).agg(
+    line_refs = lines.select("orderid", "productid", "unitprice", "quantity", "discount")
+    line_refs = _mark(line_refs, "orderid", orders, "orderid", "ord")
+    line_refs = _mark(line_refs, "productid", products, "productid", "prd")
+    line_flags = line_refs.agg(
         _count_when(F.col("ord_hit").isNull()).alias("unknown_order"),
         _count_when(F.col("prd_hit").isNull()).alias("unknown_product"),
         _count_when(
@@ -142,9 +126,8 @@ def validate_inputs(
         ).alias("null_amount_input"),
     )
 
-    manager_flags = _mark(
-        employees.select("reportsto"), "reportsto", _hit(employees, "employeeid", "mgr"), "mgr"
-    ).agg(
+    manager_refs = _mark(employees.select("reportsto"), "reportsto", employees, "employeeid", "mgr")
+    manager_flags = manager_refs.agg(
         _count_when(F.col("reportsto").isNotNull() & F.col("mgr_hit").isNull()).alias(
             "unknown_manager"
         )
@@ -173,12 +156,8 @@ def flag_order_lines(
     Rules in order: null product id, product not on file, order not on file,
     null price, quantity or discount.
     """
-    marked = _mark(
-        _mark(lines, "productid", _hit(products, "productid", "prd"), "prd"),
-        "orderid",
-        _hit(orders, "orderid", "ord"),
-        "ord",
-    )
+    marked = _mark(lines, "productid", products, "productid", "prd")
+    marked = _mark(marked, "orderid", orders, "orderid", "ord")
     reason = (
         F.when(F.col("productid").isNull(), F.lit("null_product"))
         .when(F.col("prd_hit").isNull(), F.lit("unknown_product"))
