@@ -114,7 +114,7 @@ class ChangeLogTable:
     def _state(self) -> tuple[Snapshot | None, list[Snapshot]]:
         base = self.base.current()
         upto = int(base.tag.split("-", 1)[1]) if base is not None else 0
-        pending = [s for s in self.changes.snapshots() if s.number > upto]
+        pending = self.changes.snapshots(after=upto)
         return base, pending
 
     def last_tag(self) -> str | None:
@@ -142,8 +142,19 @@ class ChangeLogTable:
         newest = latest_per_key(stacked, self.key, ["_change", *self.order_by])
         return newest.drop("_change")
 
-    def apply(self, batch: DataFrame, tag: str, null_keys: str = "reject") -> Snapshot:
-        """Append ``batch`` (one row per key, ties by ``order_by``) as a change set."""
+    def apply(
+        self,
+        batch: DataFrame,
+        tag: str,
+        null_keys: str = "reject",
+        one_row_per_key: bool = False,
+    ) -> Snapshot:
+        """Append ``batch`` (one row per key, ties by ``order_by``) as a change set.
+
+        ``one_row_per_key=True`` states that the batch already holds each key
+        once (as the output of a keyed aggregation does), which saves the
+        de-duplicating shuffle.
+        """
         if null_keys == "reject":
             if batch.where(null_key(self.key)).limit(1).count():
                 raise NullKeyError(f"batch for {self.path} holds a null key in {self.key}")
@@ -152,7 +163,9 @@ class ChangeLogTable:
         else:
             raise ValueError(f"null_keys must be 'reject' or 'drop', not {null_keys!r}")
         columns = [f.name for f in self.schema.fields]
-        chosen = latest_per_key(batch.select(*columns), self.key, self.order_by)
+        chosen = batch.select(*columns)
+        if not one_row_per_key:
+            chosen = latest_per_key(chosen, self.key, self.order_by)
         snap = self.changes.commit(chosen, tag)
         _, pending = self._state()
         if len(pending) >= self.compact_every:

@@ -50,17 +50,20 @@ class SnapshotTable:
                 found.append((int(match.group(1)), match.group(2), entry.path))
         return sorted(found)
 
-    def snapshots(self) -> list[Snapshot]:
-        """Committed snapshots, oldest first."""
+    def snapshots(self, after: int = 0) -> list[Snapshot]:
+        """Committed snapshots numbered above ``after``, oldest first."""
         return [
             Snapshot(number, tag, path)
             for number, tag, path in self._folders()
-            if exists(self.spark, f"{path}/_SUCCESS")
+            if number > after and exists(self.spark, f"{path}/_SUCCESS")
         ]
 
     def current(self) -> Snapshot | None:
-        committed = self.snapshots()
-        return committed[-1] if committed else None
+        """The newest committed snapshot, found newest first."""
+        for number, tag, path in reversed(self._folders()):
+            if exists(self.spark, f"{path}/_SUCCESS"):
+                return Snapshot(number, tag, path)
+        return None
 
     def exists(self) -> bool:
         return self.current() is not None

@@ -68,7 +68,8 @@ def upsert_each_batch(
         table = ChangeLogTable(spark, table_path, schema, key, order_by or [])
         if batch_id <= _applied_through(table):
             return
-        table.apply(batch, f"{_BATCH}{batch_id:012d}", null_keys="drop")
+        # Rows of a keyed aggregation in update mode: each key at most once.
+        table.apply(batch, f"{_BATCH}{batch_id:012d}", null_keys="drop", one_row_per_key=True)
 
     return (
         updates.writeStream.outputMode("update")
