@@ -6,8 +6,6 @@ never leave the JVM.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -91,12 +89,12 @@ def in_year(c: ColumnOrName, year: int) -> Column:
     Written as a half-open range on the raw timestamp, so the bounds are
     plain literals that reach the Parquet scan as pushed filters.
     """
-    start = _dt.datetime(year, 1, 1)
-    end = _dt.datetime(year + 1, 1, 1)
+    # Text literals cast to timestamp_ntz carry no time zone, unlike Python
+    # datetimes, which PySpark converts through the local zone.
+    start = F.lit(f"{year:04d}-01-01 00:00:00").cast("timestamp_ntz")
+    end = F.lit(f"{year + 1:04d}-01-01 00:00:00").cast("timestamp_ntz")
     column = _col(c)
-    return (column >= F.lit(start).cast("timestamp_ntz")) & (
-        column < F.lit(end).cast("timestamp_ntz")
-    )
+    return (column >= start) & (column < end)
 
 
 def sum_amount(c: ColumnOrName) -> Column:
