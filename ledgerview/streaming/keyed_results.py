@@ -62,22 +62,37 @@ def upsert_each_batch(
     order_by: list[str] | None = None,
 ) -> StreamingQuery:
     """Start a query that upserts every micro-batch of ``updates`` by ``key``."""
-    spark = updates.sparkSession
+    writer = batch_writer(updates.sparkSession, table_path, schema, key, order_by)
+    return (
+        updates.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(writer)
+        .trigger(availableNow=True)
+        .start()
+    )
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+
+def batch_writer(
+    spark: SparkSession,
+    table_path: str,
+    schema: T.StructType,
+    key: list[str],
+    order_by: list[str] | None = None,
+):
+    """The ``foreachBatch`` function: append a micro-batch once per batch id.
+
+    A batch id at or below the last one recorded in the table is a replay
+    and is skipped.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
         table = ChangeLogTable(spark, table_path, schema, key, order_by or [])
         if batch_id <= _applied_through(table):
             return
         # Rows of a keyed aggregation in update mode: each key at most once.
         table.apply(batch, f"{_BATCH}{batch_id:012d}", null_keys="drop", one_row_per_key=True)
 
-    return (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(apply)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return write
 
 
 def _run(
@@ -199,6 +214,7 @@ def stream_sales_by_category(
 
 
 __all__ = [
+    "batch_writer",
     "read_extract_stream",
     "stream_current_order_lines",
     "stream_order_subtotals",

@@ -78,3 +78,18 @@ def test_sales_by_category_from_streamed_lines(spark, duck):
         max_files_per_trigger=1,
     )
     assert_same_rows(rows_of(got), duck_rows(duck, reference_sql("sales_by_category")))
+
+
+def test_a_replayed_micro_batch_is_written_once(spark):
+    from ledgerview.sinks.keyed import ChangeLogTable
+
+    schema = spark.createDataFrame([], "k bigint, v string").schema
+    path = tempfile.mkdtemp(prefix="ledgerview-out-") + "/table"
+    write = keyed_results.batch_writer(spark, path, schema, ["k"])
+    write(spark.createDataFrame([(1, "a"), (2, "b")], schema), 0)
+    write(spark.createDataFrame([(2, "c")], schema), 1)
+    # a stop after the table write but before the query's own commit replays batch 1
+    write(spark.createDataFrame([(2, "c")], schema), 1)
+    table = ChangeLogTable(spark, path, schema, ["k"])
+    assert len(table.changes.snapshots()) == 2
+    assert sorted(map(tuple, table.read().collect())) == [(1, "a"), (2, "c")]
