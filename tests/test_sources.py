@@ -8,6 +8,8 @@ import shutil
 import tempfile
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from conftest import tables_dir
 from ledgerview.schemas import RAW_SCHEMAS
@@ -90,3 +92,25 @@ def test_malformed_rows_are_reported_not_dropped(spark):
     original = spark.createDataFrame([(1, "Fast", None), (2, "Slow", "1")], RAW_SCHEMAS["shippers"])
     diff = roundtrip_differences("shippers", original, kept).collect()[0]
     assert diff.rows_read == 2 and diff.mismatched_rows == 2
+
+
+_text = st.one_of(
+    st.none(),
+    st.text(
+        alphabet=st.sampled_from(list('ab ,"\n\r\t\'0é𝄞;x')),
+        max_size=8,
+    ),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.tuples(_text, _text), min_size=1, max_size=6))
+def test_csv_round_trip_of_random_text(spark, values):
+    # Made-up shipper rows whose text mixes quotes, separators, line breaks,
+    # blanks and non-ASCII letters, with empty text and nulls.
+    rows = [(i, name, phone) for i, (name, phone) in enumerate(values)]
+    original = spark.createDataFrame(rows, RAW_SCHEMAS["shippers"])
+    path = tempfile.mkdtemp(prefix="ledgerview-csv-") + "/shippers"
+    write_csv_table(original, path)
+    back = read_csv_table(spark, path, "shippers")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
