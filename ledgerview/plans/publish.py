@@ -43,6 +43,7 @@ from ledgerview.sinks.serving import (
     warehouse_table,
 )
 from ledgerview.sinks.snapshots import SnapshotTable
+from ledgerview.sinks.staging import staged_by_order
 
 Tables = dict[str, DataFrame]
 Builder = Callable[[Tables, dict[str, DataFrame]], DataFrame]
@@ -292,17 +293,21 @@ def publish_reports(
     threshold: Decimal | int = reports.DEFAULT_THRESHOLD,
     run_id: str | None = None,
     on_commit: Callable[[str, str], None] | None = None,
+    stage_orders: bool | None = None,
 ) -> DataFrame:
     """Run the report job into the tables below ``root``; return its summary.
 
     Serving tables that do not exist yet are provisioned first. ``on_commit``
     is called with ("warehouse" or "serving", table name) after each
-    committed write, for progress reporting.
+    committed write, for progress reporting. ``stage_orders`` writes orders
+    and lines bucketed by order id first (see ``sinks.staging``); by default
+    only when the lines are large.
     """
     run_id = run_id or uuid.uuid4().hex[:12]
     provision_serving_tables(spark, root)
     _record_run(spark, root, run_id, year, threshold, "started")
-    _run_steps(spark, tables, root, run_id, year, threshold, on_commit)
+    with staged_by_order(spark, tables, f"{root.rstrip('/')}/_staged", stage_orders) as staged:
+        _run_steps(spark, staged, root, run_id, year, threshold, on_commit)
     _record_run(spark, root, run_id, year, threshold, "finished")
     return publish_summary(spark, root, run_id)
 
@@ -324,9 +329,11 @@ def resume_publish(
     run = _runs(spark, root).read().first()
     if run["state"] != "finished":
         provision_serving_tables(spark, root)
-        _run_steps(
-            spark, tables, root, run["run_id"], run["year"], Decimal(run["threshold"]), on_commit
-        )
+        with staged_by_order(spark, tables, f"{root.rstrip('/')}/_staged") as staged:
+            _run_steps(
+                spark, staged, root, run["run_id"], run["year"], Decimal(run["threshold"]),
+                on_commit,
+            )
         _record_run(spark, root, run["run_id"], run["year"], run["threshold"], "finished")
     return publish_summary(spark, root, run["run_id"])
 

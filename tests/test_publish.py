@@ -99,8 +99,8 @@ class _Stop(Exception):
     pass
 
 
-@pytest.mark.parametrize("stop_after", [1, 8, 17, 31])
-def test_resume_after_a_stop_equals_a_clean_run(spark, clean_run, stop_after):
+@pytest.mark.parametrize("stop_after, staged", [(1, False), (8, True), (17, False), (31, False)])
+def test_resume_after_a_stop_equals_a_clean_run(spark, clean_run, stop_after, staged):
     clean_root, clean_summary = clean_run
     root = tempfile.mkdtemp(prefix="ledgerview-resume-")
     writes = []
@@ -111,7 +111,8 @@ def test_resume_after_a_stop_equals_a_clean_run(spark, clean_run, stop_after):
             raise _Stop
 
     with pytest.raises(_Stop):
-        publish_reports(spark, _tables(spark), root, on_commit=stop)
+        publish_reports(spark, _tables(spark), root, on_commit=stop, stage_orders=staged)
+    assert spark.catalog.listTables() == []
     summary = {r.table_name: r for r in resume_publish(spark, _tables(spark), root).collect()}
     assert summary == clean_summary
     assert _state(spark, root) == _state(spark, clean_root)
