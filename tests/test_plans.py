@@ -118,3 +118,22 @@ def test_top_products_limit_each_group_before_the_shuffle(spark):
     partial = plan.index("WindowGroupLimit")
     assert "Partial" in plan[partial:]
     assert "Exchange hashpartitioning(year" in plan
+
+
+def test_staged_orders_and_lines_join_without_a_shuffle(spark):
+    import tempfile
+
+    from ledgerview.plans import reports
+    from ledgerview.sinks.staging import staged_by_order
+    from ledgerview.sources.tables import read_table
+
+    path = tables_dir("sf0.001")
+    names = ["orderdetails", "customer_orders", "customers", "employees", "products", "shippers"]
+    tables = {n: read_table(spark, path, n) for n in names}
+    with staged_by_order(spark, tables, tempfile.mkdtemp(prefix="ledgerview-stage-"), stage=True) as t:
+        staged = reports.invoices(*[t[n] for n in names])
+        plan = _plan(staged)
+        assert "hashpartitioning(orderid" not in plan
+        plain = reports.invoices(*[tables[n] for n in names])
+        assert staged.exceptAll(plain).count() == 0 and plain.exceptAll(staged).count() == 0
+    assert spark.catalog.listTables() == []
