@@ -254,6 +254,12 @@ def top_products_by_category_year(spark: SparkSession, folder: str) -> DataFrame
     return trends.top_products_by_category_year(*_sales_inputs(spark, folder))
 
 
+def late_shipments_by_shipper_year(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.late_shipments_by_shipper_year(
+        _t(spark, folder, "customer_orders"), _t(spark, folder, "shippers")
+    )
+
+
 def approx_distinct_customers_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return trends.approx_distinct_customers_by_year(_t(spark, folder, "customer_orders"))
 

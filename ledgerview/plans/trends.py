@@ -23,6 +23,7 @@ from ledgerview.functions import (
     sum_amount,
 )
 from ledgerview.operators.joins import join_lookup
+from ledgerview.operators.latest import current_orders
 from ledgerview.plans.reports import (
     DEFAULT_THRESHOLD,
     _named_product_sales,
@@ -275,6 +276,38 @@ def top_products_by_category_year(
     )
 
 
+def late_shipments_by_shipper_year(orders: DataFrame, shippers: DataFrame) -> DataFrame:
+    """Shipped orders and late shipments per shipper and ship year.
+
+    Uses the current row of each order (latest load), so an order loaded open
+    and again shipped counts once. An order is late when its ship date is
+    after its required date; ``days_late`` sums and ``max_days_late`` takes
+    the days late of the late orders. Orders with an unknown or missing
+    shipper keep their ``shipvia`` with a null ``shippername``.
+    """
+    shipped = current_orders(orders).where(F.col("shippeddate").isNotNull())
+    late = F.datediff(calendar_date("shippeddate"), calendar_date("requireddate"))
+    rows = shipped.select(
+        calendar_year("shippeddate").alias("ship_year"), "shipvia", late.alias("late")
+    )
+    names = shippers.select(
+        F.col("shipperid").alias("shipvia"), F.col("companyname").alias("shippername")
+    )
+    is_late = F.col("late") > 0
+    return (
+        join_lookup(rows, names, "shipvia", how="left")
+        .groupBy("ship_year", "shipvia", "shippername")
+        .agg(
+            F.count(F.lit(1)).alias("shipped_orders"),
+            F.count(F.when(is_late, F.lit(1))).alias("late_orders"),
+            F.coalesce(F.sum(F.when(is_late, F.col("late"))), F.lit(0))
+            .cast("bigint")
+            .alias("days_late"),
+            F.max(F.when(is_late, F.col("late"))).alias("max_days_late"),
+        )
+    )
+
+
 # --- estimates for dashboards over very large tables ----------------------------
 
 

@@ -42,6 +42,9 @@ LAZY_JOBS = [
     "invoice_order_totals",
     "sales_by_employee_year",
     "sales_by_customer_year",
+    "sales_by_country_year",
+    "top_products_by_category_year",
+    "late_shipments_by_shipper_year",
     "approx_distinct_customers_by_year",
     "approx_subtotal_quantiles_by_year",
     "serving_key_collisions",
