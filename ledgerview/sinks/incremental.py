@@ -1,18 +1,20 @@
 """Incremental merge of order extracts into a keyed table, one load day at a time.
 
 Extract rows are batched by the calendar day of ``loadedat`` and applied in
-day order to a snapshot table keyed on the order id: within a batch the row
-with the latest load time wins and replaces the stored row of its order.
+day order to a table keyed on the order id: within a batch the row with the
+latest load time wins and replaces the stored row of its order.
 
 The table is a :class:`~ledgerview.sinks.keyed.ChangeLogTable`: a commit
 writes only the batch's rows, one per order, and every few commits the
 table is compacted. Each change set is tagged with the last load day it
 includes, which is the record of applied batches: a restart applies only
-later days, and reapplying a day changes nothing. When several days are pending they may be
-merged in one commit (``days_per_commit``); the result is the same as
-applying them one by one, because a later day's rows always carry later load
-times than an earlier day's, so the latest row over the merged days is the
-row the last of them would leave.
+later days, and reapplying a day changes nothing.
+
+When several days are pending they may be merged in one commit
+(``days_per_commit``); the result is the same as applying them one by one,
+because a later day's rows always carry later load times than an earlier
+day's, so the latest row over the merged days is the row the last of them
+would leave.
 """
 
 from __future__ import annotations
