@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerview.operators import conform, latest, quality
+from ledgerview.operators import arrivals, conform, latest, quality
 from ledgerview.plans import publish, reports, staff, trends
 from ledgerview.session import new_work_folder
 from ledgerview.sinks import incremental
@@ -184,6 +184,12 @@ def quarantine_bad_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(side_table)
 
 
+def late_extract_report(spark: SparkSession, folder: str) -> DataFrame:
+    return arrivals.late_extracts(
+        _t(spark, folder, "customer_orders"), _t(spark, folder, "orderdetails")
+    )
+
+
 # --- employees ------------------------------------------------------------------
 
 
@@ -246,6 +252,14 @@ def sales_by_customer_year(spark: SparkSession, folder: str) -> DataFrame:
     return trends.sales_by_customer_year(*_invoice_inputs(spark, folder))
 
 
+def employee_territory_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.employee_territory_sales(
+        *_invoice_inputs(spark, folder),
+        _t(spark, folder, "employee_territories"),
+        _t(spark, folder, "territories"),
+    )
+
+
 def sales_by_country_year(spark: SparkSession, folder: str) -> DataFrame:
     return trends.sales_by_country_year(*_invoice_inputs(spark, folder))
 

@@ -229,6 +229,55 @@ def sales_by_customer_year(*tables: DataFrame) -> DataFrame:
     )
 
 
+def employee_territory_sales(
+    lines: DataFrame,
+    orders: DataFrame,
+    customers: DataFrame,
+    employees: DataFrame,
+    products: DataFrame,
+    shippers: DataFrame,
+    employee_territories: DataFrame,
+    territories: DataFrame,
+) -> DataFrame:
+    """Invoiced sales per salesperson, territory region and order year.
+
+    A salesperson's yearly invoiced sales (orders, lines and amount, as in
+    ``sales_by_employee_year``) count in full in every region where they
+    cover at least one territory on file; ``territories`` says how many.
+    Sales of a salesperson who covers no territory on file keep a null
+    region, so every invoiced line appears at least once; summing over
+    regions counts a salesperson once per region covered.
+
+    Sales are rolled up per salesperson and year before they meet the small
+    coverage table, so the territory fan-out never touches invoice rows.
+    """
+    per_employee = (
+        invoiced_orders(lines, orders, customers, employees, products, shippers)
+        .groupBy("employeeid", "salesperson", calendar_year("orderdate").alias("year"))
+        .agg(
+            F.count_distinct("orderid").alias("orders"),
+            F.sum("lines").cast("bigint").alias("lines"),
+            F.sum("goods").cast(AMOUNT).alias("sales"),
+        )
+    )
+    pairs = employee_territories.select("employeeid", "territoryid").distinct()
+    coverage = (
+        join_lookup(pairs, territories.select("territoryid", "regionid"), "territoryid")
+        .groupBy("employeeid", "regionid")
+        .agg(F.count_distinct("territoryid").alias("territories"))
+    )
+    return join_lookup(per_employee, coverage, "employeeid", how="left").select(
+        "employeeid",
+        "salesperson",
+        "regionid",
+        F.coalesce(F.col("territories"), F.lit(0)).cast("bigint").alias("territories"),
+        "year",
+        "orders",
+        "lines",
+        "sales",
+    )
+
+
 def sales_by_country_year(*tables: DataFrame) -> DataFrame:
     """Invoiced sales per customer country and order year.
 

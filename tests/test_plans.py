@@ -45,6 +45,8 @@ LAZY_JOBS = [
     "sales_by_country_year",
     "top_products_by_category_year",
     "late_shipments_by_shipper_year",
+    "employee_territory_sales",
+    "late_extract_report",
     "approx_distinct_customers_by_year",
     "approx_subtotal_quantiles_by_year",
     "serving_key_collisions",

@@ -224,3 +224,80 @@ def test_dates_from_text_in_several_layouts(spark):
     got = [r.d for r in df.select(date_from_text("t").alias("d")).collect()]
     assert got == [dt.date(1997, 12, 31), dt.date(1997, 12, 31), dt.date(1997, 1, 1),
                    dt.date(1992, 8, 14), dt.date(1948, 12, 8), None, None]
+
+
+def test_territory_sales_count_in_full_in_each_region(spark):
+    employees = make(
+        spark,
+        "employees",
+        dict(employeeid=1, firstname="Ada", lastname="Stone"),
+        dict(employeeid=2, firstname=None, lastname="Bo"),
+        dict(employeeid=3, firstname="Cy", lastname="Dee"),
+    )
+    # Employee 1 covers two territories of region 1 (one pair listed twice),
+    # one of region 3 and one territory that is not on file; 2 covers none.
+    coverage = make(
+        spark,
+        "employee_territories",
+        dict(employeeid=1, territoryid="01581"),
+        dict(employeeid=1, territoryid="01581"),
+        dict(employeeid=1, territoryid="02116"),
+        dict(employeeid=1, territoryid="30346"),
+        dict(employeeid=1, territoryid="99999"),
+        dict(employeeid=3, territoryid="30346"),
+    )
+    territories = make(
+        spark,
+        "territories",
+        dict(territoryid="01581", territorydescription="Westboro    ", regionid=1),
+        dict(territoryid="02116", territorydescription="Boston", regionid=1),
+        dict(territoryid="30346", territorydescription="Atlanta", regionid=3),
+    )
+    shippers = make(spark, "shippers", dict(shipperid=1, companyname="Ship"))
+    products = make(spark, "products", dict(productid=1, productname="p1"))
+    got = sorted(
+        (tuple(r) for r in trends.employee_territory_sales(
+            _lines(spark), _orders(spark), _customers(spark), employees, products, shippers,
+            coverage, territories,
+        ).collect()),
+        key=repr,
+    )
+    assert got == sorted(
+        [
+            (1, "Ada Stone", 1, 2, 1997, 2, 2, Decimal("25.4745")),
+            (1, "Ada Stone", 3, 1, 1997, 2, 2, Decimal("25.4745")),
+            (1, "Ada Stone", 1, 2, 1998, 1, 1, Decimal("2500.0100")),
+            (1, "Ada Stone", 3, 1, 1998, 1, 1, Decimal("2500.0100")),
+            (2, None, None, 0, 1996, 1, 1, Decimal("1.0000")),
+        ],
+        key=repr,
+    )
+
+
+def test_late_extracts_by_calendar_month_and_lines_without_order(spark):
+    from ledgerview.operators.arrivals import late_extracts
+
+    orders = make(
+        spark,
+        "customer_orders",
+        dict(orderid=1, orderdate=ts(1997, 1, 31, 10), loadedat=ts(1997, 2, 28, 23)),
+        dict(orderid=1, orderdate=ts(1997, 1, 31, 10), loadedat=ts(1997, 3, 1)),
+        dict(orderid=2, orderdate=ts(1997, 5, 1), loadedat=ts(1997, 5, 1)),
+    )
+    lines = make(
+        spark,
+        "orderdetails",
+        dict(orderid=1, productid=1, loadedat=ts(1997, 3, 1)),
+        dict(orderid=2, productid=1, loadedat=ts(1997, 6, 2)),
+        dict(orderid=2, productid=2, loadedat=ts(1997, 6, 1)),
+        dict(orderid=9, productid=1, loadedat=ts(1997, 6, 1)),
+        dict(orderid=None, productid=1, loadedat=ts(1997, 6, 1)),
+    )
+    got = sorted(tuple(r) for r in late_extracts(orders, lines).collect())
+    assert got == [
+        (dt.date(1997, 2, 28), 1, 0, 0, 0, 0, None),
+        (dt.date(1997, 3, 1), 1, 1, 1, 1, 0, 29),
+        (dt.date(1997, 5, 1), 1, 0, 0, 0, 0, None),
+        (dt.date(1997, 6, 1), 0, 0, 3, 0, 2, None),
+        (dt.date(1997, 6, 2), 0, 0, 1, 1, 0, 32),
+    ]
