@@ -220,6 +220,15 @@ def category_sales_by_ship_year(spark: SparkSession, folder: str) -> DataFrame:
     return trends.category_sales_by_ship_year(*_sales_inputs(spark, folder))
 
 
+def sales_by_supplier_year(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.sales_by_supplier_year(
+        _t(spark, folder, "orderdetails"),
+        _t(spark, folder, "customer_orders"),
+        _t(spark, folder, "products"),
+        _t(spark, folder, "suppliers"),
+    )
+
+
 def shipped_sales_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     return trends.shipped_sales_by_quarter(
         _t(spark, folder, "orderdetails"), _t(spark, folder, "customer_orders")

@@ -84,6 +84,33 @@ def category_sales_by_ship_year(
     )
 
 
+def sales_by_supplier_year(
+    lines: DataFrame, orders: DataFrame, products: DataFrame, suppliers: DataFrame
+) -> DataFrame:
+    """Sales per order year and supplier of the products sold.
+
+    Lines count as in ``sales_by_category_by_year``: every order row with an
+    order date weights its lines, and lines whose product is not on file are
+    left out. ``products`` is the number of the supplier's products sold in
+    the year. Products without a supplier form a null-supplier group, and a
+    supplier id that is not on file keeps a null ``suppliername``.
+    Sales are summed per product and year before any lookup, so a best-selling
+    product never gathers its lines in one task.
+    """
+    copies = order_copies(
+        orders, F.col("orderdate").isNotNull(), calendar_year("orderdate").alias("year")
+    )
+    per_product = product_sales_of_orders(lines, copies, "year")
+    supplied = join_lookup(per_product, products.select("productid", "supplierid"), "productid")
+    per_supplier = supplied.groupBy("year", "supplierid").agg(
+        F.count(F.lit(1)).alias("products"), F.sum("sales").cast(AMOUNT).alias("sales")
+    )
+    names = suppliers.select("supplierid", F.col("companyname").alias("suppliername"))
+    return join_lookup(per_supplier, names, "supplierid", how="left").select(
+        "year", "supplierid", "suppliername", "products", "sales"
+    )
+
+
 def shipped_sales_by_quarter(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Shipped order rows and their subtotals per ship year and quarter."""
     rows = sales_summary_by_quarter(lines, orders)

@@ -47,6 +47,7 @@ LAZY_JOBS = [
     "late_shipments_by_shipper_year",
     "employee_territory_sales",
     "late_extract_report",
+    "sales_by_supplier_year",
     "approx_distinct_customers_by_year",
     "approx_subtotal_quantiles_by_year",
     "serving_key_collisions",

@@ -301,3 +301,46 @@ def test_late_extracts_by_calendar_month_and_lines_without_order(spark):
         (dt.date(1997, 6, 1), 0, 0, 3, 0, 2, None),
         (dt.date(1997, 6, 2), 0, 0, 1, 1, 0, 32),
     ]
+
+
+def test_supplier_sales_weight_repeats_and_keep_unknown_suppliers(spark):
+    once = dict(orderid=1, orderdate=ts(1997, 2, 1), loadedat=ts(1997, 2, 1))
+    orders = make(
+        spark,
+        "customer_orders",
+        once,
+        once,
+        dict(orderid=2, orderdate=ts(1997, 5, 1), loadedat=ts(1997, 5, 1)),
+        dict(orderid=3, orderdate=ts(1998, 1, 1), loadedat=ts(1998, 1, 1)),
+    )
+    lines = make(
+        spark,
+        "orderdetails",
+        dict(orderid=1, productid=1, unitprice=10.0, quantity=1, discount=0.0),
+        dict(orderid=2, productid=2, unitprice=5.0, quantity=2, discount=0.5),
+        dict(orderid=2, productid=3, unitprice=1.0, quantity=1, discount=0.0),
+        dict(orderid=2, productid=9, unitprice=100.0, quantity=1, discount=0.0),
+        dict(orderid=3, productid=1, unitprice=2.0, quantity=1, discount=0.0),
+        dict(orderid=8, productid=1, unitprice=50.0, quantity=1, discount=0.0),
+    )
+    products = make(
+        spark,
+        "products",
+        dict(productid=1, productname="p1", supplierid=1),
+        dict(productid=2, productname="p2", supplierid=None),
+        dict(productid=3, productname="p3", supplierid=7),
+    )
+    suppliers = make(spark, "suppliers", dict(supplierid=1, companyname="Sup One"))
+    got = sorted(
+        (tuple(r) for r in trends.sales_by_supplier_year(lines, orders, products, suppliers).collect()),
+        key=repr,
+    )
+    assert got == sorted(
+        [
+            (1997, 1, "Sup One", 1, Decimal("20.0000")),
+            (1997, None, None, 1, Decimal("5.0000")),
+            (1997, 7, None, 1, Decimal("1.0000")),
+            (1998, 1, "Sup One", 1, Decimal("2.0000")),
+        ],
+        key=repr,
+    )
