@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerview.operators import arrivals, conform, latest, quality
-from ledgerview.plans import publish, reports, staff, trends
+from ledgerview.plans import publish, reports, staff, stock, trends
 from ledgerview.session import new_work_folder
 from ledgerview.sinks import incremental
 from ledgerview.sources import tables
@@ -62,6 +62,14 @@ def products_by_category(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def products_to_reorder(spark: SparkSession, folder: str) -> DataFrame:
+    return stock.products_to_reorder(
+        _t(spark, folder, "products"),
+        _t(spark, folder, "categories"),
+        _t(spark, folder, "suppliers"),
+    )
+
+
 def quarterly_orders(spark: SparkSession, folder: str) -> DataFrame:
     return reports.quarterly_orders(
         _t(spark, folder, "customers"), _t(spark, folder, "customer_orders")

@@ -48,6 +48,7 @@ LAZY_JOBS = [
     "employee_territory_sales",
     "late_extract_report",
     "sales_by_supplier_year",
+    "products_to_reorder",
     "approx_distinct_customers_by_year",
     "approx_subtotal_quantiles_by_year",
     "serving_key_collisions",

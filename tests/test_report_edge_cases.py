@@ -344,3 +344,33 @@ def test_supplier_sales_weight_repeats_and_keep_unknown_suppliers(spark):
         ],
         key=repr,
     )
+
+
+def test_products_to_reorder_skip_unknown_figures(spark):
+    from ledgerview.plans.stock import products_to_reorder
+
+    def product(pid, discontinued, stock, on_order, level, category=1, supplier=1):
+        return dict(productid=pid, productname=f"p{pid}", discontinued=discontinued,
+                    unitsinstock=stock, unitsonorder=on_order, reorderlevel=level,
+                    categoryid=category, supplierid=supplier)
+
+    products = make(
+        spark,
+        "products",
+        product(1, 0, 5, 5, 10),
+        product(2, 0, 5, 0, 10, category=99, supplier=7),
+        product(3, 0, 20, 0, 10),
+        product(4, 1, 0, 0, 10),
+        product(5, 2, 0, 0, 10),
+        product(6, None, 0, 0, 10),
+        product(7, 0, None, 0, 10),
+        product(8, 0, 0, None, 10),
+        product(9, 0, 0, 0, None),
+    )
+    categories = make(spark, "categories", dict(categoryid=1, categoryname="Snacks "))
+    suppliers = make(spark, "suppliers", dict(supplierid=1, companyname="Sup One"))
+    got = sorted(tuple(r) for r in products_to_reorder(products, categories, suppliers).collect())
+    assert got == [
+        (1, "p1", "Snacks ", "Sup One", 5, 5, 10, 0),
+        (2, "p2", None, None, 5, 0, 10, 5),
+    ]
