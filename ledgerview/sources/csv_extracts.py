@@ -16,8 +16,12 @@ A row that does not fit the schema is never dropped silently: the default
 ``_corrupt_record`` for inspection. Spark converts only the columns a query
 uses, so a value is checked only when its column is read.
 
-With ``multiLine`` Spark reads each file in one task; deliver large tables as
-several files so the read spreads over the cluster.
+With ``multiLine`` Spark reads each file in one task, since a record may
+span lines. Producers that guarantee no line break inside a field can say so
+(``line_breaks=False``): the files are then read line by line and Spark
+splits every large file into parts of ``spark.sql.files.maxPartitionBytes``
+read side by side. Otherwise deliver large tables as several files so the
+read spreads over the cluster.
 """
 
 from __future__ import annotations
@@ -51,11 +55,20 @@ WRITE_OPTIONS = {**_COMMON, "nullValue": "", "emptyValue": '""', "lineSep": "\n"
 
 
 def read_csv_table(
-    spark: SparkSession, path: str, name: str, malformed: str = "fail"
+    spark: SparkSession,
+    path: str,
+    name: str,
+    malformed: str = "fail",
+    line_breaks: bool = True,
 ) -> DataFrame:
-    """Read the extract files at ``path`` as table ``name`` (declared schema)."""
+    """Read the extract files at ``path`` as table ``name`` (declared schema).
+
+    ``line_breaks=False`` promises that no field holds a line break, which
+    lets Spark split large files; a record that breaks the promise is read
+    as two malformed rows.
+    """
     schema = RAW_SCHEMAS[name]
-    reader = spark.read.options(**READ_OPTIONS)
+    reader = spark.read.options(**READ_OPTIONS).option("multiLine", str(line_breaks).lower())
     if malformed == "fail":
         return reader.option("mode", "FAILFAST").schema(schema).csv(path)
     if malformed == "keep":

@@ -114,3 +114,39 @@ def test_csv_round_trip_of_random_text(spark, values):
     write_csv_table(original, path)
     back = read_csv_table(spark, path, "shippers")
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_files_without_line_breaks_are_split_across_tasks(spark):
+    # Made-up order lines: enough rows that one file spans several splits.
+    rows = [
+        (i, i % 7, 1.25, i % 50, 0.05, dt.datetime(1997, 1, 1 + i % 28))
+        for i in range(20_000)
+    ]
+    original = spark.createDataFrame(rows, RAW_SCHEMAS["orderdetails"]).coalesce(1)
+    path = tempfile.mkdtemp(prefix="ledgerview-csv-") + "/lines"
+    write_csv_table(original, path)
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "64k")
+    try:
+        split = read_csv_table(spark, path, "orderdetails", line_breaks=False)
+        whole = read_csv_table(spark, path, "orderdetails")
+        assert split.rdd.getNumPartitions() > 1
+        assert whole.rdd.getNumPartitions() == 1
+        diff = roundtrip_differences("orderdetails", original, split).collect()[0]
+        assert (diff.rows_read, diff.mismatched_rows) == (len(rows), 0)
+    finally:
+        spark.conf.set(key, before)
+
+
+def test_a_line_break_breaks_the_no_line_break_promise_visibly(spark):
+    folder = tempfile.mkdtemp(prefix="ledgerview-csv-")
+    with open(os.path.join(folder, "shippers.csv"), "w") as f:
+        f.write('shipperid,companyname,phone\n1,"Fast\nFreight",\n2,"Slow","1"\n')
+    whole = read_csv_table(spark, folder, "shippers")
+    assert sorted(map(tuple, whole.collect())) == [(1, "Fast\nFreight", None), (2, "Slow", "1")]
+    split = read_csv_table(spark, folder, "shippers", malformed="keep", line_breaks=False)
+    bad = sorted(r[CORRUPT_COLUMN] for r in split.collect() if r[CORRUPT_COLUMN] is not None)
+    assert bad == ['1,"Fast', 'Freight",']
+    with pytest.raises(Exception):
+        read_csv_table(spark, folder, "shippers", line_breaks=False).collect()
