@@ -277,6 +277,12 @@ def employee_territory_sales(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def customer_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.customer_activity(
+        _t(spark, folder, "customer_orders"), _t(spark, folder, "customers")
+    )
+
+
 def sales_by_country_year(spark: SparkSession, folder: str) -> DataFrame:
     return trends.sales_by_country_year(*_invoice_inputs(spark, folder))
 

@@ -305,6 +305,50 @@ def employee_territory_sales(
     )
 
 
+def customer_activity(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row per customer on file with the activity of its orders.
+
+    Uses the current row of each order (latest load), so an order loaded
+    open and again shipped counts once, as shipped. ``first_order_day`` and
+    ``last_order_day`` are calendar days; ``open_orders`` have no ship date
+    yet. Customers without orders keep null days and zero counts; orders
+    whose customer id matches no customer exactly are not listed (the input
+    checks count them).
+
+    Orders are counted per customer id before they meet the customer table,
+    with partial counts combined map-side, so a large account that places a
+    share of all orders costs one partial row per task. The customer join
+    is then one row per customer on each side; adaptive execution may
+    broadcast the counts when their measured size is small.
+    """
+    # Only the columns used enter the latest-row choice, so the scan and the
+    # per-order struct stay narrow (rows that share an order id and load
+    # time are alike, so the choice does not depend on the other columns).
+    needed = orders.select("orderid", "loadedat", "customerid", "orderdate", "shippeddate")
+    current = current_orders(needed).select(
+        "customerid", calendar_date("orderdate").alias("orderday"), "shippeddate"
+    )
+    per_customer = current.groupBy("customerid").agg(
+        F.min("orderday").alias("first_order_day"),
+        F.max("orderday").alias("last_order_day"),
+        F.count(F.lit(1)).alias("orders"),
+        F.count("shippeddate").alias("shipped_orders"),
+    )
+    firms = customers.select("customerid", "companyname", "country")
+    placed = F.coalesce(F.col("orders"), F.lit(0))
+    shipped = F.coalesce(F.col("shipped_orders"), F.lit(0))
+    return firms.join(per_customer, "customerid", "left").select(
+        "customerid",
+        "companyname",
+        "country",
+        "first_order_day",
+        "last_order_day",
+        placed.cast("bigint").alias("orders"),
+        shipped.cast("bigint").alias("shipped_orders"),
+        (placed - shipped).cast("bigint").alias("open_orders"),
+    )
+
+
 def sales_by_country_year(*tables: DataFrame) -> DataFrame:
     """Invoiced sales per customer country and order year.
 
@@ -361,7 +405,8 @@ def late_shipments_by_shipper_year(orders: DataFrame, shippers: DataFrame) -> Da
     the days late of the late orders. Orders with an unknown or missing
     shipper keep their ``shipvia`` with a null ``shippername``.
     """
-    shipped = current_orders(orders).where(F.col("shippeddate").isNotNull())
+    needed = orders.select("orderid", "loadedat", "shipvia", "requireddate", "shippeddate")
+    shipped = current_orders(needed).where(F.col("shippeddate").isNotNull())
     late = F.datediff(calendar_date("shippeddate"), calendar_date("requireddate"))
     rows = shipped.select(
         calendar_year("shippeddate").alias("ship_year"), "shipvia", late.alias("late")

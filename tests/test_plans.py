@@ -49,6 +49,7 @@ LAZY_JOBS = [
     "late_extract_report",
     "sales_by_supplier_year",
     "products_to_reorder",
+    "customer_activity",
     "approx_distinct_customers_by_year",
     "approx_subtotal_quantiles_by_year",
     "serving_key_collisions",

@@ -374,3 +374,33 @@ def test_products_to_reorder_skip_unknown_figures(spark):
         (1, "p1", "Snacks ", "Sup One", 5, 5, 10, 0),
         (2, "p2", None, None, 5, 0, 10, 5),
     ]
+
+
+def test_customer_activity_counts_current_orders_once(spark):
+    open_then_shipped = [
+        dict(orderid=1, customerid="C1", orderdate=ts(1997, 1, 5, 9), loadedat=ts(1997, 1, 5)),
+        dict(orderid=1, customerid="C1", orderdate=ts(1997, 1, 5, 9), shippeddate=ts(1997, 1, 9),
+             loadedat=ts(1997, 1, 9)),
+    ]
+    repeated = dict(orderid=2, customerid="C1", orderdate=ts(1998, 3, 1), loadedat=ts(1998, 3, 1))
+    orders = make(
+        spark,
+        "customer_orders",
+        *open_then_shipped,
+        repeated,
+        repeated,
+        dict(orderid=3, customerid="c1", orderdate=ts(1997, 2, 1), loadedat=ts(1997, 2, 1)),
+        dict(orderid=4, customerid="C1 ", orderdate=ts(1997, 2, 1), loadedat=ts(1997, 2, 1)),
+        dict(orderid=5, customerid=None, orderdate=ts(1997, 2, 1), loadedat=ts(1997, 2, 1)),
+    )
+    customers = make(
+        spark,
+        "customers",
+        dict(customerid="C1", companyname="One", country="Norway"),
+        dict(customerid="C2", companyname="Two", country="Peru"),
+    )
+    got = sorted(tuple(r) for r in trends.customer_activity(orders, customers).collect())
+    assert got == [
+        ("C1", "One", "Norway", dt.date(1997, 1, 5), dt.date(1998, 3, 1), 2, 1, 1),
+        ("C2", "Two", "Peru", None, None, 0, 0, 0),
+    ]
