@@ -145,3 +145,15 @@ def test_staged_orders_and_lines_join_without_a_shuffle(spark):
         plain = reports.invoices(*[tables[n] for n in names])
         assert staged.exceptAll(plain).count() == 0 and plain.exceptAll(staged).count() == 0
     assert spark.catalog.listTables() == []
+
+
+def _order_scan_columns(plan: str) -> set[str]:
+    scan = re.search(r"FileScan parquet \[([^\]]*)\][^\n]*customer_orders", plan)
+    return {name.split("#")[0] for name in scan.group(1).split(",")}
+
+
+def test_current_rows_read_only_the_order_columns_used(spark):
+    plan = _plan(jobs.customer_activity(spark, tables_dir("sf0.001")))
+    assert _order_scan_columns(plan) == {"orderid", "customerid", "orderdate", "shippeddate", "loadedat"}
+    plan = _plan(jobs.late_shipments_by_shipper_year(spark, tables_dir("sf0.001")))
+    assert _order_scan_columns(plan) == {"orderid", "shipvia", "requireddate", "shippeddate", "loadedat"}
