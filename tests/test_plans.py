@@ -157,3 +157,23 @@ def test_current_rows_read_only_the_order_columns_used(spark):
     assert _order_scan_columns(plan) == {"orderid", "customerid", "orderdate", "shippeddate", "loadedat"}
     plan = _plan(jobs.late_shipments_by_shipper_year(spark, tables_dir("sf0.001")))
     assert _order_scan_columns(plan) == {"orderid", "shipvia", "requireddate", "shippeddate", "loadedat"}
+
+
+def test_load_and_customer_lists_do_not_depend_on_input_partitioning(spark):
+    from ledgerview.operators.arrivals import late_extracts
+    from ledgerview.plans import trends
+    from ledgerview.sources.tables import read_table
+
+    path = tables_dir("odd")
+    orders = read_table(spark, path, "customer_orders")
+    lines = read_table(spark, path, "orderdetails")
+    customers = read_table(spark, path, "customers")
+    pairs = [
+        (late_extracts(orders, lines), late_extracts(orders.repartition(5), lines.repartition(11, "productid"))),
+        (
+            trends.customer_activity(orders, customers),
+            trends.customer_activity(orders.repartition(9, "customerid"), customers.repartition(3)),
+        ),
+    ]
+    for base, shuffled in pairs:
+        assert base.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(base).count() == 0
