@@ -177,3 +177,13 @@ def test_load_and_customer_lists_do_not_depend_on_input_partitioning(spark):
     ]
     for base, shuffled in pairs:
         assert base.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(base).count() == 0
+
+
+def test_late_extracts_shuffle_lines_once_and_count_days_partially(spark):
+    plan = _plan(jobs.late_extract_report(spark, tables_dir("sf0.001")))
+    shuffles = re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
+    # Lines and the per-order days meet in one join by order id; the per-day
+    # counts are combined before the only other shuffle.
+    assert sorted(shuffles) == ["load_day", "orderid", "orderid"]
+    final = plan.index("Exchange hashpartitioning(load_day")
+    assert "partial_sum" in plan[final:]
