@@ -187,3 +187,10 @@ def test_late_extracts_shuffle_lines_once_and_count_days_partially(spark):
     assert sorted(shuffles) == ["load_day", "orderid", "orderid"]
     final = plan.index("Exchange hashpartitioning(load_day")
     assert "partial_sum" in plan[final:]
+
+
+def test_supplier_sales_sum_products_before_the_product_lookup(spark):
+    plan = _plan(jobs.sales_by_supplier_year(spark, tables_dir("sf0.001")))
+    partial = re.search(r"HashAggregate\(keys=\[productid#\d+L, year#\d+\], functions=\[partial_sum", plan)
+    assert partial is not None
+    assert partial.start() > plan.index("BroadcastHashJoin [productid")
