@@ -73,26 +73,29 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, *, length: in
     prefixes = rarest_words(windows, documents).checkpoint()
     words = words_of(F.col("text"))
     places = (
-        documents.select("doc_id", F.size(words).alias("size"), F.posexplode(words).alias("at", "word"))
+        documents.select("doc_id", F.posexplode(words).alias("at", "word"))
         .join(sized(prefixes), "word")
-        .select("doc_id", "size", (F.col("at") - F.col("offset")).alias("start"), "n", "window")
-        .where("start >= 0 and start + n <= size")
+        .select("doc_id", (F.col("at") - F.col("offset")).alias("start"), "n", "window")
+        .where("start >= 0")
         .groupBy(F.col("doc_id").alias("id"))
         .agg(F.collect_set(F.struct("start", "n", "window")).alias("places"))
     )
+    no_places = F.array().cast("array<struct<start:int,n:int,window:string>>")
+
+    def compared(held: Column) -> Column:
+        """The number of words and the places that hold their window, for a document's words."""
+        same = F.filter(
+            F.coalesce("places", no_places),
+            lambda p: (p["start"] + p["n"] <= F.size(held))
+            & (F.array_join(F.slice(held, p["start"] + 1, p["n"]), " ") == p["window"]),
+        )
+        return F.struct(F.size(held).alias("n_words"), F.array_sort(same).alias("hits"))
+
+    # The words are passed through a one-element array, so that they are split once per document.
     checked = (
         documents.join(places, documents["doc_id"].eqNullSafe(places["id"]), "left")
-        .select("doc_id", words.alias("words"), "places")
-        .select(
-            "doc_id",
-            F.size("words").alias("n_words"),
-            F.array_sort(
-                F.filter(
-                    F.coalesce("places", F.array().cast("array<struct<start:int,n:int,window:string>>")),
-                    lambda p: F.array_join(F.slice(F.col("words"), p["start"] + 1, p["n"]), " ") == p["window"],
-                )
-            ).alias("hits"),
-        )
+        .select("doc_id", F.inline(F.transform(F.array(words), compared)))
+        .checkpoint()
     )
     # Hits are sorted by start: each adds the words beyond the furthest end so far.
     covered = F.aggregate(
