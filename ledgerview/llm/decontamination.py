@@ -122,9 +122,13 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, *, length: in
         .groupBy("key")
         .agg(F.array_sort(F.collect_set("item_id")).alias("items"))
     )
-    return (
-        found.withColumn("key", F.sha2(F.array_join("windows", "\n"), 256))
+    none = F.array().cast("array<string>")
+    # Clean documents need no list; joined, they would all meet under one key.
+    clean = found.where(F.size("windows") == 0).select("doc_id", "n_words", "n_hit", none.alias("items"))
+    hit = (
+        found.where(F.size("windows") > 0)
+        .withColumn("key", F.sha2(F.array_join("windows", "\n"), 256))
         .join(items, "key", "left")
-        .select("doc_id", "n_words", "n_hit", F.coalesce("items", F.array().cast("array<string>")).alias("items"))
-        .select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"), "items")
+        .select("doc_id", "n_words", "n_hit", F.coalesce("items", none).alias("items"))
     )
+    return clean.union(hit).select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"), "items")
