@@ -99,7 +99,7 @@ def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     *,
-    max_rows: int = 20_000,
+    max_rows: int = 8_000,
     max_features: int = 500,
     identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS,
     fairness: float = 1.0,
@@ -149,11 +149,10 @@ def train_toxicity(
 
 
 def telling_features(sets: list[np.ndarray], y: np.ndarray, most: int) -> np.ndarray:
-    """The features that tell the classes apart best (G-test over document counts), sorted."""
-    features, at = np.unique(np.concatenate(sets), return_inverse=True)
-    label_of = np.repeat(y > 0.5, [len(s) for s in sets])
-    toxic = np.bincount(at[label_of], minlength=len(features)).astype(float)
-    clean = np.bincount(at[~label_of], minlength=len(features)).astype(float)
+    """The features of toxic texts that tell the classes apart best (G-test over text counts), sorted."""
+    features, toxic = np.unique(np.concatenate([s for s, label in zip(sets, y) if label > 0.5]), return_counts=True)
+    others = np.sort(np.concatenate([s for s, label in zip(sets, y) if label <= 0.5]))
+    clean = np.searchsorted(others, features, side="right") - np.searchsorted(others, features)
     n_toxic, n_clean = (y > 0.5).sum(), (y <= 0.5).sum()
     gain = np.zeros(len(features))
     for seen, n in ((toxic, n_toxic), (clean, n_clean)):
@@ -165,19 +164,21 @@ def telling_features(sets: list[np.ndarray], y: np.ndarray, most: int) -> np.nda
 
 
 def fit(
-    x: np.ndarray, y: np.ndarray, change: np.ndarray, fairness: float, ridge: float = 1e-3, steps: int = 400
+    x: np.ndarray, y: np.ndarray, change: np.ndarray, fairness: float, ridge: float = 1e-3, steps: int = 600
 ) -> tuple[np.ndarray, float]:
     """Weights and offset of the logistic model, by accelerated gradient descent.
 
+    Both classes count the same, however rare toxic texts are.
     ``change`` has a row per counterfactual pair: its features minus the original's.
     """
-    weights, offset = np.zeros(x.shape[1], dtype=np.float32), float(np.log(y.mean() / (1 - y.mean())))
+    share = np.where(y > 0.5, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
+    weights, offset = np.zeros(x.shape[1], dtype=np.float32), 0.0
     ahead, ahead_offset = weights.copy(), offset
     widest = max(float((x.sum(axis=1) + 1).max()), 1.0)
     widest_change = float(np.square(change).sum(axis=1).max()) if len(change) else 0.0
     rate = 1 / (0.25 * min(widest, 60.0) + 2 * fairness * widest_change + ridge)
     for step in range(1, steps + 1):
-        error = 1 / (1 + np.exp(-np.clip(x @ ahead + ahead_offset, -30, 30))) - y
+        error = share * (1 / (1 + np.exp(-np.clip(x @ ahead + ahead_offset, -30, 30))) - y)
         slope = x.T @ error.astype(np.float32) / len(y) + ridge * ahead
         if len(change):
             slope += 2 * fairness / len(change) * (change.T @ (change @ ahead))
