@@ -181,15 +181,14 @@ def validate_inputs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Write failing order lines with their reason to a side table and return it."""
-    quarantined, _ = quality.split_order_lines(
+    """Store failing lines with their reason apart from the usable ones; return the failing."""
+    quarantined, _ = quality.store_order_lines(
         _t(spark, folder, "orderdetails"),
         _t(spark, folder, "customer_orders"),
         _t(spark, folder, "products"),
+        new_work_folder(spark, "checked-order-lines"),
     )
-    side_table = new_work_folder(spark, "quarantined-order-lines")
-    quarantined.write.parquet(side_table)
-    return spark.read.parquet(side_table)
+    return quarantined
 
 
 def late_extract_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -349,30 +348,32 @@ def keyed_upsert_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # --- streaming ------------------------------------------------------------------
+# A stream needs a pattern to read a table kept as one file; the set of one letter
+# matches that table alone and not tables whose names begin alike.
 
 
 def stream_order_subtotals(spark: SparkSession, folder: str) -> DataFrame:
     return keyed_results.stream_order_subtotals(
-        spark, f"{folder}/orderdetails*.parquet", new_work_folder(spark, "stream-subtotals")
+        spark, f"{folder}/orderdetails.parque[t]", new_work_folder(spark, "stream-subtotals")
     )
 
 
 def stream_current_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return keyed_results.stream_current_order_lines(
-        spark, f"{folder}/orderdetails*.parquet", new_work_folder(spark, "stream-lines")
+        spark, f"{folder}/orderdetails.parque[t]", new_work_folder(spark, "stream-lines")
     )
 
 
 def stream_orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return keyed_results.stream_orders_upsert(
-        spark, f"{folder}/customer_orders*.parquet", new_work_folder(spark, "stream-orders")
+        spark, f"{folder}/customer_orders.parque[t]", new_work_folder(spark, "stream-orders")
     )
 
 
 def stream_sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return keyed_results.stream_sales_by_category(
         spark,
-        f"{folder}/orderdetails*.parquet",
+        f"{folder}/orderdetails.parque[t]",
         _t(spark, folder, "customer_orders"),
         _t(spark, folder, "products"),
         _t(spark, folder, "categories"),

@@ -21,9 +21,7 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 
 # Lookups estimated above this size (from file sizes) are not probed at all.
-PROBE_MAX_BYTES = 512 * 1024 * 1024
-
-_bounded: dict[tuple, bool] = {}
+PROBE_MAX_BYTES = 128 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -32,14 +30,11 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows (memoised per plan)."""
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    if key not in _bounded:
-        if estimated_bytes(df) > PROBE_MAX_BYTES:
-            _bounded[key] = False
-        else:
-            _bounded[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _bounded[key]
+    """True when ``df`` is small in bytes and has no more than ``max_rows`` rows now.
+
+    Every call looks anew, because files may have grown since the last one.
+    """
+    return estimated_bytes(df) <= PROBE_MAX_BYTES and df.limit(max_rows + 1).count() <= max_rows
 
 
 def bounded_broadcast(

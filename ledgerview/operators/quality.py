@@ -183,3 +183,20 @@ def split_order_lines(
     quarantined = flagged.where(F.col("reason").isNotNull())
     remaining = flagged.where(F.col("reason").isNull()).select(*lines.columns)
     return quarantined, remaining
+
+
+def store_order_lines(
+    lines: DataFrame, orders: DataFrame, products: DataFrame, folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """Store both parts of :func:`split_order_lines` below ``folder`` in one write; return them.
+
+    The folder is partitioned by ``usable``, so reading one part skips the other.
+    """
+    flagged = flag_order_lines(lines, orders, products)
+    stored = flagged.withColumn("usable", F.col("reason").isNull())
+    stored.write.partitionBy("usable").parquet(folder)
+    both = lines.sparkSession.read.schema(stored.schema).parquet(folder)
+    return (
+        both.where(~F.col("usable")).select(*flagged.columns),
+        both.where("usable").select(*lines.columns),
+    )

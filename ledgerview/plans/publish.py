@@ -293,15 +293,14 @@ def publish_reports(
     threshold: Decimal | int = reports.DEFAULT_THRESHOLD,
     run_id: str | None = None,
     on_commit: Callable[[str, str], None] | None = None,
-    stage_orders: bool | None = None,
+    stage_orders: bool = True,
 ) -> DataFrame:
     """Run the report job into the tables below ``root``; return its summary.
 
     Serving tables that do not exist yet are provisioned first. ``on_commit``
     is called with ("warehouse" or "serving", table name) after each
     committed write, for progress reporting. ``stage_orders`` writes orders
-    and lines bucketed by order id first (see ``sinks.staging``); by default
-    only when the lines are large.
+    and lines bucketed by order id first (see ``sinks.staging``).
     """
     run_id = run_id or uuid.uuid4().hex[:12]
     provision_serving_tables(spark, root)

@@ -55,7 +55,8 @@ def apply_load_days(
 ) -> ChangeLogTable:
     """Apply every pending load day of ``extracts`` to the keyed table at ``path``.
 
-    A day holding a null key is rejected with :class:`NullKeyError`; the
+    Rows without a load time are rejected with :class:`ValueError` before anything
+    is applied. A day holding a null key is rejected with :class:`NullKeyError`; the
     table then holds every earlier day and nothing of the rejected one.
 
     ``stage`` writes the pending rows once, partitioned by load day, so that
@@ -66,7 +67,13 @@ def apply_load_days(
     table = ChangeLogTable(spark, path, extracts.schema, key, order_by=[load_col])
     day = F.to_date(F.col(load_col))
     done = _last_applied(table)
-    pending = extracts if done is None else extracts.where(day > F.lit(done))
+    pending = extracts
+    if done is not None:
+        # The table holds the latest row of every key, so its newest load time is
+        # the last one applied; rows loaded later on that day are still pending.
+        applied = table.read().agg(F.max(load_col).cast("string")).first()[0]
+        newest = F.lit(applied).cast(extracts.schema[load_col].dataType)
+        pending = extracts.where(F.col(load_col).isNull() | (F.col(load_col) > newest))
     if stage is None:
         stage = estimated_bytes(pending) > STAGE_MIN_BYTES
     staging = None
@@ -109,6 +116,8 @@ def _apply_days(table, pending, day, key, on_commit, days_per_commit) -> None:
             on_commit(group[-1])
         group.clear()
 
+    if by_day and by_day[0]["day"] is None:
+        raise ValueError("extracts hold rows without a load time, which belong to no load day")
     for row in by_day:
         if row["null_key"]:
             flush()

@@ -20,17 +20,19 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerview.operators.joins import estimated_bytes
 from ledgerview.sources.files import remove_own_folder
 
-# Staging pays off when the lines are large; below this estimate the extra
-# write costs more than the shuffles it saves.
-STAGE_MIN_BYTES = 1 << 30
 # Aim for buckets of about this size.
 BUCKET_BYTES = 256 << 20
+# Spark allows at most 100,000 buckets; this is the largest power of two below.
+MAX_BUCKETS = 1 << 16
 
 
-def bucket_count(lines: DataFrame) -> int:
-    """A power of two giving buckets of roughly ``BUCKET_BYTES`` (at least 8)."""
-    wanted = max(8, estimated_bytes(lines) // BUCKET_BYTES)
-    return 1 << (int(wanted) - 1).bit_length()
+def bucket_count(size: int) -> int:
+    """A power of two giving buckets of roughly ``BUCKET_BYTES`` for so many bytes of lines.
+
+    At least 8; beyond ``MAX_BUCKETS`` the buckets grow instead.
+    """
+    wanted = max(8, size // BUCKET_BYTES)
+    return min(1 << (int(wanted) - 1).bit_length(), MAX_BUCKETS)
 
 
 @contextmanager
@@ -38,20 +40,18 @@ def staged_by_order(
     spark: SparkSession,
     tables: dict[str, DataFrame],
     folder: str,
-    stage: bool | None = None,
+    stage: bool = True,
 ):
     """Yield ``tables`` with orders and lines replaced by bucketed copies.
 
-    ``stage=None`` stages only when the lines are estimated above
-    ``STAGE_MIN_BYTES``; otherwise the tables are yielded unchanged.
+    Rows are dealt to the buckets before they are written, so each bucket is one
+    file. With ``stage=False`` the tables are yielded unchanged.
     """
     lines, orders = tables["orderdetails"], tables["customer_orders"]
-    if stage is None:
-        stage = estimated_bytes(lines) > STAGE_MIN_BYTES
     if not stage:
         yield tables
         return
-    buckets = bucket_count(lines)
+    buckets = bucket_count(estimated_bytes(lines))
     suffix = uuid.uuid4().hex[:12]
     names = []
     staged = dict(tables)
@@ -59,7 +59,8 @@ def staged_by_order(
         for key, df in (("orderdetails", lines), ("customer_orders", orders)):
             name = f"ledgerview_staged_{key}_{suffix}"
             (
-                df.write.bucketBy(buckets, "orderid")
+                df.repartition(buckets, "orderid")
+                .write.bucketBy(buckets, "orderid")
                 .sortBy("orderid")
                 .option("path", f"{folder.rstrip('/')}/{key}-{suffix}")
                 .saveAsTable(name)
