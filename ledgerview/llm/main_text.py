@@ -162,6 +162,8 @@ def content_roots(elements: list[Element], body: Element) -> list[Element]:
     whole article, so that its heading and short paragraphs stay.
     """
     best = max((e for e in elements if not e.dropped), key=lambda e: e.total)
+    if best is body or not best.total:  # the page has no parts, or its parts stand directly in the body
+        return [body]
     threshold, at = best.density, best
     while at is not None and at is not body:
         threshold, at = min(threshold, at.density), at.parent
