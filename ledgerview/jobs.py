@@ -1,6 +1,6 @@
 """One entry point per job: ``job(spark, tables_dir) -> DataFrame``.
 
-``tables_dir`` is a folder of raw extracts, one ``<table>.parquet`` per table,
+``tables_dir`` is a folder of raw extracts, one ``<table>.parquet`` or ``<table>.csv`` each,
 read with the declared schemas. Report jobs use the default parameters (year
 1997, threshold 2500); the underlying functions in ``ledgerview.plans`` take
 them as arguments.
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerview.operators import arrivals, conform, latest, quality
-from ledgerview.plans import publish, reports, staff, stock, trends
+from ledgerview.plans import catalog, history, publish, reports, staff, stock, trends
 from ledgerview.session import new_work_folder
 from ledgerview.sinks import incremental
 from ledgerview.sources import tables
@@ -162,6 +162,10 @@ def current_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return latest.current_order_lines(_t(spark, folder, "orderdetails"))
 
 
+def order_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.order_history(_t(spark, folder, "customer_orders"))
+
+
 def validate_inputs(spark: SparkSession, folder: str) -> DataFrame:
     return quality.validate_inputs(
         *[
@@ -282,6 +286,12 @@ def customer_activity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return history.customer_retention(
+        _t(spark, folder, "customer_orders"), _t(spark, folder, "customers")
+    )
+
+
 def sales_by_country_year(spark: SparkSession, folder: str) -> DataFrame:
     return trends.sales_by_country_year(*_invoice_inputs(spark, folder))
 
@@ -319,6 +329,18 @@ def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
     return publish.publish_reports(spark, _report_tables(spark, folder), root)
 
 
+def publish_reports_to_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the reports as catalog tables for 1997, then 1998; totals of each table."""
+    root = new_work_folder(spark, "catalog")
+    names = catalog.publish_to_catalog(spark, _report_tables(spark, folder), root, (1997, 1998))
+    return catalog.catalog_totals(spark, names)
+
+
+def report_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and sales of each report over a folder of extracts."""
+    return publish.report_totals(_report_tables(spark, folder))
+
+
 def serving_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Empty and reload every serving table below a fresh publishing folder."""
     root = new_work_folder(spark, "refresh")

@@ -35,10 +35,10 @@ from ledgerview.plans import reports
 from ledgerview.schemas import AMOUNT
 from ledgerview.sinks.keyed import null_key, upsert
 from ledgerview.sinks.serving import (
-    SERVING_SPECS,
     SPECS_BY_REPORT,
     ServingSpec,
     provision_serving_tables,
+    serving_specs,
     serving_table,
     warehouse_table,
 )
@@ -133,7 +133,7 @@ def computed_reports(
     """All sixteen reports as lazy DataFrames, without writing anything."""
     builders = report_builders(year, threshold)
     done: dict[str, DataFrame] = {}
-    for spec in SERVING_SPECS:
+    for spec in serving_specs(year):
         done[spec.report] = builders[spec.report](tables, done)
     return done
 
@@ -177,6 +177,7 @@ def _run_steps(
 ) -> None:
     tag = f"run-{run_id}"
     builders = report_builders(year, threshold)
+    specs = {spec.report: spec for spec in serving_specs(year)}
     stored: dict[str, DataFrame] = {}
     lock = threading.Lock()
 
@@ -208,9 +209,9 @@ def _run_steps(
                 on_commit("serving", spec.serving_table)
 
     run_in_dependency_order(
-        [spec.report for spec in SERVING_SPECS],
+        list(specs),
         DEPENDS_ON,
-        lambda report: publish_one(SPECS_BY_REPORT[report]),
+        lambda report: publish_one(specs[report]),
         parallel,
     )
 
@@ -258,14 +259,16 @@ def run_in_dependency_order(
         raise RuntimeError(f"dependencies never finished for {unmet}")
 
 
-def publish_summary(spark: SparkSession, root: str, run_id: str) -> DataFrame:
+def publish_summary(
+    spark: SparkSession, root: str, run_id: str, year: int = reports.DEFAULT_YEAR
+) -> DataFrame:
     """Per serving table: report rows, distinct served keys and rejected rows.
 
     Read from the run's warehouse snapshots, as one Spark job.
     """
     tag = f"run-{run_id}"
     parts = []
-    for spec in SERVING_SPECS:
+    for spec in serving_specs(year):
         snap = warehouse_table(spark, root, spec).current()
         if snap is None or snap.tag != tag:
             raise RuntimeError(f"run {run_id} has not written {spec.warehouse_table}")
@@ -303,12 +306,12 @@ def publish_reports(
     and lines bucketed by order id first (see ``sinks.staging``).
     """
     run_id = run_id or uuid.uuid4().hex[:12]
-    provision_serving_tables(spark, root)
+    provision_serving_tables(spark, root, year=year)
     _record_run(spark, root, run_id, year, threshold, "started")
     with staged_by_order(spark, tables, f"{root.rstrip('/')}/_staged", stage_orders) as staged:
         _run_steps(spark, staged, root, run_id, year, threshold, on_commit)
     _record_run(spark, root, run_id, year, threshold, "finished")
-    return publish_summary(spark, root, run_id)
+    return publish_summary(spark, root, run_id, year)
 
 
 def resume_publish(
@@ -327,14 +330,14 @@ def resume_publish(
         raise RuntimeError(f"no report run has started below {root}")
     run = _runs(spark, root).read().first()
     if run["state"] != "finished":
-        provision_serving_tables(spark, root)
+        provision_serving_tables(spark, root, year=run["year"])
         with staged_by_order(spark, tables, f"{root.rstrip('/')}/_staged") as staged:
             _run_steps(
                 spark, staged, root, run["run_id"], run["year"], Decimal(run["threshold"]),
                 on_commit,
             )
         _record_run(spark, root, run["run_id"], run["year"], run["threshold"], "finished")
-    return publish_summary(spark, root, run["run_id"])
+    return publish_summary(spark, root, run["run_id"], run["year"])
 
 
 def serving_full_refresh(
@@ -350,12 +353,12 @@ def serving_full_refresh(
     Returns each serving table's row count afterwards.
     """
     run_id = uuid.uuid4().hex[:12]
-    provision_serving_tables(spark, root)
+    provision_serving_tables(spark, root, year=year)
     with ThreadPoolExecutor(max_workers=8) as pool:
         list(
             pool.map(
                 lambda spec: serving_table(spark, root, spec).truncate(f"truncate-{run_id}"),
-                SERVING_SPECS,
+                serving_specs(year),
             )
         )
     publish_reports(spark, tables, root, year, threshold, run_id=run_id)
@@ -364,21 +367,25 @@ def serving_full_refresh(
         .read()
         .agg(F.count(F.lit(1)).cast("bigint").alias("served_rows"))
         .select(F.lit(spec.serving_table).alias("table_name"), "served_rows")
-        for spec in SERVING_SPECS
+        for spec in serving_specs(year)
     ]
     return reduce(DataFrame.unionByName, parts)
 
 
-def published_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def published_tables(
+    spark: SparkSession, root: str, year: int = reports.DEFAULT_YEAR
+) -> dict[str, DataFrame]:
     """The current warehouse and serving tables below ``root``, by name.
 
+    Of the tables that hold one year's sales, those of ``year`` are given.
+
     Warehouse tables keep their names; serving tables get the prefix
     ``serving_``. Register them as views to query them with SQL, for example
     ``for name, df in published_tables(spark, root).items():
     df.createOrReplaceTempView(name)``.
     """
     tables = {}
-    for spec in SERVING_SPECS:
+    for spec in serving_specs(year):
         warehouse = warehouse_table(spark, root, spec)
         if warehouse.exists():
             tables[spec.warehouse_table] = warehouse.read()
@@ -388,6 +395,28 @@ def published_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 # --- checks on the reports ------------------------------------------------------
 
+# The money column that a report's total adds up; no report has two of them.
+_TOTALLED = ("extendedprice", "subtotal", "productsales", "categorysales", "saleamount")
+
+
+def table_totals(name: str, df: DataFrame) -> DataFrame:
+    """One row: ``table_name``, ``row_count`` and ``sales_total`` (null without a money column)."""
+    money = next((F.sum(c) for c in _TOTALLED if c in df.columns), F.lit(None))
+    return df.agg(
+        F.count(F.lit(1)).alias("row_count"), money.cast(AMOUNT).alias("sales_total")
+    ).select(F.lit(name).alias("table_name"), "row_count", "sales_total")
+
+
+def report_totals(
+    tables: Tables,
+    year: int = reports.DEFAULT_YEAR,
+    threshold: Decimal | int = reports.DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Rows and sales of each report, to compare runs over different deliveries of the tables."""
+    done = computed_reports(tables, year, threshold)
+    parts = [table_totals(spec.serving_table, done[spec.report]) for spec in serving_specs(year)]
+    return reduce(DataFrame.unionByName, parts).withColumnRenamed("row_count", "report_rows")
+
 
 def _key_profile(name: str, df: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """report_rows, null_key_rows, distinct_keys, colliding_keys, lost_rows.
@@ -429,7 +458,8 @@ def serving_key_collisions(
     """
     done = computed_reports(tables, year, threshold)
     parts = [
-        _key_profile(spec.serving_table, done[spec.report], spec.key) for spec in SERVING_SPECS
+        _key_profile(spec.serving_table, done[spec.report], spec.key)
+        for spec in serving_specs(year)
     ]
     parts.append(
         _key_profile(

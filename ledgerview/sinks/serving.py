@@ -9,11 +9,12 @@ tables, creates them (provisioning) and converts report rows to their types.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ledgerview.plans.reports import DEFAULT_YEAR
 from ledgerview.schemas import AMOUNT, FRACTION, MONEY
 from ledgerview.sinks.snapshots import SnapshotTable
 
@@ -113,8 +114,9 @@ _INVOICE = (
 _LINE_TIEBREAK = ("unitprice", "quantity", "discount")
 
 # The published reports in dependency order: order subtotals come before the
-# three reports built on them, product sales before category sales.
-SERVING_SPECS: tuple[ServingSpec, ...] = (
+# three reports built on them, product sales before category sales. Sales of one
+# year carry it in their tables' names.
+_SPECS: tuple[ServingSpec, ...] = (
     ServingSpec(
         "customers_suppliers_by_city",
         "customer_and_suppliers_by_city",
@@ -201,15 +203,15 @@ SERVING_SPECS: tuple[ServingSpec, ...] = (
     ),
     ServingSpec(
         "product_sales_for_year",
-        "product_sales_for_1997",
-        "product_sales_for_1997",
+        "product_sales_for_{year}",
+        "product_sales_for_{year}",
         ("categoryname", "productname", "productsales"),
         ("categoryname", "productname"),
     ),
     ServingSpec(
         "category_sales_for_year",
-        "category_sales_for_1997",
-        "category_sales_for_1997",
+        "category_sales_for_{year}",
+        "category_sales_for_{year}",
         ("categoryname", "categorysales"),
         ("categoryname",),
     ),
@@ -245,6 +247,20 @@ SERVING_SPECS: tuple[ServingSpec, ...] = (
     ),
 )
 
+
+def serving_specs(year: int) -> tuple[ServingSpec, ...]:
+    """The published reports of a run for ``year``, in dependency order."""
+    return tuple(
+        replace(
+            spec,
+            serving_table=spec.serving_table.format(year=year),
+            warehouse_table=spec.warehouse_table.format(year=year),
+        )
+        for spec in _SPECS
+    )
+
+
+SERVING_SPECS = serving_specs(DEFAULT_YEAR)
 SPECS_BY_REPORT = {spec.report: spec for spec in SERVING_SPECS}
 
 
@@ -257,17 +273,22 @@ def warehouse_table(spark: SparkSession, root: str, spec: ServingSpec) -> Snapsh
 
 
 def provision_serving_tables(
-    spark: SparkSession, root: str, reset: bool = False, tag: str = "provisioned"
+    spark: SparkSession,
+    root: str,
+    reset: bool = False,
+    tag: str = "provisioned",
+    year: int = DEFAULT_YEAR,
 ) -> DataFrame:
-    """Create every missing serving table empty, with its types and key.
+    """Create every missing serving table of a run for ``year`` empty, with its types and key.
 
     With ``reset=True`` existing tables are emptied too (their history stays
     in older snapshots). Returns one row per serving column with its type and
     its position in the key (null when not a key column).
     """
+    specs = serving_specs(year)
     missing = [
         table
-        for table in (serving_table(spark, root, spec) for spec in SERVING_SPECS)
+        for table in (serving_table(spark, root, spec) for spec in specs)
         if reset or not table.exists()
     ]
     # Creating a table is one small Spark job; they run side by side.
@@ -280,7 +301,7 @@ def provision_serving_tables(
             field.dataType.simpleString(),
             spec.key.index(field.name) + 1 if field.name in spec.key else None,
         )
-        for spec in SERVING_SPECS
+        for spec in specs
         for field in spec.schema.fields
     ]
     return spark.createDataFrame(

@@ -8,7 +8,8 @@ inferred, with the options that keep every value as written:
 - an empty unquoted field is null, a quoted empty field ``""`` is an empty
   string;
 - leading and trailing blanks are kept, so are leading zeros of text ids;
-- timestamps are ISO text (``1997-01-31T08:15:00``, fraction optional).
+- timestamps are ISO text (``1997-01-31T08:15:00``, time and fraction optional) or
+  month first (``1/31/1997 8:15``, 24-hour time optional).
 
 A row that does not fit the schema is never dropped silently: the default
 ``malformed="fail"`` stops the read with Spark's error naming the row, and
@@ -17,8 +18,8 @@ A row that does not fit the schema is never dropped silently: the default
 uses, so a value is checked only when its column is read.
 
 With ``multiLine`` Spark reads each file in one task, since a record may
-span lines. Producers that guarantee no line break inside a field can say so
-(``line_breaks=False``): the files are then read line by line and Spark
+span lines. Tables without text columns cannot hold a line break, and producers
+may rule them out for others (``line_breaks=False``): such files are read line by line and Spark
 splits every large file into parts of ``spark.sql.files.maxPartitionBytes``
 read side by side. Otherwise deliver large tables as several files so the
 read spreads over the cluster.
@@ -30,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerview.functions.expressions import DATE_TEXT_FORMATS
 from ledgerview.schemas import RAW_SCHEMAS
 
 CORRUPT_COLUMN = "_corrupt_record"
@@ -50,7 +52,13 @@ _COMMON = {
     "encoding": "UTF-8",
 }
 
-READ_OPTIONS = {**_COMMON, "multiLine": "true", "nullValue": _NULL_MARKER, "emptyValue": ""}
+READ_OPTIONS = {
+    **_COMMON,
+    "nullValue": _NULL_MARKER,
+    "emptyValue": "",
+    # Every layout is an optional part of one pattern; a value fits one of them.
+    "timestampNTZFormat": "".join(f"[{layout}]" for layout in DATE_TEXT_FORMATS),
+}
 WRITE_OPTIONS = {**_COMMON, "nullValue": "", "emptyValue": '""', "lineSep": "\n"}
 
 
@@ -59,15 +67,17 @@ def read_csv_table(
     path: str,
     name: str,
     malformed: str = "fail",
-    line_breaks: bool = True,
+    line_breaks: bool | None = None,
 ) -> DataFrame:
     """Read the extract files at ``path`` as table ``name`` (declared schema).
 
     ``line_breaks=False`` promises that no field holds a line break, which
     lets Spark split large files; a record that breaks the promise is read
-    as two malformed rows.
+    as two malformed rows. By default only tables with text columns may hold any.
     """
     schema = RAW_SCHEMAS[name]
+    if line_breaks is None:
+        line_breaks = any(isinstance(f.dataType, T.StringType) for f in schema)
     reader = spark.read.options(**READ_OPTIONS).option("multiLine", str(line_breaks).lower())
     if malformed == "fail":
         return reader.option("mode", "FAILFAST").schema(schema).csv(path)

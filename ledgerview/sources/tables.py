@@ -8,6 +8,7 @@ pushdown reach the files.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +23,15 @@ _READERS = ("parquet", "csv")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One raw table stored as ``<folder>/<name>.parquet``."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(
-        f"{folder.rstrip('/')}/{name}.parquet"
-    )
+    """One raw table of a folder, stored as ``<name>.parquet`` or ``<name>.csv``.
+
+    Either may be a file or a folder of part files. A missing table, one that is
+    there twice and one in another format are errors.
+    """
+    found = discover_tables(spark, folder, (name,))
+    if name not in found:
+        raise FileNotFoundError(f"no table {name!r} in {folder}")
+    return _read_file(spark, *found[name], name)
 
 
 def read_tables(
@@ -43,23 +49,29 @@ def _read_file(spark: SparkSession, path: str, fmt: str, name: str) -> DataFrame
     return read_csv_table(spark, path, name)
 
 
-def discover_tables(spark: SparkSession, folder: str) -> dict[str, tuple[str, str]]:
+def discover_tables(
+    spark: SparkSession, folder: str, names: Collection[str] = RAW_SCHEMAS
+) -> dict[str, tuple[str, str]]:
     """Map table name to (path, format) for the direct children of a folder.
 
-    The table name is the file name without its last extension. Names
-    starting with '.' or '_' (hidden files, commit markers) are skipped, as
-    are files whose table has no declared schema. Two files naming the same
-    table are an error rather than one silently replacing the other.
+    The table name is the file name without its extension; ``.csv.gz`` counts as
+    one. Names starting with '.' or '_' (hidden files, commit markers) are skipped,
+    as are files of tables that are not in ``names``. Two files naming the same
+    table are an error rather than one silently replacing the other, and so is a
+    file of another format under the name of a table.
     """
     found: dict[str, tuple[str, str]] = {}
     for entry in list_children(spark, folder):
         if entry.name.startswith((".", "_")):
             continue
-        stem, dot, ext = entry.name.rpartition(".")
+        file_name = entry.name.replace(".csv.gz", ".csv")  # Spark unpacks it while reading
+        stem, dot, ext = file_name.rpartition(".")
         if not dot:
-            stem, ext = entry.name, ""
-        if stem not in RAW_SCHEMAS or ext.lower() not in _READERS:
+            stem, ext = file_name, ""
+        if stem not in names:
             continue
+        if ext.lower() not in _READERS:
+            raise ValueError(f"{entry.path} names table {stem!r} but is neither .parquet nor .csv")
         if stem in found:
             raise ValueError(
                 f"two files name table {stem!r}: {found[stem][0]} and {entry.path}"
