@@ -229,7 +229,9 @@ def confirmed_links(documents: DataFrame, groups: DataFrame, width: int, percent
 
     A group of more than ``group_rows`` documents is split. Its parts share a few
     pivots, which join most of it; the documents outside its largest class are
-    then compared with all parts.
+    then compared with all others. For this both are dealt into blocks of about
+    ``group_rows``, and each pair of blocks is compared on its own, so that no
+    task holds more than two blocks however few documents the pivots join.
     """
     confirm = confirm_links(width, percent)
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / group_rows).cast("int").alias("parts"))
@@ -251,11 +253,21 @@ def confirmed_links(documents: DataFrame, groups: DataFrame, width: int, percent
     classes = connected_components(first.union(split.select("id", "id")))
     placed = split.join(classes.withColumnRenamed("component", "class"), "id")
     largest = placed.groupBy("component", "class").count().groupBy("component").agg(F.max_by("class", "count").alias("main"))
-    outside = placed.join(largest, "component").where("class != main")
-    outside = outside.select("component", "id", "parts", everywhere.alias("part"), F.lit(True).alias("asks"))
-    rest = split.join(outside.select("component", "part").distinct(), ["component", "part"], "left_semi")
-    rest = rest.join(outside.select("id").distinct(), "id", "left_anti").withColumn("asks", F.lit(False))
-    return first.union(links(outside.unionByName(rest)))
+    outside = F.col("class") != F.col("main")
+    placed = placed.join(largest, "component").select("component", "id", outside.alias("outside"))
+    blocks = placed.groupBy("component").agg(
+        F.ceil(F.count_if("outside") / group_rows).alias("asking"), F.ceil(F.count_if(~F.col("outside")) / group_rows).alias("others")
+    )
+    # Blocks are numbered through, the asking ones first. A document meets all blocks, or only the asking ones.
+    dealt = placed.join(blocks.where("asking > 0"), "component").select(
+        "component",
+        "id",
+        F.expr("if(outside, pmod(xxhash64(id), asking), asking + pmod(xxhash64(id), others))").alias("block"),
+        (F.col("asking") + F.col("others")).alias("blocks"),
+        F.explode(F.expr("sequence(0, if(outside, asking + others, asking) - 1)")).alias("met"),
+    )
+    pair = F.least("block", "met") * F.col("blocks") + F.greatest("block", "met")
+    return first.union(links(dealt.select("component", "id", pair.alias("part"), (F.col("block") <= F.col("met")).alias("asks"))))
 
 
 def near_duplicates(

@@ -7,7 +7,8 @@ import re
 
 import pytest
 
-from ledgerview.llm.near_duplicates import near_duplicates
+from ledgerview.llm import near_duplicates as module
+from ledgerview.llm.near_duplicates import confirmed_links, near_duplicates
 
 SCHEMA = "doc_id bigint, text string, key string, component int"
 
@@ -54,5 +55,30 @@ def test_equals_comparing_all_pairs(spark, width, percent, node_rows, group_rows
     assert sorted(set(map(tuple, got.collect()))) == brute_force(rows, width, percent)
 
 
+def test_loosely_similar_group_is_compared_in_bounded_blocks(spark, monkeypatch):
+    """Made-up pages of one template with few true copies: every task gets about two blocks, and all copies are found."""
+    rng = random.Random(3)
+    template = " ".join(f"t{i}" for i in range(60))
+    pages = [f"{template} " + " ".join(str(rng.random()) for _ in range(40)) for _ in range(390)]
+    rows = list(enumerate([*pages, *(p + " end" for p in pages[:10])]))
+    confirm_links = module.confirm_links
+
+    def bounded(width, percent):
+        confirm = confirm_links(width, percent)
+
+        def checked(group):
+            assert len(group) <= 80, f"{len(group)} documents in one task"
+            return confirm(group)
+
+        return checked
+
+    monkeypatch.setattr(module, "confirm_links", bounded)
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    module.checkpoint_root(spark)
+    groups = documents.selectExpr("doc_id id", "0L component")
+    links = {tuple(sorted(r)) for r in confirmed_links(documents, groups, 5, 80, 20).collect()}
+    assert links == {(i, 390 + i) for i in range(10)}
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
