@@ -4,7 +4,8 @@ Every document has a signature of smallest shingle hashes. Starting from the roo
 of a random tree, a document follows a few signature entries that the path so far
 selects, so similar documents are likely to reach the same node. Small nodes are
 compared exhaustively; the documents of large ones branch again. Independent trees
-repeat this until hardly any similar pair is missed.
+repeat this until hardly any similar pair is missed; documents that branch more often
+go through more trees.
 
 Nodes only propose groups. Links are then confirmed on the full shingle sets, and
 documents reachable over links form one class. Documents with equal shingle sets
@@ -13,6 +14,7 @@ are merged before all this, so thousands of copies cost as much as one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -64,8 +66,20 @@ def describe_sets(documents: DataFrame, width: int) -> DataFrame:
     )
 
 
-def branch(threshold: float, trees: int = 0):
-    """Send documents from their nodes to child nodes; with ``trees``, from the roots of so many trees.
+def trees_due(trees: int, levels: int) -> int:
+    """How many trees miss a pair as rarely after ``levels`` of branching as ``trees`` do after one.
+
+    As one shared child is expected per node, a pair shares none with a chance of exp(-1).
+    With more levels, only children count whose own branches do not die out.
+    """
+    lost = 0.0
+    for _ in range(levels - 1):
+        lost = math.exp(lost - 1)
+    return math.ceil(trees / (1 - lost))
+
+
+def branch(threshold: float, roots: bool = False):
+    """Send documents from their nodes to child nodes, or from the ``roots`` of the trees ``done`` to ``due`` - 1.
 
     A node selects each signature entry with such a chance that a pair at the
     threshold is expected to share one child.
@@ -76,14 +90,17 @@ def branch(threshold: float, trees: int = 0):
     def children(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             marks = np.frombuffer(b"".join(batch["signature"]), dtype=np.uint8).reshape(-1, ENTRIES)
-            at = [mix(np.full(len(batch), t + 1, dtype=np.uint64)) for t in range(trees)] if trees else [
-                batch["node"].to_numpy().view(np.uint64)
-            ]
-            for node in at:
-                if trees:  # all documents are at the same root
+            if not len(batch):
+                continue
+            trees = range(batch["done"].min(), batch["due"].max()) if roots else [None]
+            for t in trees:
+                if roots:  # all documents are at the same root
+                    node = mix(np.full(len(batch), t + 1, dtype=np.uint64))
                     entries = np.flatnonzero(mix(node[:1] ^ entry) < limit)
-                    row, chosen = np.repeat(np.arange(len(batch)), len(entries)), np.tile(entries, len(batch))
+                    here = np.flatnonzero((batch["done"] <= t) & (batch["due"] > t))
+                    row, chosen = np.repeat(here, len(entries)), np.tile(entries, len(here))
                 else:
+                    node = batch["node"].to_numpy().view(np.uint64)
                     row, chosen = np.nonzero(mix(node[:, None] ^ entry) < limit)
                 child = mix(mix(node[row] + entry[chosen]) + marks[row, chosen])
                 yield pd.DataFrame({
@@ -162,10 +179,15 @@ def compare_nodes(least: float, same: float):
     return run
 
 
-def proposed_links(sets: DataFrame, threshold: float, trees: int, node_rows: int) -> DataFrame:
-    """Links that connect all documents that look similar by their signatures."""
-    nodes = sets.select("doc_id", "signature").mapInPandas(branch(threshold, trees), NODE)
-    out = None
+def tree_links(
+    planted: DataFrame, threshold: float, trees: int, node_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """Links found in the trees ``done`` to ``due`` - 1 of each document, and how many trees are due by the levels reached.
+
+    The second table has ``doc_id`` and ``wanted`` for every branching below a root; it is None if there was none.
+    """
+    nodes = planted.mapInPandas(branch(threshold, roots=True), NODE)
+    out, deep, levels = None, None, 1
     while True:
         large = nodes.groupBy("node").count().where(F.col("count") > node_rows)
         large = large.select("node", F.ceil(F.col("count") / node_rows).cast("int").alias("parts")).checkpoint()
@@ -185,11 +207,28 @@ def proposed_links(sets: DataFrame, threshold: float, trees: int, node_rows: int
         links = found.where("b is not null").select("a", "b")
         out = links if out is None else out.union(links)
         if not n_large:
-            return out.distinct()
+            return out, deep
+        levels += 1
         going = found.where("b is null").select("node", F.col("a").alias("doc_id"), "signature")
+        reached = going.select("doc_id", F.lit(trees_due(trees, levels)).alias("wanted"))
+        deep = reached if deep is None else deep.union(reached)
         nodes = going.mapInPandas(branch(threshold), NODE).checkpoint()
 
 
+def proposed_links(sets: DataFrame, threshold: float, trees: int, node_rows: int) -> DataFrame:
+    """Links that connect all documents that look similar by their signatures.
+
+    Documents that branched more than once in the first trees go through further ones.
+    """
+    planted = sets.select("doc_id", "signature", F.lit(0).alias("done"), F.lit(trees).alias("due"))
+    out, deep = tree_links(planted, threshold, trees, node_rows)
+    if deep is not None:
+        deep = deep.groupBy("doc_id").agg(F.max("wanted").alias("due"))
+        planted = sets.select("doc_id", "signature", F.lit(trees).alias("done")).join(deep, "doc_id").checkpoint()
+        out = out.union(tree_links(planted, threshold, trees, node_rows)[0])
+    return out.distinct()
+
+
 def confirm_links(width: int, percent: int):
     """Links of one group confirmed on the full shingle sets: enough to connect all similar documents.
 
@@ -284,7 +323,8 @@ def near_duplicates(
     Documents are linked if their sets of ``width``-word shingles share at least
     ``percent`` percent of their union. A shorter text is one shingle; a text without
     words (or null) is linked with nothing. ``trees`` sets the recall: a pair at the
-    threshold misses all of 12 trees about once in 100,000. Rows with a null id are
+    threshold misses all of 12 trees about once in 100,000. Documents in nodes that had
+    to branch again go through more trees, which keeps this rate. Rows with a null id are
     left out, repeated ids are one document, and other columns are ignored.
     """
     checkpoint_root(documents.sparkSession)

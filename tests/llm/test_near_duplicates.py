@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from ledgerview.llm import near_duplicates as module
@@ -80,5 +82,21 @@ def test_loosely_similar_group_is_compared_in_bounded_blocks(spark, monkeypatch)
     assert links == {(i, 390 + i) for i in range(10)}
 
 
+@pytest.mark.parametrize("levels", [1, 3, 5])
+def test_similar_pairs_meet_after_any_number_of_levels(levels):
+    """Made-up signatures of pairs that agree in 80 percent: some node of the last level holds both."""
+    rng, pairs = np.random.default_rng(5), 4000
+    first, other = rng.integers(0, 256, (2, pairs, module.ENTRIES), dtype=np.uint8)
+    second = np.where(rng.random(first.shape) < 0.8, first, other)
+    nodes = pd.DataFrame({"doc_id": range(2 * pairs), "signature": [s.tobytes() for s in np.concatenate([first, second])]})
+    nodes = nodes.assign(done=0, due=module.trees_due(12, levels))
+    for level in range(levels):
+        nodes = pd.concat(module.branch(0.8, roots=level == 0)(iter([nodes])))
+        nodes["pair"] = nodes["doc_id"] % pairs
+        nodes = nodes.drop_duplicates(["node", "doc_id"])
+        nodes = nodes[nodes.duplicated(["node", "pair"], keep=False)]
+    assert pairs - nodes["pair"].nunique() <= 1
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
