@@ -153,13 +153,37 @@ def measure(elements: list[Element], body: Element) -> None:
             e.parent.total += e.density
 
 
+def mostly_links(part: Element | str) -> bool:
+    return isinstance(part, Element) and not part.dropped and 2 * part.link_chars > part.chars
+
+
+def article_parts(up: Element, at: Element, threshold: float) -> list[Element | str]:
+    """The parts of ``up`` that belong to the text in its part ``at``.
+
+    These are all dense parts and what stands between them, except lists of links,
+    and the headings that lead to the first one.
+    """
+    parts = up.parts
+    dense = [
+        i for i, p in enumerate(parts) if p is at or isinstance(p, Element) and not p.dropped and p.density >= threshold
+    ]
+    first = dense[0]
+    for i in range(first - 1, -1, -1):
+        if mostly_links(parts[i]):
+            break
+        if isinstance(parts[i], Element) and parts[i].tag in HEADINGS:
+            first = i
+    return [p for i, p in enumerate(parts[first : dense[-1] + 1], first) if i in dense or not mostly_links(p)]
+
+
 def content_roots(elements: list[Element], body: Element) -> list[Element]:
     """The subtrees that hold the main text, in page order.
 
     The lowest density between the body and the element with the largest sum is
     the threshold: the topmost elements that reach it each give their own
-    largest-sum subtree. A subtree within an article element stands for the
-    whole article, so that its heading and short paragraphs stay.
+    largest-sum subtree, with the dense parts and headings beside it. A subtree
+    within an article element stands for the whole article, so that its heading
+    and short paragraphs stay; beside an article only other articles count.
     """
     best = max((e for e in elements if not e.dropped), key=lambda e: e.total)
     if best is body or not best.total:  # the page has no parts, or its parts stand directly in the body
@@ -178,13 +202,33 @@ def content_roots(elements: list[Element], body: Element) -> list[Element]:
             if id(owner) not in largest or e.total > largest[id(owner)].total:
                 largest[id(owner)] = e
     roots: dict[int, Element] = {}
-    for e in largest.values():
-        at = e
+    for owner, e in ((top[id(e)], e) for e in largest.values()):
+        at, article = e, None
         while at is not None:
-            if at.tag == "article":
-                e = at
+            article = at if at.tag == "article" else article
             at = at.parent
-        roots[id(e)] = e
+        at = article or e
+        below = at
+        while below is not None and below is not owner:
+            below = below.parent
+        if below is None:  # the article holds the whole dense element
+            roots[id(at)] = at
+            continue
+        while at is not owner:
+            up = at.parent
+            if article is None:
+                up.parts = article_parts(up, at, threshold)
+            else:
+                up.parts = [
+                    p for p in up.parts
+                    if p is at or isinstance(p, Element) and p.tag == "article" and not p.dropped and p.density >= threshold
+                ]
+            at = up
+        if article is None and owner.parent is not None:
+            for part in article_parts(owner.parent, owner, math.inf):
+                if isinstance(part, Element) and part.tag in HEADINGS:
+                    roots[id(part)] = part
+        roots[id(owner)] = owner
     return list(roots.values())
 
 

@@ -25,6 +25,16 @@ def test_densest_part_without_an_article_element():
     assert main_text(page).count("\n") == 2 and "link" not in main_text(page)
 
 
+def test_all_dense_parts_without_an_article_element():
+    paragraphs = lambda name: "".join(f"<p>{name} {i}: plain sentences make a text dense, as here.</p>" for i in range(5))
+    links = "<ul>" + "".join(f"<li><a href='{i}'>Some link {i}</a></li>" for i in range(9)) + "</ul>"
+    page = f"<body>{links}<div id=post><h1>Title</h1><div class=text>{paragraphs('A')}</div></div></body>"
+    assert main_text(page).split("\n")[0] == "Title" and main_text(page).count("\n") == 5
+    sections = "".join(f"<div><h2>Part {n}</h2>{paragraphs(n)}</div>" for n in "ABC")
+    text = main_text(f"<body>{links}<div id=post><h1>Title</h1>{sections}{links}</div></body>")
+    assert text.count("plain sentences") == 15 and text.startswith("Title\nPart A\n") and "link" not in text
+
+
 def test_odd_pages(spark):
     odd = [None, "", "   ", "plain words", "<p>open", "<", "</div></p>", "<div>" * 3000 + "deep", "<script>x", "<p>" + "long " * 50_000]
     rows = [(i, "u", h, "x") for i, h in enumerate(odd)] + [(None, None, "<p>a</p>", "x")] * 2
