@@ -30,13 +30,20 @@ DROPPED = frozenset(
     " object script select style svg template textarea title video".split()
 )
 # Words in a class, id or role that mark page furniture.
-FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert|adverts|advertisement|alert|banner|breadcrumbs?|comments?|complementary|consent"
+WORDS = (
+    r"(?:ad|ads|advert|adverts|advertisement|alert|banner|breadcrumbs?|comments?|complementary|consent"
     r"|contentinfo|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination"
     r"|popup|promo|promoted|related|replies|search|share|sharing|sidebar|signup|skip|social|sponsor|sponsored"
-    r"|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+    r"|subscribe|toolbar|widget)"
 )
+FURNITURE = re.compile(rf"(?:^|[\s_-]){WORDS}(?:$|[\s_-])", re.IGNORECASE)
+# Words that only say which or what kind of box it is, as in "related-posts" or "site-footer".
+BESIDE = (
+    r"(?:area|articles?|bar|block|bottom|box|buttons?|container|form|gdpr|global|icons?|inner|items?|left|links?|list|main"
+    r"|page|panel|posts?|primary|right|secondary|section|site|top|wrap|wrapper|\d+)"
+)
+# A single class, id or role that names furniture as a whole, unlike "related-work".
+ONLY_FURNITURE = re.compile(rf"(?:{BESIDE}[_-]+)*{WORDS}(?:[_-]+(?:{WORDS}|{BESIDE}))*", re.IGNORECASE)
 # A start tag that ends open elements of these kinds, up to the nearest boundary.
 IMPLIED_ENDS = {
     "li": ("li",),
@@ -60,6 +67,23 @@ class Element:
         self.tags, self.density, self.total = 1, 0.0, 0.0
 
 
+def is_furniture(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
+    """Whether the class, id or role of an element marks it as page furniture.
+
+    An id is often made from a title, so it counts only as a whole, and never for a
+    heading. Within an article this holds for classes too.
+    """
+    for name, value in attrs:
+        if not value or name not in ("class", "id", "role") or name == "id" and tag in HEADINGS:
+            continue
+        if name == "class" and not in_article:
+            if FURNITURE.search(value):
+                return True
+        elif any(ONLY_FURNITURE.fullmatch(mark) for mark in value.split()):
+            return True
+    return False
+
+
 class PageTree(HTMLParser):
     """Builds the element tree of a page, closing unclosed elements as browsers do."""
 
@@ -84,10 +108,9 @@ class PageTree(HTMLParser):
             self.close_up_to(("p",), BLOCKS)
         if tag in IMPLIED_ENDS:
             self.close_up_to(IMPLIED_ENDS[tag], BOUNDARIES)
-        marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         dropped = self.here.dropped or tag in DROPPED
-        if not dropped and tag not in ("html", "body", "article", "main") and marks:
-            dropped = bool(FURNITURE.search(marks))
+        if not dropped and tag not in ("html", "body", "article", "main") and attrs:
+            dropped = is_furniture(tag, attrs, self.inside("article"))
         if not dropped and tag == "header":
             dropped = not self.inside("article")
         elif not dropped and self.inside("header"):

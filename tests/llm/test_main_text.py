@@ -35,6 +35,14 @@ def test_all_dense_parts_without_an_article_element():
     assert text.count("plain sentences") == 15 and text.startswith("Title\nPart A\n") and "link" not in text
 
 
+def test_titles_that_sound_like_furniture():
+    parts = """<h2 id="social-structure">Social structure</h2><h2 id="search">Search</h2>
+<section id="related-work"><p>Others.</p></section><section id="search-methods"><p>Ways.</p></section>
+<div class="ad-free text"><p>Free.</p></div>"""
+    furniture = """<div class="related-posts"><p>More</p></div><div id="site-footer"><p>End</p></div><div class="box share">Share</div>"""
+    assert main_text(f"<article>{parts}{furniture}</article>") == "Social structure\nSearch\nOthers.\nWays.\nFree."
+
+
 def test_odd_pages(spark):
     odd = [None, "", "   ", "plain words", "<p>open", "<", "</div></p>", "<div>" * 3000 + "deep", "<script>x", "<p>" + "long " * 50_000]
     rows = [(i, "u", h, "x") for i, h in enumerate(odd)] + [(None, None, "<p>a</p>", "x")] * 2
