@@ -18,7 +18,9 @@ from ledgerview.llm.near_duplicates import near_duplicates
 from ledgerview.llm.pieces import encode_documents, read_vocabulary
 from ledgerview.llm.pseudonyms import pseudonymise
 from ledgerview.llm.repeated_spans import remove_repeated_spans
+from ledgerview.llm.token_alignment import align_tokens, link_strength, read_tokenizers
 from ledgerview.llm.toxicity import score_toxicity, train_toxicity
+from ledgerview.session import new_work_folder
 
 # The key of the pseudonyms, unless the session sets its own.
 KEY_SETTING, SAMPLE_KEY = "spark.ledgerview.pseudonymKey", "not secret: set spark.ledgerview.pseudonymKey"
@@ -99,3 +101,20 @@ def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with the personal data in their texts replaced by pseudonyms."""
     return pseudonymise(table(spark, tables_dir, "documents"), spark.conf.get(KEY_SETTING, SAMPLE_KEY))
+
+
+def document_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, with a digest of the groups."""
+    path = new_work_folder(spark, "aligned-tokens")
+    align_tokens(table(spark, tables_dir, "documents"), read_tokenizers()).select(
+        "doc_id",
+        F.col("n_first").alias("n_a"),
+        F.col("n_second").alias("n_b"),
+        F.size("first").cast("bigint").alias("n_groups"),
+        F.size("first").cast("bigint").alias("n_links"),
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"),
+        "first",
+        "second",
+    ).write.parquet(path)
+    strength = link_strength(spark.read.parquet(path))
+    return strength.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
