@@ -18,6 +18,7 @@ from ledgerview.llm.near_duplicates import near_duplicates
 from ledgerview.llm.pieces import encode_documents, read_vocabulary
 from ledgerview.llm.pseudonyms import pseudonymise
 from ledgerview.llm.repeated_spans import remove_repeated_spans
+from ledgerview.llm.text_quality import score_quality, train_quality
 from ledgerview.llm.token_alignment import align_tokens, link_strength, read_tokenizers
 from ledgerview.llm.toxicity import score_toxicity, train_toxicity
 from ledgerview.session import new_work_folder
@@ -103,6 +104,13 @@ def pseudonymous_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pseudonymise(table(spark, tables_dir, "documents"), spark.conf.get(KEY_SETTING, SAMPLE_KEY))
 
 
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document; good ones of two folds in three are trusted, no bad label is used."""
+    documents, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    model = train_quality(documents, labels.where(~held_out(3, 1) & (F.col("quality") == 1)))
+    return score_quality(documents, model).select("doc_id", held_out(3, 1).alias("held_out"), "score", "predicted")
+
+
 def document_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of two tokenizers match in every document, with a digest of the groups."""
     path = new_work_folder(spark, "aligned-tokens")
