@@ -16,6 +16,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -35,15 +36,8 @@ WORD = re.compile(r"\s*\S+(?:[^\S ]\s*\S*)*(?:\s+\Z)?|\s+")
 PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 
-@dataclass(frozen=True)
-class WordAlignment:
-    """The groups of one word as text and the linked pairs of ids, as 32-bit numbers."""
-
-    n_first: int
-    n_second: int
-    groups: str
-    first: bytes
-    second: bytes
+# The tokens of a word on both sides, its groups as text, and the linked pairs as 32-bit numbers.
+WordAlignment = tuple[int, int, str, bytes, bytes]
 
 
 @dataclass(frozen=True)
@@ -65,6 +59,22 @@ def read_tokenizers(vocabulary: str | None = None, model: str | None = None) ->
         return TokenizerPair(text, file.read())
 
 
+class Side:
+    """One tokenizer's tokens by id: their bytes and how many these are."""
+
+    def __init__(self, pieces: list[bytes]):
+        self.pieces = pieces
+        self.sizes = np.array([len(piece) for piece in pieces])
+
+    def spells(self, ids: Iterable[int], text: bytes) -> bool:
+        return b"".join(map(self.pieces.__getitem__, ids)) == text
+
+    def ends(self, ids: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Where tokens that spell a text end: by their spans if these fit their bytes, else by the bytes alone."""
+        sizes = self.sizes[ids]
+        return np.where(ends - begins == sizes, ends, np.cumsum(sizes))
+
+
 class WordAligner:
     """Aligns words and remembers them, up to about ``room`` bytes."""
 
@@ -75,75 +85,80 @@ class WordAligner:
         self.second = SentencePieceProcessor(model_proto=pair.model)
         bytes_of = {chr(b): b for b in PRINTABLE}
         bytes_of |= {chr(0x100 + i): b for i, b in enumerate(sorted({*range(256)} - {*PRINTABLE}))}
-        self.first_bytes = {
-            i: bytes(bytes_of[c] for c in entry) for entry, i in self.first.get_vocab().items() if set(entry) <= bytes_of.keys()
-        }
-        size = self.second.get_piece_size()
-        self.second_bytes = [
+        entries = map(self.first.id_to_token, range(self.first.get_vocab_size()))
+        self.first_side = Side([bytes(bytes_of.get(c, 0) for c in entry or "") for entry in entries])
+        pieces = map(self.second.id_to_piece, range(self.second.get_piece_size()))
+        self.second_side = Side([
             bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
-            for i, piece in enumerate(map(self.second.id_to_piece, range(size)))
-        ]
+            for i, piece in enumerate(pieces)
+        ])
+        self.names = [str(i) for i in range(max(len(self.first_side.pieces), len(self.second_side.pieces)))]
         self.room, self.held = room, 0
         self.known: dict[str, WordAlignment | None] = {}
 
-    def texts(self, texts: Iterable[str | None], batch: int = 1 << 20) -> Iterator[list[WordAlignment] | None]:
-        """The aligned words of each text with a space in front; None for a text without tokens."""
-        for text in texts:
-            words = WORD.findall(" " + text) if text else []
-            new, size = [], 0
-            for word in {*words} - self.known.keys():
-                new.append(word)
-                size += len(word)
-                if size >= batch:
-                    self.learn(new)
-                    new, size = [], 0
-            self.learn(new)
-            found = [self.known[word] for word in words]
-            yield found if found and None not in found else None
-            if self.held > self.room:
-                self.known, self.held = {}, 0
+    def texts(self, texts: Iterable[str | None], batch: int = 1 << 16) -> list[list[WordAlignment]]:
+        """The aligned words of each text with a space in front; none for a text without tokens."""
+        if self.held > self.room:
+            self.known, self.held = {}, 0
+        known = self.known
+        words = [WORD.findall(" " + text) if text else [] for text in texts]
+        new, size = [], 0
+        for word in {word for text in words for word in text if word not in known}:
+            new.append(word)
+            size += len(word)
+            if size >= batch:
+                self.learn(new)
+                new, size = [], 0
+        self.learn(new)
+        found = [[*map(known.__getitem__, text)] for text in words]
+        return [[] if None in text else text for text in found]
 
     def learn(self, words: list[str]) -> None:
+        """Align words all at once; those that the tokens of either side don't spell get None."""
         if not words:
             return
         firsts = self.first.encode_batch(words, add_special_tokens=False)
-        seconds = self.second.encode([w[1:] for w in words], return_type="proto", num_threads=1)
-        for word, first, second in zip(words, firsts, seconds):
-            found = self.align(word, first.ids, first.offsets, [(p.id, p.begin, p.end) for p in second.pieces])
-            self.known[word] = found
-            self.held += 500 + 4 * len(word) + (len(found.groups) + 2 * len(found.first) if found else 0)
-
-    def align(self, word: str, first: list[int], offsets: list[tuple[int, int]], second: list[tuple[int, int, int]]) -> WordAlignment | None:
-        """Align one word; None if the tokens of either side don't spell it."""
-        raw = word.encode()
-        first_bytes = [self.first_bytes[i] for i in first]
-        second_bytes = [self.second_bytes[i] for i, _, _ in second]
-        if b"".join(first_bytes) != raw or b"".join(second_bytes) != raw:
-            return None
-        if not word.isascii():
-            place = np.cumsum([0, *(len(c.encode()) for c in word)]).tolist()
-            offsets = [(place[begin], place[end]) for begin, end in offsets]
-        first_ends = token_ends(offsets, first_bytes)
+        seconds = [s.pieces for s in self.second.encode([w[1:] for w in words], return_type="proto", num_threads=1)]
+        raw = "".join(words).encode()
+        first = np.fromiter(chain.from_iterable(e.ids for e in firsts), dtype=np.int64)
+        second = np.fromiter((v for s in seconds for p in s for v in (p.id, p.begin, p.end)), dtype=np.int64).reshape(-1, 3)
+        if not (self.first_side.spells(first.tolist(), raw) and self.second_side.spells(second[:, 0].tolist(), raw)):
+            if len(words) == 1:
+                self.known[words[0]] = None
+                self.held += 200 + 4 * len(words[0])
+            else:
+                self.learn(words[: len(words) // 2])
+                self.learn(words[len(words) // 2 :])
+            return
+        # Places in the joined words: where each character and each word begins, in bytes.
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32)
+        place = np.cumsum(np.concatenate(([0], 1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF))))
+        word_at = np.cumsum([0, *map(len, words)])
+        n_first, n_second = [len(e) for e in firsts], [len(s) for s in seconds]
+        spans = np.fromiter(chain.from_iterable(o for e in firsts for o in e.offsets), dtype=np.int64).reshape(-1, 2)
+        spans = place[spans + np.repeat(word_at[:-1], n_first)[:, None]]
+        first_ends = self.first_side.ends(first, spans[:, 0], spans[:, 1])
         # The model puts the first space in front by itself, so its spans start after it.
-        second_ends = token_ends([(begin + 1, end + 1) for _, begin, end in second], second_bytes)
-        groups, links, i, j = [], [], 0, 0
-        for end in sorted({*first_ends} & {*second_ends}):
-            i_end, j_end = first_ends.index(end, i) + 1, second_ends.index(end, j) + 1
-            ids = (first[i:i_end], [s[0] for s in second[j:j_end]])
-            groups.append("|".join(",".join(map(str, side)) for side in ids))
-            links.append((ids[0][-1], ids[1][-1]))
-            i, j = i_end, j_end
-        pairs = np.array(links, dtype=np.int32)
-        return WordAlignment(len(first), len(second), ";".join(groups), pairs[:, 0].tobytes(), pairs[:, 1].tobytes())
-
-
-def token_ends(spans: Iterable[tuple[int, int]], pieces: list[bytes]) -> list[int]:
-    """Where each token ends: by its span if that fits its bytes, else by its bytes alone."""
-    ends, at = [], 0
-    for (begin, end), piece in zip(spans, pieces):
-        at = end if end - begin == len(piece) else at + len(piece)
-        ends.append(at)
-    return ends
+        shift = np.repeat(place[word_at[:-1]] + 1, n_second)
+        second_ends = self.second_side.ends(second[:, 0], second[:, 1] + shift, second[:, 2] + shift)
+        common = np.intersect1d(first_ends, second_ends, assume_unique=True)
+        linked = [np.searchsorted(ends, common) for ends in (first_ends, second_ends)]
+        pairs = [first[linked[0]].astype(np.int32), second[linked[1], 0].astype(np.int32)]
+        # The tokens of each group, one side after the other, each with the sign behind it.
+        ends = np.concatenate((first_ends, second_ends))
+        side = np.repeat((0, 1), (len(first), len(second)))
+        signs = np.full(len(ends), 0)
+        signs[linked[0]], signs[len(first) + linked[1]] = 1, 2
+        order = np.lexsort((ends, side, np.searchsorted(common, ends)))
+        ids = np.concatenate((first, second[:, 0]))[order].tolist()
+        texts = [self.names[i] + ",|;"[sign] for i, sign in zip(ids, signs[order].tolist())]
+        group_at = np.searchsorted(common, place[word_at[1:]], side="right").tolist()
+        at = group = 0
+        for word, a, b, to in zip(words, n_first, n_second, group_at):
+            groups = "".join(texts[at : at + a + b])[:-1]
+            self.known[word] = (a, b, groups, pairs[0][group:to].tobytes(), pairs[1][group:to].tobytes())
+            self.held += 400 + 4 * len(word) + len(groups)
+            at, group = at + a + b, to
 
 
 def align_tokens(documents: DataFrame, pair: TokenizerPair) -> DataFrame:
@@ -160,16 +175,16 @@ def align_tokens(documents: DataFrame, pair: TokenizerPair) -> DataFrame:
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         aligner = pair.aligner()
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                rows = batch.iloc[at : at + 500]
-                texts = [words or [] for words in aligner.texts(rows["text"])]
+            for at in range(0, len(batch), 200):
+                rows = batch.iloc[at : at + 200]
+                texts = [[*zip(*words)] or [(), (), (), (), ()] for words in aligner.texts(rows["text"])]
                 yield pd.DataFrame({
                     "doc_id": rows["doc_id"].to_numpy(),
-                    "n_first": [sum(w.n_first for w in words) for words in texts],
-                    "n_second": [sum(w.n_second for w in words) for words in texts],
-                    "groups": [";".join([w.groups for w in words]) for words in texts],
-                    "first": [np.frombuffer(b"".join([w.first for w in words]), dtype=np.int32) for words in texts],
-                    "second": [np.frombuffer(b"".join([w.second for w in words]), dtype=np.int32) for words in texts],
+                    "n_first": [sum(n) for n, *_ in texts],
+                    "n_second": [sum(n) for _, n, *_ in texts],
+                    "groups": [";".join(groups) for _, _, groups, _, _ in texts],
+                    "first": [np.frombuffer(b"".join(ids), dtype=np.int32) for *_, ids, _ in texts],
+                    "second": [np.frombuffer(b"".join(ids), dtype=np.int32) for *_, ids in texts],
                 })
 
     kind = dict(documents.dtypes)["doc_id"]
