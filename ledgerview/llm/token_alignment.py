@@ -78,7 +78,7 @@ class Side:
 class WordAligner:
     """Aligns words and remembers them, up to about ``room`` bytes."""
 
-    def __init__(self, pair: TokenizerPair, room: int = 150 << 20):
+    def __init__(self, pair: TokenizerPair, room: int = 64 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         self.first = Tokenizer.from_str(pair.vocabulary)
         self.first.encode_special_tokens = True
@@ -236,12 +236,12 @@ def link_strength(aligned: DataFrame, *, pairs_per_file: int = 4_000_000) -> Dat
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         arrays = [(store.load(f"pairs-{first}"), store.load(f"counts-{first}")) for first in starts]
-        for batch in batches:
-            bounds = np.cumsum([0, *map(len, batch["first"])])
+        for rows in (batch.iloc[at : at + 500] for batch in batches for at in range(0, len(batch), 500)):
+            bounds = np.cumsum([0, *map(len, rows["first"])])
             found = np.zeros(bounds[-1] + 1, dtype=np.int64)
             if bounds[-1]:
-                links = np.concatenate(batch["first"].to_list()).astype(np.int64) << 32
-                links, back = np.unique(links + np.concatenate(batch["second"].to_list()), return_inverse=True)
+                links = np.concatenate(rows["first"].to_list()).astype(np.int64) << 32
+                links, back = np.unique(links + np.concatenate(rows["second"].to_list()), return_inverse=True)
                 file = np.searchsorted(starts, links, side="right") - 1
                 values = np.zeros(len(links), dtype=np.int64)
                 for i in np.unique(file):
@@ -249,7 +249,7 @@ def link_strength(aligned: DataFrame, *, pairs_per_file: int = 4_000_000) -> Dat
                     values[file == i] = numbers[np.searchsorted(pairs, links[file == i])]
                 found[:-1] = values[back]
             totals = [np.concatenate(([0], np.cumsum(part)))[bounds] for part in (found & 1, found >> 1)]
-            yield batch.drop(columns=["first", "second"]).assign(n_best=np.diff(totals[0]), count_sum=np.diff(totals[1]))
+            yield rows.drop(columns=["first", "second"]).assign(n_best=np.diff(totals[0]), count_sum=np.diff(totals[1]))
 
     kept = [f for f in aligned.schema.fields if f.name not in ("first", "second")]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
