@@ -138,6 +138,16 @@ def seen_earlier(pieces: list[bytes], ids: np.ndarray, length: int) -> list[tupl
     return list(zip(piece_of[hit[first]].tolist(), place[hit[first]].tolist(), number.tolist()))
 
 
+def joined_runs(runs: list[tuple[int, int, int]]) -> bytes:
+    """Runs of windows (text, first window, number), neighbouring ones joined, as 32-bit numbers."""
+    text, first, number = np.array(sorted(runs), dtype=np.int32).reshape(-1, 3).T
+    new = np.ones(len(text), dtype=bool)
+    new[1:] = (text[1:] != text[:-1]) | (first[1:] != first[:-1] + number[:-1])
+    at = np.flatnonzero(new)
+    number = np.add.reduceat(number, at, dtype=np.int32) if len(at) else number
+    return np.stack((text[at], first[at], number)).tobytes()
+
+
 def ordered_block(block: pd.DataFrame) -> tuple[np.ndarray, list[bytes]]:
     """The ids and texts of a block in the order that all steps number them by."""
     block = block.sort_values("id" if block["id"].is_unique else ["id", "text"])
@@ -218,12 +228,15 @@ def remove_repeated_spans(
         chosen = np.flatnonzero(mark[at] > 0)
         chosen = chosen[np.argsort(keys[chosen], kind="stable")]  # within a hash by ascending id
         out: dict[int, list[tuple]] = {}
+        settled: list[tuple[int, int, int]] = []  # an earlier document of this block has the whole piece
         first_id: dict[bytes, int] = {}
 
         def send(bucket: int, i: int, offset: int, number: int, key: int) -> None:
             piece, doc = texts[i][offset : offset + number + length - 1], int(ids[i])
-            repeated = first_id.setdefault(piece, doc) < doc
-            out.setdefault(bucket, []).append((i, doc, offset, number, key, b"" if repeated else piece))
+            if first_id.setdefault(piece, doc) < doc:
+                settled.append((i, offset, number))
+            else:
+                out.setdefault(bucket, []).append((doc, i, offset, number, key, piece))
 
         for i, offset, number, key, m, bucket in zip(
             *(a[chosen].tolist() for a in (text_of, offsets, numbers, keys, mark[at], bucket_of(keys, n)))
@@ -234,27 +247,31 @@ def remove_repeated_spans(
             for k in range(offset, offset + number):
                 own = int.from_bytes(hashlib.blake2b(texts[i][k : k + length], digest_size=8).digest(), "little")
                 send(own % n, i, k, 1, own)
-        return pd.DataFrame(
-            [(int(block["block"].iloc[0]), bucket, *packed(records)) for bucket, records in out.items()],
-            columns=["block", "bucket", "numbers", "keys", "pieces"],
+        own_block = int(block["block"].iloc[0])
+        rows = [(own_block, bucket, *packed(records), b"") for bucket, records in out.items()]
+        if settled:
+            rows.append((own_block, own_block, *packed([]), joined_runs(settled)))
+        return pd.DataFrame(rows, columns=["block", "bucket", "docs", "numbers", "keys", "pieces", "settled"])
+
+    def packed(records: list[tuple]) -> tuple[bytes, bytes, bytes, bytes]:
+        return (
+            np.array([r[0] for r in records], dtype=np.int64).tobytes(),
+            np.array([r[1:4] for r in records], dtype=np.int32).T.tobytes(),
+            np.array([r[4] for r in records], dtype=np.uint64).tobytes(),
+            b"".join(r[5] for r in records),
         )
 
-    def packed(records: list[tuple]) -> tuple[bytes, bytes, bytes]:
-        numbers = np.array([(r[0], r[1], r[2], r[3], len(r[5])) for r in records], dtype=np.int64)
-        return numbers.T.tobytes(), np.array([r[4] for r in records], dtype=np.uint64).tobytes(), b"".join(r[5] for r in records)
-
     def repeated_windows(bucket: pd.DataFrame) -> pd.DataFrame:
         removed: list[list[tuple[int, int, int]]] = [[] for _ in range(len(bucket))]
         records = []
-        for row, (numbers, keys, pieces) in enumerate(zip(bucket["numbers"], bucket["keys"], bucket["pieces"])):
+        columns = zip(bucket["docs"], bucket["numbers"], bucket["keys"], bucket["pieces"])
+        for row, (docs, numbers, keys, pieces) in enumerate(columns):
             at = 0
-            columns = np.frombuffer(numbers, dtype=np.int64).reshape(5, -1).tolist()
-            for i, doc, offset, number, size, key in zip(*columns, np.frombuffer(keys, dtype=np.uint64).tolist()):
-                if size:
-                    records.append((doc, row, i, offset, number, key, pieces[at : at + size]))
-                    at += size
-                else:  # an earlier document of its own block has the whole piece
-                    removed[row].append((i, offset, number))
+            docs, keys = np.frombuffer(docs, dtype=np.int64).tolist(), np.frombuffer(keys, dtype=np.uint64).tolist()
+            for doc, i, offset, number, key in zip(docs, *np.frombuffer(numbers, dtype=np.int32).reshape(3, -1).tolist(), keys):
+                size = number + length - 1
+                records.append((doc, row, i, offset, number, key, pieces[at : at + size]))
+                at += size
         records.sort(key=lambda r: r[:4])
         first_id: dict[bytes, int] = {}
         differing: dict[int, list[tuple]] = {}
@@ -273,13 +290,13 @@ def remove_repeated_spans(
                 for k, first, number in seen_earlier([r[6] for r in left], np.array([r[0] for r in left]), length):
                     removed[left[k][1]].append((left[k][2], left[k][3] + first, number))
                 left, size = [], 0
-        spans = [np.array(r, dtype=np.int64).T.tobytes() for r in removed]
+        spans = [joined_runs(r) if r else settled for r, settled in zip(removed, bucket["settled"])]
         return pd.DataFrame({"block": bucket["block"], "spans": spans})
 
     def cut(block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         ids, texts = ordered_block(block)
-        spans = [np.frombuffer(b, dtype=np.int64).reshape(3, -1) for b in found["spans"] if b]
-        i, start, number = np.concatenate(spans, axis=1) if spans else np.zeros((3, 0), dtype=np.int64)
+        spans = [np.frombuffer(b, dtype=np.int32).reshape(3, -1) for b in found["spans"] if b]
+        i, start, number = np.concatenate(spans, axis=1).astype(np.int64) if spans else np.zeros((3, 0), dtype=np.int64)
         order = np.lexsort((start, i))
         i, start, end = i[order], start[order], (start + number + length - 1)[order]
         bounds = np.searchsorted(i, np.arange(len(texts) + 1))
@@ -302,7 +319,7 @@ def remove_repeated_spans(
     spans = (
         blocks.groupBy("block")
         .cogroup(marks.groupBy("block"))
-        .applyInPandas(shared_pieces, "block int, bucket int, numbers binary, keys binary, pieces binary")
+        .applyInPandas(shared_pieces, "block int, bucket int, docs binary, numbers binary, keys binary, pieces binary, settled binary")
         .groupBy("bucket")
         .applyInPandas(repeated_windows, "block int, spans binary")
     )
