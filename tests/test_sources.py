@@ -130,7 +130,7 @@ def test_files_without_line_breaks_are_split_across_tasks(spark):
     spark.conf.set(key, "64k")
     try:
         split = read_csv_table(spark, path, "orderdetails", line_breaks=False)
-        whole = read_csv_table(spark, path, "orderdetails")
+        whole = read_csv_table(spark, path, "orderdetails", line_breaks=True)
         assert split.rdd.getNumPartitions() > 1
         assert whole.rdd.getNumPartitions() == 1
         diff = roundtrip_differences("orderdetails", original, split).collect()[0]
