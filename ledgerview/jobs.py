@@ -364,9 +364,7 @@ def serving_conform_products_by_category(spark: SparkSession, folder: str) -> Da
 def keyed_upsert_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the order extracts day by day into a fresh keyed table."""
     path = new_work_folder(spark, "keyed-orders")
-    return incremental.apply_load_days(
-        spark, _t(spark, folder, "customer_orders"), path, days_per_commit=92
-    ).read()
+    return incremental.apply_load_days(spark, _t(spark, folder, "customer_orders"), path).read()
 
 
 # --- streaming ------------------------------------------------------------------

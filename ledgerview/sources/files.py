@@ -52,6 +52,12 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create an empty file whose name says it all, with its parent folders; one already there stays."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.createNewFile(hpath)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same run (staging only)."""
     fs, hpath = _fs_and_path(spark, path)

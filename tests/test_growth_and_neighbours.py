@@ -76,6 +76,19 @@ def test_rows_loaded_later_on_an_applied_day_are_merged(spark):
     assert sorted((r.orderid, r.loadedat) for r in table.read().collect()) == [(1, evening), (2, evening)]
 
 
+def test_no_late_row_is_lost(spark):
+    path = _folder() + "/orders"
+    morning, evening, next_day = dt.datetime(1997, 1, 2, 8), dt.datetime(1997, 1, 2, 20), dt.datetime(1997, 1, 3)
+    apply_load_days(spark, _orders(spark, (1, evening), (9, next_day)), path)
+    # A second file with the same load time, and one with an earlier one.
+    apply_load_days(spark, _orders(spark, (2, evening)), path)
+    for number in range(3, 12):
+        table = apply_load_days(spark, _orders(spark, (number, morning), (1, morning)), path)
+    assert table.base.exists()
+    got = {r.orderid: r.loadedat for r in table.read().collect()}
+    assert got == {**{n: morning for n in range(3, 12)}, 1: evening, 2: evening, 9: next_day}
+
+
 def test_a_missing_load_time_is_an_error(spark):
     with pytest.raises(ValueError, match="load time"):
         apply_load_days(spark, _orders(spark, (1, None), (2, dt.datetime(1997, 1, 2))), _folder() + "/orders")

@@ -6,12 +6,14 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck_for, duck_rows, rows_of, tables_dir
 from ledgerview.operators.conform import conform_to_schema
+from ledgerview.operators.latest import current_orders
 from ledgerview.plans import reference_sql
 from ledgerview.schemas import RAW_SCHEMAS
-from ledgerview.sinks.incremental import apply_load_days
+from ledgerview.sinks.incremental import DailyTable, apply_load_days
 from ledgerview.sinks.keyed import ChangeLogTable, NullKeyError, upsert
 from ledgerview.sinks.serving import SERVING_SPECS, provision_serving_tables, serving_table
 from ledgerview.sinks.snapshots import SnapshotTable
@@ -118,15 +120,19 @@ def test_daily_merge_equals_current_orders_and_resumes(spark, folder):
             raise Stop
 
     with pytest.raises(Stop):
-        apply_load_days(spark, orders, target, days_per_commit=40, on_commit=stop_at, stage=True)
-    partial = ChangeLogTable(spark, target, orders.schema, ["orderid"], ["loadedat"])
-    assert partial.last_tag().startswith("through-")
-    table = apply_load_days(spark, orders, target, days_per_commit=40)
+        apply_load_days(spark, orders, target, on_commit=stop_at)
+    # The table holds exactly the days up to the stop.
+    partial = DailyTable(spark, target, orders.schema)
+    assert partial.last_day() == stop and len(partial.applied()) == days.index(stop) + 1
+    until = current_orders(orders.where(F.to_date("loadedat") <= F.lit(stop)))
+    assert_same_rows(rows_of(partial.read()), rows_of(until))
+    table = apply_load_days(spark, orders, target)
+    assert [r.day for r in table.applied()] == days
     expected = duck_rows(duck_for(path), reference_sql("current_orders"))
     assert_same_rows(rows_of(table.read()), expected)
-    before = table.changes.current()
-    apply_load_days(spark, orders, target, days_per_commit=40)
-    assert table.changes.current() == before
+    before = table.loads.current()
+    apply_load_days(spark, orders, target)
+    assert table.loads.current() == before
 
 
 def test_daily_merge_rejects_a_day_with_a_null_key(spark):
@@ -140,9 +146,9 @@ def test_daily_merge_rejects_a_day_with_a_null_key(spark):
     orders = spark.createDataFrame(rows, schema)
     target = _folder() + "/orders"
     with pytest.raises(NullKeyError):
-        apply_load_days(spark, orders, target, days_per_commit=1)
-    table = ChangeLogTable(spark, target, schema, ["orderid"], ["loadedat"])
-    assert table.last_tag() == "through-1997-01-02"
+        apply_load_days(spark, orders, target)
+    table = DailyTable(spark, target, schema)
+    assert table.last_day() == dt.date(1997, 1, 2)
     assert sorted((r.orderid, r.customerid) for r in table.read().collect()) == [
         (1, "C2"),
         (2, "C1"),
