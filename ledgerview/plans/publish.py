@@ -26,24 +26,25 @@ from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerview.operators.conform import conform_to_schema
 from ledgerview.plans import reports
 from ledgerview.schemas import AMOUNT
-from ledgerview.sinks.keyed import null_key, upsert
+from ledgerview.sinks.keyed import CHANGES, null_key, upsert
 from ledgerview.sinks.serving import (
     SPECS_BY_REPORT,
     ServingSpec,
-    provision_serving_tables,
+    create_serving_tables,
     serving_specs,
     serving_table,
     warehouse_table,
 )
 from ledgerview.sinks.snapshots import SnapshotTable
 from ledgerview.sinks.staging import staged_by_order
+from ledgerview.sources.files import create_empty, list_children
 
 Tables = dict[str, DataFrame]
 Builder = Callable[[Tables, dict[str, DataFrame]], DataFrame]
@@ -187,7 +188,7 @@ def _run_steps(
         if snap is None or snap.tag != tag:
             with lock:
                 inputs = dict(stored)
-            snap = warehouse.commit(builders[spec.report](tables, inputs), tag)
+            snap = warehouse.commit(builders[spec.report](tables, inputs), tag, _report_counts(spec))
             if on_commit:
                 on_commit("warehouse", spec.warehouse_table)
         rows = spark.read.parquet(snap.path)
@@ -197,7 +198,7 @@ def _run_steps(
         serving = serving_table(spark, root, spec)
         served = serving.current()
         if served is None or served.tag != tag:
-            upsert(
+            served = upsert(
                 serving,
                 _serving_batch(rows, spec),
                 spec.key,
@@ -205,6 +206,8 @@ def _run_steps(
                 order_by=spec.tiebreak,
                 null_keys="drop",
             )
+            counts = snap.counts or rows.agg(*(c.alias(n) for n, c in _report_counts(spec).items())).first().asDict()
+            _record_counts(spark, root, run_id, spec, counts | served.counts)
             if on_commit:
                 on_commit("serving", spec.serving_table)
 
@@ -259,13 +262,58 @@ def run_in_dependency_order(
         raise RuntimeError(f"dependencies never finished for {unmet}")
 
 
+def _report_counts(spec: ServingSpec) -> dict[str, Column]:
+    """What is counted while a report is written: its rows, and those that its serving key rejects."""
+    return {"rows": F.count(F.lit(1)), "rejected": F.count(F.when(null_key(spec.key), 1))}
+
+
+# What a run records of each table, in this order.
+COUNTS = ("rows", "rejected", *CHANGES)
+
+
+def _record_counts(spark: SparkSession, root: str, run_id: str, spec: ServingSpec, counts: dict[str, int]) -> None:
+    """Keep the counts of a table in the name of an empty file."""
+    values = ".".join(str(counts[name]) for name in COUNTS)
+    create_empty(spark, f"{root.rstrip('/')}/_counts/run-{run_id}/{spec.serving_table}.{values}")
+
+
+def publish_counts(spark: SparkSession, root: str, run_id: str) -> dict[str, dict[str, int]]:
+    """What a run counted while it wrote, by serving table; a table is missing if the run stopped before its record."""
+    found = {}
+    for entry in list_children(spark, f"{root.rstrip('/')}/_counts/run-{run_id}"):
+        table, *values = entry.name.split(".")
+        found[table] = dict(zip(COUNTS, map(int, values)))
+    return found
+
+
+def publish_changes(spark: SparkSession, root: str, run_id: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    """Per serving table, how many keys the run inserted, replaced and kept, and the rows it then had."""
+    counts = publish_counts(spark, root, run_id)
+    rows = [
+        (spec.serving_table, *(counts[spec.serving_table][c] for c in CHANGES), sum(counts[spec.serving_table][c] for c in CHANGES))
+        for spec in serving_specs(year)
+    ]
+    return spark.createDataFrame(rows, "table_name string, inserted bigint, replaced bigint, kept bigint, final_rows bigint")
+
+
 def publish_summary(
     spark: SparkSession, root: str, run_id: str, year: int = reports.DEFAULT_YEAR
 ) -> DataFrame:
     """Per serving table: report rows, distinct served keys and rejected rows.
 
-    Read from the run's warehouse snapshots, as one Spark job.
+    The counts were taken while the tables were written. Only a table whose run
+    stopped just before its record is counted again.
     """
+    known = publish_counts(spark, root, run_id)
+    if known.keys() >= {spec.serving_table for spec in serving_specs(year)}:
+        rows = [
+            (spec.serving_table, c["rows"], c["inserted"] + c["replaced"], c["rejected"])
+            for spec in serving_specs(year)
+            for c in [known[spec.serving_table]]
+        ]
+        return spark.createDataFrame(
+            rows, "table_name string, warehouse_rows bigint, served_rows bigint, rejected_rows bigint"
+        )
     tag = f"run-{run_id}"
     parts = []
     for spec in serving_specs(year):
@@ -306,7 +354,7 @@ def publish_reports(
     and lines bucketed by order id first (see ``sinks.staging``).
     """
     run_id = run_id or uuid.uuid4().hex[:12]
-    provision_serving_tables(spark, root, year=year)
+    create_serving_tables(spark, root, year=year)
     _record_run(spark, root, run_id, year, threshold, "started")
     with staged_by_order(spark, tables, f"{root.rstrip('/')}/_staged", stage_orders) as staged:
         _run_steps(spark, staged, root, run_id, year, threshold, on_commit)
@@ -330,7 +378,7 @@ def resume_publish(
         raise RuntimeError(f"no report run has started below {root}")
     run = _runs(spark, root).read().first()
     if run["state"] != "finished":
-        provision_serving_tables(spark, root, year=run["year"])
+        create_serving_tables(spark, root, year=run["year"])
         with staged_by_order(spark, tables, f"{root.rstrip('/')}/_staged") as staged:
             _run_steps(
                 spark, staged, root, run["run_id"], run["year"], Decimal(run["threshold"]),
@@ -353,7 +401,7 @@ def serving_full_refresh(
     Returns each serving table's row count afterwards.
     """
     run_id = uuid.uuid4().hex[:12]
-    provision_serving_tables(spark, root, year=year)
+    create_serving_tables(spark, root, year=year)
     with ThreadPoolExecutor(max_workers=8) as pool:
         list(
             pool.map(

@@ -1,11 +1,10 @@
 """Keyed upserts into snapshot tables.
 
 An upsert replaces stored rows whose key appears in the batch, inserts new
-keys and keeps every other stored row. It is computed as one anti-join and a
-union and committed as the table's next snapshot:
-
-    kept   = stored LEFT ANTI JOIN batch ON key
-    result = kept UNION ALL (one batch row per key)
+keys and keeps every other stored row. Stored and new rows are grouped by key
+once: a new row wins over the stored one, and which sides a key has tells inserted,
+replaced and kept keys apart. They are counted while the result is written as
+the table's next snapshot.
 
 Applying the same batch twice gives the same table, which is what makes
 restarted jobs safe.
@@ -34,6 +33,31 @@ def null_key(key: list[str] | tuple[str, ...]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
 
 
+# Per key of a merge, whether the batch inserted or replaced its row or it was kept.
+CHANGES = ("inserted", "replaced", "kept")
+
+
+def merge_with_changes(
+    stored: DataFrame,
+    batch: DataFrame,
+    key: list[str] | tuple[str, ...],
+    order_by: list[str] | tuple[str, ...] = (),
+) -> DataFrame:
+    """One row per key like :func:`merge_by_key`, with its ``change``: inserted, replaced or kept."""
+    columns = stored.columns
+    rest = [c for c in columns if c not in key and c not in order_by]
+    both = stored.withColumn("_new", F.lit(False)).unionByName(
+        batch.select(*columns).withColumn("_new", F.lit(True))
+    )
+    merged = both.groupBy(*key).agg(
+        F.max(F.struct("_new", *order_by, *rest)).alias("row"), F.min("_new").alias("only_new")
+    )
+    change = F.when(F.col("only_new"), "inserted").when(F.col("row._new"), "replaced").otherwise("kept")
+    return merged.select(
+        *[F.col(c) if c in key else F.col(f"row.{c}").alias(c) for c in columns], change.alias("change")
+    )
+
+
 def merge_by_key(
     stored: DataFrame,
     batch: DataFrame,
@@ -46,10 +70,7 @@ def merge_by_key(
     (then by the remaining columns) wins, so the result never depends on the
     order rows arrive in.
     """
-    key = list(key)
-    chosen = latest_per_key(batch, key, list(order_by))
-    kept = stored.join(chosen.select(*key), key, "left_anti")
-    return kept.unionByName(chosen.select(*stored.columns))
+    return merge_with_changes(stored, batch, key, order_by).drop("change")
 
 
 def upsert(
@@ -63,7 +84,8 @@ def upsert(
     """Merge ``batch`` into ``table`` by ``key`` and commit the result.
 
     ``null_keys="reject"`` raises :class:`NullKeyError` if any batch row has a
-    null key, leaving the table unchanged; ``"drop"`` leaves such rows out.
+    null key, leaving the table unchanged; ``"drop"`` leaves such rows out. The
+    snapshot's ``counts`` tell how many keys were inserted, replaced and kept.
     """
     if null_keys == "reject":
         if batch.where(null_key(key)).limit(1).count():
@@ -73,7 +95,9 @@ def upsert(
     else:
         raise ValueError(f"null_keys must be 'reject' or 'drop', not {null_keys!r}")
     stored = table.read()
-    return table.commit(merge_by_key(stored, batch.select(*stored.columns), key, order_by), tag)
+    merged = merge_with_changes(stored, batch, key, order_by)
+    counts = {name: F.count(F.when(F.col("change") == name, 1)) for name in CHANGES}
+    return table.commit(merged, tag, counts)
 
 
 class ChangeLogTable:

@@ -272,18 +272,17 @@ def warehouse_table(spark: SparkSession, root: str, spec: ServingSpec) -> Snapsh
     return SnapshotTable(spark, f"{root.rstrip('/')}/warehouse/{spec.warehouse_table}")
 
 
-def provision_serving_tables(
+def create_serving_tables(
     spark: SparkSession,
     root: str,
     reset: bool = False,
     tag: str = "provisioned",
     year: int = DEFAULT_YEAR,
-) -> DataFrame:
-    """Create every missing serving table of a run for ``year`` empty, with its types and key.
+) -> None:
+    """Create every missing serving table of a run for ``year`` empty, with its types.
 
     With ``reset=True`` existing tables are emptied too (their history stays
-    in older snapshots). Returns one row per serving column with its type and
-    its position in the key (null when not a key column).
+    in older snapshots).
     """
     specs = serving_specs(year)
     missing = [
@@ -294,16 +293,38 @@ def provision_serving_tables(
     # Creating a table is one small Spark job; they run side by side.
     with ThreadPoolExecutor(max_workers=8) as pool:
         list(pool.map(lambda table: table.truncate(tag), missing))
+
+
+def provision_serving_tables(
+    spark: SparkSession,
+    root: str,
+    reset: bool = False,
+    year: int = DEFAULT_YEAR,
+) -> DataFrame:
+    """Make sure that all serving tables of a run for ``year`` exist, and list what they hold.
+
+    Missing tables are created empty. Existing ones keep their rows, unless ``reset``
+    asks to empty them. Returns one row per table and column with its position and type, its
+    position in the key (null outside the key), and the number of rows in the table.
+    """
+    create_serving_tables(spark, root, reset, year=year)
+    specs = serving_specs(year)
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        counts = list(pool.map(lambda spec: serving_table(spark, root, spec).read().count(), specs))
     rows = [
         (
             spec.serving_table,
             field.name,
+            position,
             field.dataType.simpleString(),
             spec.key.index(field.name) + 1 if field.name in spec.key else None,
+            count,
         )
-        for spec in specs
-        for field in spec.schema.fields
+        for spec, count in zip(specs, counts)
+        for position, field in enumerate(spec.schema.fields, 1)
     ]
     return spark.createDataFrame(
-        rows, "table_name string, column_name string, data_type string, key_position int"
+        rows,
+        "table_name string, column_name string, column_position int, data_type string,"
+        " key_position int, table_rows bigint",
     )

@@ -15,9 +15,9 @@ by this package.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +32,8 @@ class Snapshot:
     number: int
     tag: str
     path: str
+    # What the write counted, when it was asked to.
+    counts: dict[str, int] = field(default_factory=dict, compare=False)
 
 
 class SnapshotTable:
@@ -80,17 +82,24 @@ class SnapshotTable:
             reader = reader.schema(self.schema)
         return reader.parquet(snap.path)
 
-    def commit(self, df: DataFrame, tag: str) -> Snapshot:
-        """Write ``df`` as the next snapshot; it becomes current when committed."""
+    def commit(self, df: DataFrame, tag: str, counts: dict[str, Column] | None = None) -> Snapshot:
+        """Write ``df`` as the next snapshot; it becomes current when committed.
+
+        ``counts`` names aggregates over the rows of ``df`` that are taken while they are
+        written. They may use columns that the declared schema leaves out.
+        """
         if not _TAG.match(tag):
             raise ValueError(f"snapshot tag must be letters, digits, '_', '-', '=': {tag!r}")
+        seen = Observation()
+        if counts:
+            df = df.observe(seen, *(value.alias(name) for name, value in counts.items()))
         if self.schema is not None:
             df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in self.schema])
         folders = self._folders()
         number = (folders[-1][0] + 1) if folders else 1
         path = f"{self.path}/v{number:08d}.{tag}"
         df.write.mode("errorifexists").parquet(path)
-        return Snapshot(number, tag, path)
+        return Snapshot(number, tag, path, seen.get if counts else {})
 
     def truncate(self, tag: str) -> Snapshot:
         """Commit an empty snapshot that keeps the declared schema."""

@@ -11,6 +11,8 @@ from ledgerview import jobs
 from ledgerview.plans import reference_sql
 from ledgerview.plans.publish import (
     REPORT_INPUTS,
+    computed_reports,
+    publish_changes,
     publish_reports,
     resume_publish,
     serving_full_refresh,
@@ -156,3 +158,24 @@ def test_published_tables_are_readable_by_name(spark, clean_run):
     assert tables["current_product_list"].count() == summary["product_list"].warehouse_rows
     assert tables["serving_product_list"].count() == summary["product_list"].served_rows
     assert len(tables) == 32
+
+
+def test_a_second_load_tells_inserted_replaced_and_kept_keys(spark):
+    tables = _tables(spark)
+    loads = {
+        name: {t: tables[t].where(condition) for t in ("customer_orders", "orderdetails")}
+        for name, condition in (("first", "orderid % 3 != 0"), ("second", "orderid % 3 != 1"))
+    }
+    root = tempfile.mkdtemp(prefix="ledgerview-changes-")
+    keys = {}
+    for name, changed in loads.items():
+        publish_reports(spark, tables | changed, root, run_id=name)
+        for report, df in computed_reports(tables | changed).items():
+            rows = df.select(*SPECS_BY_REPORT[report].key).collect()
+            keys[name, report] = {tuple(r) for r in rows if None not in tuple(r)}
+    got = {r.table_name: tuple(r)[1:] for r in publish_changes(spark, root, "second").collect()}
+    for spec in SERVING_SPECS:
+        old, new = keys["first", spec.report], keys["second", spec.report]
+        expected = (len(new - old), len(new & old), len(old - new), len(new | old))
+        assert got[spec.serving_table] == expected, spec.report
+        assert serving_table(spark, root, spec).read().count() == expected[-1]

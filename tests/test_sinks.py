@@ -76,6 +76,8 @@ def test_provisioning_creates_typed_empty_tables_and_keeps_rows(spark):
     keyed = {(r.table_name, r.column_name): r.key_position for r in columns}
     assert keyed[("sales_by_category", "categoryid")] == 1
     assert keyed[("sales_by_category", "productname")] == 2
+    positions = [r.column_position for r in columns if r.table_name == "order_subtotals"]
+    assert positions == [1, 2]
     types = {(r.table_name, r.column_name): r.data_type for r in columns}
     assert types[("products_by_category", "discontinued")] == "boolean"
     assert types[("invoices", "extendedprice")] == "decimal(38,4)"
@@ -83,9 +85,13 @@ def test_provisioning_creates_typed_empty_tables_and_keeps_rows(spark):
     table = serving_table(spark, root, spec)
     upsert(table, spark.createDataFrame([(1, "x")], "productid bigint, productname string"),
            spec.key, "load")
-    provision_serving_tables(spark, root)
+    def row_counts(columns):
+        return {r.table_name: r.table_rows for r in columns.collect()}
+
+    empty = dict.fromkeys((s.serving_table for s in SERVING_SPECS), 0)
+    assert row_counts(provision_serving_tables(spark, root)) == empty | {spec.serving_table: 1}
     assert table.read().count() == 1
-    provision_serving_tables(spark, root, reset=True)
+    assert row_counts(provision_serving_tables(spark, root, reset=True)) == empty
     assert table.read().count() == 0
     assert table.read().schema == spec.schema
 
