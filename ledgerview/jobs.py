@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerview.operators import arrivals, conform, latest, quality
-from ledgerview.plans import catalog, history, publish, reports, staff, stock, trends
+from ledgerview.plans import accounts, baskets, catalog, history, planning, publish, reports, staff, stock, trends
 from ledgerview.session import new_work_folder
 from ledgerview.sinks import incremental
 from ledgerview.sources import tables
@@ -286,6 +286,25 @@ def customer_activity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def customer_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.customer_accounts(
+        *(_t(spark, folder, name) for name in ("customers", "customer_orders", "orderdetails"))
+    )
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.products_bought_together(_t(spark, folder, "orderdetails"), _t(spark, folder, "products"))
+
+
+def category_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.category_sales_forecast(*_sales_inputs(spark, folder))
+
+
+def regional_sales_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    coverage = (_t(spark, folder, name) for name in ("employee_territories", "territories", "regions"))
+    return planning.regional_sales_allocation(*_invoice_inputs(spark, folder), *coverage)
+
+
 def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     return history.customer_retention(
         _t(spark, folder, "customer_orders"), _t(spark, folder, "customers")

@@ -110,6 +110,11 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Tables that are kept apart from the extracts, for the jobs that ask for them by name.
+EXTRA_SCHEMAS: dict[str, T.StructType] = {
+    "regions": _struct(("regionid", _L), ("regiondescription", _S)),
+}
+
 # Exact money types used by every report: list and line prices and freight
 # carry two decimals, discounts are two-decimal fractions, and amounts keep
 # the full four decimals of price x quantity x (1 - discount), unrounded.

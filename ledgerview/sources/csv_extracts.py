@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerview.functions.expressions import DATE_TEXT_FORMATS
-from ledgerview.schemas import RAW_SCHEMAS
+from ledgerview.schemas import EXTRA_SCHEMAS, RAW_SCHEMAS
 
 CORRUPT_COLUMN = "_corrupt_record"
 
@@ -75,7 +75,7 @@ def read_csv_table(
     lets Spark split large files; a record that breaks the promise is read
     as two malformed rows. By default only tables with text columns may hold any.
     """
-    schema = RAW_SCHEMAS[name]
+    schema = (RAW_SCHEMAS | EXTRA_SCHEMAS)[name]
     if line_breaks is None:
         line_breaks = any(isinstance(f.dataType, T.StringType) for f in schema)
     reader = spark.read.options(**READ_OPTIONS).option("multiLine", str(line_breaks).lower())

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerview.schemas import RAW_SCHEMAS
+from ledgerview.schemas import EXTRA_SCHEMAS, RAW_SCHEMAS
 from ledgerview.sources.files import list_children
 
 # Readers by file extension. Comma-separated text keeps the options that make
@@ -41,7 +41,7 @@ def read_tables(
 
 
 def _read_file(spark: SparkSession, path: str, fmt: str, name: str) -> DataFrame:
-    schema = RAW_SCHEMAS[name]
+    schema = (RAW_SCHEMAS | EXTRA_SCHEMAS)[name]
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     from ledgerview.sources.csv_extracts import read_csv_table

@@ -14,7 +14,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from ledgerview.schemas import RAW_SCHEMAS
+from ledgerview.schemas import EXTRA_SCHEMAS, RAW_SCHEMAS
 from ledgerview.session import build_session
 
 
@@ -45,7 +45,7 @@ def spark():
 
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in RAW_SCHEMAS:
+    for name in RAW_SCHEMAS | EXTRA_SCHEMAS:
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
