@@ -205,13 +205,14 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     return pairs.join(F.broadcast(best), "second")
 
 
-def link_strength(aligned: DataFrame, *, pairs_per_file: int = 4_000_000) -> DataFrame:
+def link_strength(aligned: DataFrame, *, pairs_per_file: int = 4_000_000, links_per_row: int = 256) -> DataFrame:
     """The rows of ``aligned`` with ``n_best`` and ``count_sum`` over their links.
 
     ``n_best`` counts the links that are the most frequent one of their second token in
     the whole table, ties included; ``count_sum`` adds up how often each link occurs there.
     The counts are stored as sorted arrays in the shared folder and mapped by the tasks.
-    ``aligned`` is read twice and should be a stored table.
+    ``aligned`` is read twice and should be a stored table. Tasks get a text's links in rows of
+    ``links_per_row``, because Spark sends them a fixed number of rows at a time.
     """
     spark = aligned.sparkSession
     folder = new_work_folder(spark, "token-links")
@@ -236,10 +237,11 @@ def link_strength(aligned: DataFrame, *, pairs_per_file: int = 4_000_000) -> Dat
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         arrays = [(store.load(f"pairs-{first}"), store.load(f"counts-{first}")) for first in starts]
-        for rows in (batch.iloc[at : at + 500] for batch in batches for at in range(0, len(batch), 500)):
+        held = None  # the last text may go on in the next rows
+        for rows in (batch.iloc[at : at + 2_000] for batch in batches for at in range(0, len(batch), 2_000)):
             bounds = np.cumsum([0, *map(len, rows["first"])])
-            found = np.zeros(bounds[-1] + 1, dtype=np.int64)
-            if bounds[-1]:
+            found = np.zeros(bounds[-1], dtype=np.int64)
+            if len(found):
                 links = np.concatenate(rows["first"].to_list()).astype(np.int64) << 32
                 links, back = np.unique(links + np.concatenate(rows["second"].to_list()), return_inverse=True)
                 file = np.searchsorted(starts, links, side="right") - 1
@@ -247,11 +249,23 @@ def link_strength(aligned: DataFrame, *, pairs_per_file: int = 4_000_000) -> Dat
                 for i in np.unique(file):
                     pairs, numbers = arrays[i]
                     values[file == i] = numbers[np.searchsorted(pairs, links[file == i])]
-                found[:-1] = values[back]
-            totals = [np.concatenate(([0], np.cumsum(part)))[bounds] for part in (found & 1, found >> 1)]
-            yield rows.drop(columns=["first", "second"]).assign(n_best=np.diff(totals[0]), count_sum=np.diff(totals[1]))
+                found = values[back]
+            n_best, count_sum = (np.diff(np.concatenate(([0], np.cumsum(part)))[bounds]) for part in (found & 1, found >> 1))
+            rows = rows.drop(columns=["first", "second"]).assign(n_best=n_best, count_sum=count_sum)
+            rows = rows if held is None else pd.concat([held, rows], ignore_index=True)
+            heads = np.flatnonzero(rows["row"] == 0)
+            texts = rows.iloc[heads].assign(**{c: np.add.reduceat(rows[c].to_numpy(), heads) for c in ("n_best", "count_sum")})
+            yield texts.iloc[:-1].drop(columns="row")
+            held = texts.iloc[-1:]
+        if held is not None:
+            yield held.drop(columns="row")
 
     kept = [f for f in aligned.schema.fields if f.name not in ("first", "second")]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
-    columns = [f.name for f in kept] + ["first", "second"]
-    return aligned.select(*columns).mapInPandas(look_up, f"{schema}, n_best bigint, count_sum bigint")
+    last = F.greatest(F.ceil(F.size("first") / links_per_row) - 1, F.lit(0)).cast("int")
+    rows = aligned.select("*", F.explode(F.sequence(F.lit(0), last)).alias("row")).select(
+        *(F.when(F.col("row") == 0, F.col(f.name)).alias(f.name) for f in kept),
+        "row",
+        *(F.slice(side, F.col("row") * links_per_row + 1, F.lit(links_per_row)).alias(side) for side in ("first", "second")),
+    )
+    return rows.mapInPandas(look_up, f"{schema}, n_best bigint, count_sum bigint")

@@ -64,8 +64,8 @@ def test_matches_whole_texts(spark):
     path = os.path.join(spark.conf.get("spark.checkpoint.dir"), "aligned-test")
     align_tokens(docs, read_tokenizers()).write.mode("overwrite").parquet(path)
     want = expected(rows)
-    for per_file in (4_000_000, 100):
-        got = link_strength(spark.read.parquet(path), pairs_per_file=per_file).collect()
+    for sizes in ({}, {"pairs_per_file": 100, "links_per_row": 3}):
+        got = link_strength(spark.read.parquet(path), **sizes).collect()
         assert {r["doc_id"]: (r["n_first"], r["n_second"], r["groups"], r["n_best"], r["count_sum"]) for r in got} == want
     assert want[7][2] == "" and want[3][2]
 
