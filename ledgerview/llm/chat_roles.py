@@ -152,7 +152,9 @@ def repair_chats(conversations: DataFrame, parts: int) -> DataFrame:
         """The rows of one conversation after another."""
         held: list[pd.DataFrame] = []
         for batch in batches:
-            for _, run in batch.groupby(batch["conv_id"].fillna(-1).ne(batch["conv_id"].fillna(-1).shift()).cumsum()):
+            ids = batch["conv_id"]
+            new = ids.ne(ids.shift()) & ~(ids.isna() & ids.shift().isna())
+            for _, run in batch.groupby(new.cumsum()):
                 if held and not same(held[0]["conv_id"].iloc[0], run["conv_id"].iloc[0]):
                     yield pd.concat(held, ignore_index=True)
                     held = []

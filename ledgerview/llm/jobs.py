@@ -72,7 +72,7 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability of every document under a model trained on six sevenths of them."""
     documents = table(spark, tables_dir, "documents")
     scores = score_texts(documents, train_language_model(documents.where(~held_out(7, 2))))
-    return scores.withColumn("held_out", held_out(7, 2))
+    return scores.select("doc_id", held_out(7, 2).alias("held_out"), *(c for c in scores.columns if c != "doc_id"))
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,5 +64,11 @@ def test_split_changes_nothing(spark):
     assert count(one) == count(many)
 
 
+def test_no_id_is_not_minus_one(spark):
+    rows = [(None, 0, "user", "a", "x"), (-1, 0, "user", "b", "x"), (None, 1, "assistant", "c", "x")]
+    texts = text_of(repair_chats(spark.createDataFrame(rows, SCHEMA), 1).orderBy("conv_id", "position").collect())
+    assert "b" not in texts[None] and texts[-1].startswith("<|im_start|>user\nb")
+
+
 def test_empty_table(spark):
     assert repair_chats(spark.createDataFrame([], SCHEMA), 3).count() == 0
