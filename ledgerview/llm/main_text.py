@@ -2,7 +2,8 @@
 
 Every element gets a density: its characters per tag, lowered when much of the
 text stands in links. An element whose children are dense, such as the body of
-an article, has the largest sum of child densities and is taken as the content.
+an article, has the largest sum of child densities and is taken as the content. Lists
+of links within it are far less dense than its text, which tells menus apart.
 """
 
 from __future__ import annotations
@@ -26,9 +27,14 @@ BLOCKS = frozenset(
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that never hold article text.
 DROPPED = frozenset(
-    "aside audio button canvas datalist dialog footer form head iframe input label map math menu nav noscript"
-    " object script select style svg template textarea title video".split()
+    "annotation annotation-xml aside audio button canvas datalist dialog footer form head iframe input label map menu"
+    " nav noscript object script select style svg template textarea title video".split()
 )
+# Elements that can be a menu without saying so, if they hold this many links or more.
+LISTS = frozenset("center div dl ol section table ul".split())
+MENU_LINKS = 3
+# Browsers nest elements no deeper than this; further ones become siblings.
+DEEPEST = 512
 # Words in a class, id or role that mark page furniture.
 WORDS = (
     r"(?:ad|ads|advert|adverts|advertisement|alert|banner|breadcrumbs?|comments?|complementary|consent"
@@ -58,10 +64,14 @@ BOUNDARIES = frozenset("table ul ol dl article section main body div".split())
 
 
 class Element:
-    __slots__ = ("tag", "parent", "dropped", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = (
+        "tag", "parent", "depth", "in_article", "dropped", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total"
+    )
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool):
         self.tag, self.parent, self.dropped = tag, parent, dropped
+        self.depth = parent.depth + 1 if parent else 0
+        self.in_article = tag == "article" or parent is not None and parent.in_article
         self.parts: list[Element | str] = []
         self.chars = self.link_chars = self.link_tags = 0
         self.tags, self.density, self.total = 1, 0.0, 0.0
@@ -108,27 +118,18 @@ class PageTree(HTMLParser):
             self.close_up_to(("p",), BLOCKS)
         if tag in IMPLIED_ENDS:
             self.close_up_to(IMPLIED_ENDS[tag], BOUNDARIES)
-        dropped = self.here.dropped or tag in DROPPED
+        in_article = self.here.in_article
+        dropped = self.here.dropped or tag in DROPPED or tag == "header" and not in_article
         if not dropped and tag not in ("html", "body", "article", "main") and attrs:
-            dropped = is_furniture(tag, attrs, self.inside("article"))
-        if not dropped and tag == "header":
-            dropped = not self.inside("article")
-        elif not dropped and self.inside("header"):
-            dropped = tag not in HEADINGS and not any(self.inside(h) for h in HEADINGS) and tag not in ("div", "hgroup")
+            dropped = is_furniture(tag, attrs, in_article)
+        if self.here.depth >= DEEPEST:
+            self.here = self.here.parent
         element = Element(tag, self.here, dropped)
         self.here.parts.append(element)
         self.elements.append(element)
         if tag not in VOID:
             self.here = element
 
-    def inside(self, tag: str) -> bool:
-        at = self.here
-        while at is not None:
-            if at.tag == tag:
-                return True
-            at = at.parent
-        return False
-
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID and self.here.tag == tag:
@@ -180,6 +181,13 @@ def mostly_links(part: Element | str) -> bool:
     return isinstance(part, Element) and not part.dropped and 2 * part.link_chars > part.chars
 
 
+def drop_menus(elements: list[Element], threshold: float) -> None:
+    """Drop the lists of links that are less dense than the threshold."""
+    for e in elements:
+        if e.tag in LISTS and e.link_tags >= MENU_LINKS and e.density < threshold and mostly_links(e):
+            e.dropped = True
+
+
 def article_parts(up: Element, at: Element, threshold: float) -> list[Element | str]:
     """The parts of ``up`` that belong to the text in its part ``at``.
 
@@ -210,10 +218,12 @@ def content_roots(elements: list[Element], body: Element) -> list[Element]:
     """
     best = max((e for e in elements if not e.dropped), key=lambda e: e.total)
     if best is body or not best.total:  # the page has no parts, or its parts stand directly in the body
+        drop_menus([e for e in elements if e is not body], body.density)
         return [body]
     threshold, at = best.density, best
     while at is not None and at is not body:
         threshold, at = min(threshold, at.density), at.parent
+    drop_menus(elements, threshold)
     top: dict[int, Element] = {}  # by element: the topmost dense element above it
     largest: dict[int, Element] = {}
     for e in elements:

@@ -1,10 +1,13 @@
 """Pseudonyms for personal data that keep each value's format.
 
-Card numbers, social security numbers, phone numbers, IP addresses and dates are
-validated and then permuted among the values of their format by a keyed Feistel
-network. The same value always gets the same pseudonym, so mentions stay linked
-across documents, and two values never share one. Mail addresses and secret keys
-have no such range; they get a keyed digest in the same form.
+Card and bank account numbers, social security numbers, phone numbers, IPv4 addresses
+and dates are validated and then permuted among the values of their format by a keyed
+Feistel network. The same value always gets the same pseudonym, so mentions stay linked
+across documents, and two values never share one. Mail addresses, IPv6 addresses and
+secret keys have no such range; they get a keyed digest in the same form.
+
+A date counts as the day it names, however it is written. Dates with slashes are read
+day first, or month first if only that gives a date.
 """
 
 from __future__ import annotations
@@ -123,7 +126,7 @@ def social_security(value: Column, key: str) -> Column:
 
 
 def phone(value: Column, key: str) -> Column:
-    """Permute the digits after the country code of numbers with 8 to 15 digits."""
+    """Permute the digits after the country code, if there is one, of numbers with 8 to 15 digits."""
     code = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)|^\+\d", 0)
     rest = F.substring(value, F.length(code) + 1, F.length(value))
     new = once(permuted_digits(digits_of(rest), key, "phone"), lambda d: F.concat(code, filled(rest, d)))
@@ -137,14 +140,54 @@ def ip_address(value: Column, key: str) -> Column:
     return once(new, lambda n: F.concat_ws(".", *[(F.shiftright(n, s) % 256).cast("string") for s in (24, 16, 8, 0)]))
 
 
-def date(form: str) -> Callable[[Column, str], Column]:
-    """Permute among the 73,049 days of 1900 to 2099; impossible dates stay."""
+def ipv6_address(value: Column, key: str) -> Column:
+    """A keyed digest within the range for documentation, as eight groups."""
+    groups = F.regexp_replace(F.substring(digest(key, F.lit("address"), F.lower(value)), 1, 24), "(.{4})(?=.)", "$1:")
+    parts = F.size(F.split(value, ":+"))
+    valid = F.when(F.instr(value, "::") > 0, parts < 8).otherwise(parts == 8)
+    return F.when(valid, F.concat(F.lit("2001:db8:"), groups)).otherwise(value)
+
+
+def remainder_97(text: Column) -> Column:
+    """The remainder by which bank account numbers are checked; letters count as 10 to 35."""
+    return F.aggregate(
+        F.split(text, ""),
+        F.lit(0),
+        lambda n, c: F.when(c >= "A", n * 100 + F.ascii(c) - 55).otherwise(n * 10 + F.ascii(c) - 48) % 97,
+    )
+
+
+def bank_account(value: Column, key: str) -> Column:
+    """Permute the last 18 digits of an international account number and compute its check digits anew."""
+    plain = lambda form: F.replace(form, F.lit(" "), F.lit(""))
+    body = lambda form: F.substring(plain(form), F.lit(5), F.length(form))
+    country = F.substring(value, 1, 2)
+
+    def renumbered(digits: Column) -> Column:
+        kept = F.greatest(F.length(digits) - 18, F.lit(2))
+        last = permuted_digits(F.substring(digits, kept + 1, F.length(digits)), key, "bank account")
+        return once(F.concat(F.substring(digits, F.lit(1), kept), last), lambda d: filled(value, d))
+
+    def checked(new: Column) -> Column:
+        check = F.lpad((98 - remainder_97(F.concat(body(new), country, F.lit("00")))).cast("string"), 2, "0")
+        return F.concat(country, check, F.substring(new, F.lit(5), F.length(new)))
+
+    valid = remainder_97(F.concat(body(value), F.substring(value, 1, 4))) == 1
+    return F.when(valid, once(once(digits_of(value), renumbered), checked)).otherwise(value)
+
+
+def date(*forms: str) -> Callable[[Column, str], Column]:
+    """Permute among the 73,049 days of 1900 to 2099, in the first form that fits; impossible dates stay."""
 
     def change(value: Column, key: str) -> Column:
         start = F.to_date(F.lit("1900-01-01"))
-        day = F.try_to_timestamp(value, F.lit(form)).cast("date")
-        new = permuted(F.datediff(day, start).cast("bigint"), F.lit(319), F.lit(229), key, "date")
-        return F.coalesce(F.date_format(F.date_add(start, new.cast("int")), form), value)
+
+        def written(form: str) -> Column:
+            day = F.try_to_timestamp(value, F.lit(form)).cast("date")
+            new = permuted(F.datediff(day, start).cast("bigint"), F.lit(4297), F.lit(17), key, "date")
+            return F.date_format(F.date_add(start, new.cast("int")), form)
+
+        return F.coalesce(*map(written, forms), value)
 
     return change
 
@@ -179,12 +222,24 @@ KINDS = (
     Kind(
         r"""(?<=[Pp]assword|PASSWORD|[Ss]ecret|SECRET|[Tt]oken|TOKEN|api_key|API_KEY)["']?\s{0,3}[=:]\s{0,3}["']?"""
         r"(?=[A-Za-z+/_-]*\d)[A-Za-z0-9+/_-]{12,}",
-        "[=:]",
+        r"""^["']?\s*[=:]""",
         secret,
     ),
-    Kind(START + r"(?:19|20)\d\d-[01]\d-[0-3]\d" + END, r"^\d{4}-\d\d-", date("yyyy-MM-dd")),
-    Kind(START + r"[0-3]\d/[01]\d/(?:19|20)\d\d" + END, "/", date("dd/MM/yyyy")),
+    Kind(START + r"(?:19|20)\d\d-[01]\d-[0-3]\d" + rf"(?:(?=T\d\d:)|{END})", r"^\d{4}-\d\d-", date("yyyy-MM-dd")),
+    Kind(START + r"[0-3]\d/[0-3]\d/(?:19|20)\d\d" + END, r"^\d\d/\d\d/", date("dd/MM/yyyy", "MM/dd/yyyy")),
+    Kind(START + r"[0-3]?\d/[0-3]?\d/(?:19|20)\d\d" + END, r"^\d\d?/\d\d?/", date("d/M/yyyy", "M/d/yyyy")),
     Kind(START + r"[0-3]\d\.[01]\d\.(?:19|20)\d\d" + END, r"^\d\d\.\d\d\.\d{4}$", date("dd.MM.yyyy")),
+    Kind(
+        r"(?<![\w:.])(?:[23][0-9A-Fa-f]{3}|[Ff][C-Ec-e][0-9A-Fa-f]{2})(?:::?[0-9A-Fa-f]{1,4}){1,7}(?![\w:])",
+        "^[0-9A-Fa-f]{4}:",
+        ipv6_address,
+    ),
+    Kind(
+        START + r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?(?=[A-Z]{0,3}\d)[A-Z0-9]{4}){1,6}(?: ?(?=[A-Z]{0,2}\d)[A-Z0-9]{1,3})?" + END,
+        r"^[A-Z]{2}\d\d",
+        bank_account,
+    ),
+    Kind(r"(?<![\w.+(-])(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}" + END, r"^\(?\d{3}\)?[ -]?\d{3}-\d{4}$", phone),
     Kind(START + rf"{OCTET}(?:\.{OCTET}){{3}}" + END, r"\.", ip_address),
     Kind(START + r"\d{3}-\d\d-\d{4}" + END, r"^\d{3}-\d\d-\d{4}$", social_security),
     Kind(r"(?<![\w+])\+\d{1,3}(?:[ .-]?\(\d{2,4}\))?(?:[ .-]?\d{2,4}){2,5}" + END, r"^\+", phone),

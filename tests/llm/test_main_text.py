@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
+import pytest
+
 from ledgerview.llm.main_text import extract_main_text, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
@@ -43,6 +47,30 @@ def test_titles_that_sound_like_furniture():
     assert main_text(f"<article>{parts}{furniture}</article>") == "Social structure\nSearch\nOthers.\nWays.\nFree."
 
 
+@pytest.mark.parametrize("form", [
+    "<article>{text}{menu}{text}</article>", "<div>{text}{menu}</div>", "<div>{menu}{text}</div>", "{menu}{text}",
+    "<div><div>{menu}</div><div>{text}{menu}</div></div>",
+])
+def test_unmarked_menus_go_by_density(form):
+    text = "<p>Plain sentences make a text dense, <a href='/x'>even with a link</a> or two.</p>" * 4
+    menu = "<ul>" + "".join(f"<li><a href='/{i}'>Entry {i}</a></li>" for i in range(12)) + "</ul>"
+    found = main_text("<body>" + form.format(text=text, menu=menu) + "</body>")
+    assert "Entry" not in found and found.count("even with a link or two.") == 4 * form.count("{text}")
+
+
+def test_all_article_content_stays():
+    page = """<article><header><h1>T</h1><p>A <b>lead</b>.</p></header><p>Formula <math><mi>x</mi><mo>=</mo><mn>1</mn>
+<annotation>x=1</annotation></math> here</p><ul><li><a href="/a">The only source</a></li></ul></article>"""
+    assert main_text(page) == "T\nA lead.\nFormula x=1 here\nThe only source"
+
+
+@pytest.mark.parametrize("tag", ["<span>", "<div>", "<b><p>", "<i></u>"])
+def test_many_unclosed_tags_take_linear_time(tag):
+    start = time.process_time()
+    assert main_text("<body>" + f"{tag}w " * 100_000).split() == ["w"] * 100_000
+    assert time.process_time() - start < 60
+
+
 def test_odd_pages(spark):
     odd = [None, "", "   ", "plain words", "<p>open", "<", "</div></p>", "<div>" * 3000 + "deep", "<script>x", "<p>" + "long " * 50_000]
     rows = [(i, "u", h, "x") for i, h in enumerate(odd)] + [(None, None, "<p>a</p>", "x")] * 2
