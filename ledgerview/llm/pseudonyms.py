@@ -7,7 +7,8 @@ across documents, and two values never share one. Mail addresses, IPv6 addresses
 secret keys have no such range; they get a keyed digest in the same form.
 
 A date counts as the day it names, however it is written. Dates with slashes are read
-day first, or month first if only that gives a date.
+day first, or month first if only that gives a date; in that order two different days
+can get pseudonyms that read alike.
 """
 
 from __future__ import annotations
