@@ -2,7 +2,8 @@
 
 Toxic documents go, one document of each near-duplicate class stays, documents with
 benchmark passages go, personal data is replaced by pseudonyms, and the texts that
-are left are encoded. Each stage is written as Parquet in the shared checkpoint
+are left are encoded. Ids should be unique: rows that share an id stay or go together,
+and rows without one are never removed. Each stage is written as Parquet in the shared checkpoint
 folder and read again by the next, so a lost executor costs no earlier stage.
 """
 
