@@ -7,14 +7,19 @@ later offsets, each pass reusing the numbers of the one before. Only the first
 
 To sort in parallel, every window of ``length`` bytes belongs to the smallest
 hash among its grams. Equal windows have the same smallest hash and so meet in
-one task. Four steps, each a Spark job over groups of bounded size:
+one task. Each step works on groups of bounded size:
 
 1. Blocks of documents send the distinct hashes they hold.
 2. Hashes that several blocks hold are marked, with very frequent ones apart.
-3. Blocks send the text around marked hashes, one copy per distinct piece. A
+3. Blocks send a digest of each distinct piece of text around a marked hash. A
    piece of a very frequent hash is sent window by window, which spreads it.
-4. Each group of pieces is sorted; what an earlier document has is reported back
-   to the block, which cuts it out.
+4. Of equal pieces only the first document's stays. If pieces of a hash differ,
+   their text is asked for, once per distinct piece: most of a copied passage
+   never leaves its block.
+5. Each group of differing pieces is sorted; what an earlier document has is
+   reported back to the block, which cuts it out.
+
+A piece is known by its 64-bit hash and a 64-bit digest together.
 """
 
 from __future__ import annotations
@@ -138,9 +143,10 @@ def seen_earlier(pieces: list[bytes], ids: np.ndarray, length: int) -> list[tupl
     return list(zip(piece_of[hit[first]].tolist(), place[hit[first]].tolist(), number.tolist()))
 
 
-def joined_runs(runs: list[tuple[int, int, int]]) -> bytes:
+def joined_runs(runs: list[tuple[int, int, int]] | np.ndarray) -> bytes:
     """Runs of windows (text, first window, number), neighbouring ones joined, as 32-bit numbers."""
-    text, first, number = np.array(sorted(runs), dtype=np.int32).reshape(-1, 3).T
+    runs = np.array(runs, dtype=np.int32).reshape(-1, 3)
+    text, first, number = runs[np.lexsort(runs.T[::-1])].T
     new = np.ones(len(text), dtype=bool)
     new[1:] = (text[1:] != text[:-1]) | (first[1:] != first[:-1] + number[:-1])
     at = np.flatnonzero(new)
@@ -148,6 +154,31 @@ def joined_runs(runs: list[tuple[int, int, int]]) -> bytes:
     return np.stack((text[at], first[at], number)).tobytes()
 
 
+def to_planes(values: np.ndarray) -> bytes:
+    """Integers with all their first bytes together, then all second ones: the many zeros of small numbers compress well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(values.size, values.itemsize).T.tobytes()
+
+
+def from_planes(data: bytes, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(data, dtype=np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()
+
+
+def compare_digests(docs: np.ndarray, keys: np.ndarray, digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which pieces an earlier document has too, and which others share their hash with a different piece."""
+    order = np.lexsort((docs, digests, keys))
+    docs, keys, digests = docs[order], keys[order], digests[order]
+    new_key = np.ones(len(keys), dtype=bool)
+    new_key[1:] = keys[1:] != keys[:-1]
+    new_piece = new_key.copy()
+    new_piece[1:] |= digests[1:] != digests[:-1]
+    key_of = np.cumsum(new_key) - 1
+    repeated, differing = np.empty((2, len(keys)), dtype=bool)
+    repeated[order] = docs > docs[new_piece][np.cumsum(new_piece) - 1]
+    differing[order] = np.bincount(key_of[new_piece], minlength=1)[key_of] > 1
+    return repeated, differing & ~repeated
+
+
 def ordered_block(block: pd.DataFrame) -> tuple[np.ndarray, list[bytes]]:
     """The ids and texts of a block in the order that all steps number them by."""
     block = block.sort_values("id" if block["id"].is_unique else ["id", "text"])
@@ -205,17 +236,18 @@ def remove_repeated_spans(
         return pd.DataFrame({
             "block": block["block"].iloc[0],
             "bucket": [b for b, _ in parts],
-            "keys": [keys[s].tobytes() for _, s in parts],
+            # The bucket tells the upper half; two hashes taken for one only cost a needless digest.
+            "keys": [keys[s].astype(np.uint32).tobytes() for _, s in parts],
         })
 
     def mark_shared(bucket: pd.DataFrame) -> pd.DataFrame:
-        keys = [np.frombuffer(b, dtype=np.uint64) for b in bucket["keys"]]
+        keys = [np.frombuffer(b, dtype=np.uint32) for b in bucket["keys"]]
         _, at, holders = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
         marks = ((holders > 1).astype(np.uint8) + (holders > frequent))[at].astype(np.uint8)
         parts = np.split(marks, np.cumsum([len(k) for k in keys])[:-1])
         return pd.DataFrame({"block": bucket["block"], "bucket": bucket["bucket"], "marks": [p.tobytes() for p in parts]})
 
-    def shared_pieces(block: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
+    def shared_digests(block: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
         ids, texts = ordered_block(block)
         text_of, offsets, numbers, keys = window_runs(texts, length)
         known = distinct(keys)
@@ -229,46 +261,84 @@ def remove_repeated_spans(
         chosen = chosen[np.argsort(keys[chosen], kind="stable")]  # within a hash by ascending id
         out: dict[int, list[tuple]] = {}
         settled: list[tuple[int, int, int]] = []  # an earlier document of this block has the whole piece
-        first_id: dict[bytes, int] = {}
-
-        def send(bucket: int, i: int, offset: int, number: int, key: int) -> None:
-            piece, doc = texts[i][offset : offset + number + length - 1], int(ids[i])
-            if first_id.setdefault(piece, doc) < doc:
+        first_id: dict[tuple[int, int], int] = {}
+
+        def send(i: int, offset: int, number: int, key: int | None, bucket: int = 0) -> None:
+            doc = int(ids[i])
+            digest = hashlib.blake2b(texts[i][offset : offset + number + length - 1], digest_size=16).digest()
+            if key is None:
+                key = int.from_bytes(digest[8:], "little")
+                bucket = key % n
+            own = int.from_bytes(digest[:8], "little")
+            if first_id.setdefault((key, own), doc) < doc:
                 settled.append((i, offset, number))
             else:
-                out.setdefault(bucket, []).append((doc, i, offset, number, key, piece))
+                out.setdefault(bucket, []).append((doc, i, offset, number, key, own))
 
         for i, offset, number, key, m, bucket in zip(
             *(a[chosen].tolist() for a in (text_of, offsets, numbers, keys, mark[at], bucket_of(keys, n)))
         ):
             if m < 2:
-                send(bucket, i, offset, number, key)
+                send(i, offset, number, key, bucket)
                 continue
             for k in range(offset, offset + number):
-                own = int.from_bytes(hashlib.blake2b(texts[i][k : k + length], digest_size=8).digest(), "little")
-                send(own % n, i, k, 1, own)
+                send(i, k, 1, None)
         own_block = int(block["block"].iloc[0])
         rows = [(own_block, bucket, *packed(records), b"") for bucket, records in out.items()]
         if settled:
             rows.append((own_block, own_block, *packed([]), joined_runs(settled)))
-        return pd.DataFrame(rows, columns=["block", "bucket", "docs", "numbers", "keys", "pieces", "settled"])
+        return pd.DataFrame(rows, columns=["block", "bucket", "docs", "numbers", "keys", "digests", "settled"])
 
     def packed(records: list[tuple]) -> tuple[bytes, bytes, bytes, bytes]:
         return (
-            np.array([r[0] for r in records], dtype=np.int64).tobytes(),
-            np.array([r[1:4] for r in records], dtype=np.int32).T.tobytes(),
+            to_planes(np.array([r[0] for r in records], dtype=np.int64)),
+            to_planes(np.array([r[1:4] for r in records], dtype=np.int32)),
             np.array([r[4] for r in records], dtype=np.uint64).tobytes(),
-            b"".join(r[5] for r in records),
+            np.array([r[5] for r in records], dtype=np.uint64).tobytes(),
         )
 
+    def settle_equal_pieces(bucket: pd.DataFrame) -> pd.DataFrame:
+        keys = [np.frombuffer(b, dtype=np.uint64) for b in bucket["keys"]]
+        digests = [np.frombuffer(b, dtype=np.uint64) for b in bucket["digests"]]
+        docs = [from_planes(b, np.int64) for b in bucket["docs"]]
+        cuts = np.cumsum([len(k) for k in keys])[:-1]
+        repeated, differing = (np.split(a, cuts) for a in compare_digests(*map(np.concatenate, (docs, keys, digests))))
+        rows = []
+        for own_block, packed_numbers, key, gone, asked, settled in zip(
+            bucket["block"], bucket["numbers"], keys, repeated, differing, bucket["settled"]
+        ):
+            numbers = from_planes(packed_numbers, np.int32).reshape(-1, 3)
+            spans = joined_runs(numbers[gone]) if gone.any() else settled
+            if spans or asked.any():
+                rows.append((own_block, to_planes(numbers[asked]), key[asked].tobytes(), spans))
+        return pd.DataFrame(rows, columns=["block", "numbers", "keys", "settled"])
+
+    def differing_pieces(block: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        if not len(asked):
+            return pd.DataFrame(columns=["block", "bucket", "docs", "numbers", "keys", "pieces", "settled"])
+        ids, texts = ordered_block(block)
+        keys = np.concatenate([np.frombuffer(b, dtype=np.uint64) for b in asked["keys"]])
+        numbers = np.concatenate([from_planes(b, np.int32).reshape(-1, 3) for b in asked["numbers"]])
+        order = np.argsort(keys)
+        keys, numbers = keys[order], numbers[order]
+        own_block, rows = int(block["block"].iloc[0]), []
+        for bucket, part in by_bucket(bucket_of(keys, n)):
+            pieces = b"".join(texts[i][offset : offset + number + length - 1] for i, offset, number in numbers[part].tolist())
+            docs = to_planes(ids[numbers[part][:, 0]].astype(np.int64))
+            rows.append((own_block, bucket, docs, to_planes(numbers[part]), keys[part].tobytes(), pieces, b""))
+        settled = [np.frombuffer(b, dtype=np.int32).reshape(3, -1).T for b in asked["settled"] if b]
+        if settled:
+            rows.append((own_block, own_block, b"", b"", b"", b"", joined_runs(np.concatenate(settled))))
+        return pd.DataFrame(rows, columns=["block", "bucket", "docs", "numbers", "keys", "pieces", "settled"])
+
     def repeated_windows(bucket: pd.DataFrame) -> pd.DataFrame:
         removed: list[list[tuple[int, int, int]]] = [[] for _ in range(len(bucket))]
         records = []
         columns = zip(bucket["docs"], bucket["numbers"], bucket["keys"], bucket["pieces"])
         for row, (docs, numbers, keys, pieces) in enumerate(columns):
             at = 0
-            docs, keys = np.frombuffer(docs, dtype=np.int64).tolist(), np.frombuffer(keys, dtype=np.uint64).tolist()
-            for doc, i, offset, number, key in zip(docs, *np.frombuffer(numbers, dtype=np.int32).reshape(3, -1).tolist(), keys):
+            docs, keys = from_planes(docs, np.int64).tolist(), np.frombuffer(keys, dtype=np.uint64).tolist()
+            for doc, (i, offset, number), key in zip(docs, from_planes(numbers, np.int32).reshape(-1, 3).tolist(), keys):
                 size = number + length - 1
                 records.append((doc, row, i, offset, number, key, pieces[at : at + size]))
                 at += size
@@ -316,10 +386,17 @@ def remove_repeated_spans(
         .groupBy("bucket")
         .applyInPandas(mark_shared, "block int, bucket int, marks binary")
     )
-    spans = (
+    asked = (
         blocks.groupBy("block")
         .cogroup(marks.groupBy("block"))
-        .applyInPandas(shared_pieces, "block int, bucket int, docs binary, numbers binary, keys binary, pieces binary, settled binary")
+        .applyInPandas(shared_digests, "block int, bucket int, docs binary, numbers binary, keys binary, digests binary, settled binary")
+        .groupBy("bucket")
+        .applyInPandas(settle_equal_pieces, "block int, numbers binary, keys binary, settled binary")
+    )
+    spans = (
+        blocks.groupBy("block")
+        .cogroup(asked.groupBy("block"))
+        .applyInPandas(differing_pieces, "block int, bucket int, docs binary, numbers binary, keys binary, pieces binary, settled binary")
         .groupBy("bucket")
         .applyInPandas(repeated_windows, "block int, spans binary")
     )

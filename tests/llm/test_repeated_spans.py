@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from ledgerview.llm import repeated_spans as module
 from ledgerview.llm.repeated_spans import refine_buckets, remove_repeated_spans
 
 SCHEMA = "doc_id bigint, text string, id string, block int"
@@ -64,6 +65,15 @@ def test_equals_brute_force(spark, frequent):
     assert found == brute_force(rows, 50)
 
 
+def test_equal_pieces_are_settled_without_their_text():
+    """Of four pieces around hash 1 two are equal; the piece around hash 2 is the same everywhere."""
+    docs, keys = np.array([5, 3, 9, 3, 8, 7, 7]), np.array([1, 1, 1, 1, 2, 2, 2], dtype=np.uint64)
+    digests = np.array([4, 4, 6, 7, 5, 5, 5], dtype=np.uint64)
+    repeated, differing = module.compare_digests(docs, keys, digests)
+    assert repeated.tolist() == [True, False, False, False, True, False, False]
+    assert differing.tolist() == [False, True, True, True, False, False, False]
+
+
 def test_empty_table(spark):
     assert remove_repeated_spans(spark.createDataFrame([], SCHEMA)).count() == 0
 
