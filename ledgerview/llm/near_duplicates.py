@@ -2,8 +2,9 @@
 
 Every document has a signature of smallest shingle hashes. Starting from the root
 of a random tree, a document follows a few signature entries that the path so far
-selects, so similar documents are likely to reach the same node. Small nodes are
-compared exhaustively; the documents of large ones branch again. Independent trees
+selects, so similar documents are likely to reach the same node. The more documents
+there are, the more levels they pass before they are compared, so nodes stay small.
+Small nodes are compared exhaustively; the documents of large ones branch again. Independent trees
 repeat this until hardly any similar pair is missed; documents that branch more often
 go through more trees.
 
@@ -29,6 +30,10 @@ from ledgerview.session import checkpoint_root
 ENTRIES = 64
 FACTORS = mix(powers(ENTRIES + 1)[1:]) | np.uint64(1)
 NODE = "node bigint, doc_id bigint, signature binary"
+# Unlike documents spread over 256 children per level; levels are added until about so many share a node.
+UNLIKE_PER_NODE = 500
+# Nodes up to this size are compared many at a time.
+SMALL_NODE = 128
 
 
 def signature(hashes: np.ndarray) -> np.ndarray:
@@ -78,13 +83,23 @@ def trees_due(trees: int, levels: int) -> int:
     return math.ceil(trees / (1 - lost))
 
 
-def branch(threshold: float, roots: bool = False):
+def levels_due(documents: int) -> int:
+    """How many levels documents pass before they are compared."""
+    levels = 1
+    while documents > UNLIKE_PER_NODE * 256**levels:
+        levels += 1
+    return levels
+
+
+def branch(threshold: float, roots: bool = False, level: int = 0, levels: int = 1):
     """Send documents from their nodes to child nodes, or from the ``roots`` of the trees ``done`` to ``due`` - 1.
 
     A node selects each signature entry with such a chance that a pair at the
-    threshold is expected to share one child.
+    threshold is expected to share one child. Of several ``levels`` passed in a row each has
+    its own entries, since an entry that is followed twice tells no documents apart.
     """
-    limit = np.uint64(int(2**64 / (threshold * ENTRIES)))
+    own = np.arange(ENTRIES) % levels == level
+    limit = np.where(own, np.uint64(int(2**64 / (threshold * own.sum()))), np.uint64(0))
     entry = np.arange(1, ENTRIES + 1, dtype=np.uint64) * STEP
 
     def children(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -112,6 +127,49 @@ def branch(threshold: float, roots: bool = False):
     return children
 
 
+def plant(threshold: float, levels: int):
+    """Send documents from the roots of their trees ``levels`` levels down."""
+
+    def nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for level in range(levels):
+            batches = branch(threshold, level == 0, level, levels)(batches)
+        yield from batches
+
+    return nodes
+
+
+def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The share of entries in which signatures agree, row by row."""
+    same = (a == b).view(np.uint64).sum(axis=1, dtype=np.uint64)  # eight counts of up to 8, a byte each
+    return (same * np.uint64(0x0101010101010101) >> np.uint64(56)) / ENTRIES
+
+
+def joining(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Those pairs that join two groups not yet joined by the pairs before."""
+    above: dict[int, int] = {}
+    found = []
+    for pair in pairs:
+        a, b = pair
+        while a in above:
+            a = above[a]
+        while b in above:
+            b = above[b]
+        if a != b:
+            above[max(a, b)] = min(a, b)
+            found.append(pair)
+    return found
+
+
+def small_node_links(ids: np.ndarray, marks: np.ndarray, end: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Links that join the similar documents of each node; ``end`` tells where the node of a row ends."""
+    at, step, pairs = np.arange(len(ids)), 1, []
+    while len(at := at[at + step < end[at]]):
+        near = at[likeness(marks[at], marks[at + step]) >= least]
+        pairs += zip(near.tolist(), (near + step).tolist())
+        step += 1
+    return [(int(ids[a]), int(ids[b])) for a, b in joining(pairs)]
+
+
 def compare_nodes(least: float, same: float):
     """Links that join the similar documents of each node; documents of split nodes go on.
 
@@ -129,13 +187,13 @@ def compare_nodes(least: float, same: float):
             others = np.flatnonzero(alive & (np.arange(len(ids)) > p)) if split else np.flatnonzero(group != group[p])
             if not len(others):
                 break
-            likeness = (marks[others] == marks[p]).mean(axis=1)
-            for o in others[likeness >= least]:
+            alike = likeness(marks[others], marks[p])
+            for o in others[alike >= least]:
                 if group[o] != group[p]:
                     found.append((int(ids[p]), int(ids[o])))
                     group[group == group[o]] = group[p]
             if split:
-                alive[others[likeness >= same]] = False
+                alive[others[alike >= same]] = False
         return found, alive
 
     def complete_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -162,12 +220,12 @@ def compare_nodes(least: float, same: float):
             split = rows["parts"].to_numpy() > 1
             first = np.flatnonzero(np.concatenate(([True], (node[1:] != node[:-1]) | (part[1:] != part[:-1]))))
             end = np.append(first[1:], len(rows))
-            pairs, going = [], []
-            for a, b in zip(first, end):
-                if b - a == 1 and not split[a]:
-                    continue
-                marks = np.frombuffer(b"".join(rows["signature"].iloc[a:b]), dtype=np.uint8).reshape(-1, ENTRIES)
-                found, alive = links(ids[a:b], marks, bool(split[a]))
+            marks = np.frombuffer(b"".join(rows["signature"]), dtype=np.uint8).reshape(-1, ENTRIES)
+            small = (end - first <= SMALL_NODE) & ~split[first]
+            ends = np.repeat(np.where(small, end, 0), end - first)
+            pairs, going = small_node_links(ids, marks, ends, least), []
+            for a, b in zip(first[~small], end[~small]):
+                found, alive = links(ids[a:b], marks[a:b], bool(split[a]))
                 pairs += found
                 if split[a]:
                     going.append(a + np.flatnonzero(alive))
@@ -180,14 +238,15 @@ def compare_nodes(least: float, same: float):
 
 
 def tree_links(
-    planted: DataFrame, threshold: float, trees: int, node_rows: int
+    planted: DataFrame, threshold: float, trees: int, node_rows: int, levels: int
 ) -> tuple[DataFrame, DataFrame | None]:
     """Links found in the trees ``done`` to ``due`` - 1 of each document, and how many trees are due by the levels reached.
 
-    The second table has ``doc_id`` and ``wanted`` for every branching below a root; it is None if there was none.
+    Documents are first compared ``levels`` levels down. The second table has ``doc_id`` and ``wanted``
+    for every branching below that; it is None if there was none.
     """
-    nodes = planted.mapInPandas(branch(threshold, roots=True), NODE)
-    out, deep, levels = None, None, 1
+    nodes = planted.mapInPandas(plant(threshold, levels), NODE)
+    out, deep = None, None
     while True:
         large = nodes.groupBy("node").count().where(F.col("count") > node_rows)
         large = large.select("node", F.ceil(F.col("count") / node_rows).cast("int").alias("parts")).checkpoint()
@@ -218,14 +277,16 @@ def tree_links(
 def proposed_links(sets: DataFrame, threshold: float, trees: int, node_rows: int) -> DataFrame:
     """Links that connect all documents that look similar by their signatures.
 
-    Documents that branched more than once in the first trees go through further ones.
+    Documents that had to branch further in the first trees go through more of them.
     """
-    planted = sets.select("doc_id", "signature", F.lit(0).alias("done"), F.lit(trees).alias("due"))
-    out, deep = tree_links(planted, threshold, trees, node_rows)
+    levels = levels_due(sets.count())
+    first = trees_due(trees, levels)
+    planted = sets.select("doc_id", "signature", F.lit(0).alias("done"), F.lit(first).alias("due"))
+    out, deep = tree_links(planted, threshold, trees, node_rows, levels)
     if deep is not None:
         deep = deep.groupBy("doc_id").agg(F.max("wanted").alias("due"))
-        planted = sets.select("doc_id", "signature", F.lit(trees).alias("done")).join(deep, "doc_id").checkpoint()
-        out = out.union(tree_links(planted, threshold, trees, node_rows)[0])
+        planted = sets.select("doc_id", "signature", F.lit(first).alias("done")).join(deep, "doc_id").checkpoint()
+        out = out.union(tree_links(planted, threshold, trees, node_rows, levels)[0])
     return out.distinct()
 
 

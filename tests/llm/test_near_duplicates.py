@@ -98,5 +98,40 @@ def test_similar_pairs_meet_after_any_number_of_levels(levels):
     assert pairs - nodes["pair"].nunique() <= 1
 
 
+@pytest.mark.parametrize("levels", [2, 3])
+def test_similar_pairs_meet_when_levels_are_passed_in_a_row(levels):
+    """Made-up signatures of pairs that agree in 80 percent: nearly all pairs share a node."""
+    rng, pairs = np.random.default_rng(9), 4000
+    first, other = rng.integers(0, 256, (2, pairs, module.ENTRIES), dtype=np.uint8)
+    second = np.where(rng.random(first.shape) < 0.8, first, other)
+    rows = pd.DataFrame({"doc_id": range(2 * pairs), "signature": [s.tobytes() for s in np.concatenate([first, second])]})
+    nodes = pd.concat(module.plant(0.8, levels)(iter([rows.assign(done=0, due=module.trees_due(12, levels))])))
+    nodes["pair"] = nodes["doc_id"] % pairs
+    assert pairs - nodes[nodes.duplicated(["node", "pair"])]["pair"].nunique() <= 1
+
+
+def test_nodes_stay_small_as_documents_grow():
+    """Made-up signatures: unlike documents meet few others before they are compared, however many there are."""
+    assert [module.levels_due(n) for n in (0, 100_000, 3_000_000, 10**9)] == [1, 1, 2, 3]
+    rng, n = np.random.default_rng(7), 200_000
+    marks = rng.integers(0, 256, (n, module.ENTRIES), dtype=np.uint8)
+    batch = pd.DataFrame({"doc_id": range(n), "signature": [s.tobytes() for s in marks], "done": 0, "due": 2})
+    nodes = pd.concat(module.plant(0.85, module.levels_due(n))(iter([batch])))
+    assert nodes.groupby("node").size().max() < 50
+
+
+def test_links_of_small_nodes_join_all_similar_documents():
+    """Made-up signatures in nodes of different sizes: the links connect exactly what similar pairs connect."""
+    rng = np.random.default_rng(11)
+    marks = rng.integers(0, 3, (90, module.ENTRIES), dtype=np.uint8)
+    marks[1::3] = np.where(rng.random(marks[1::3].shape) < 0.2, 9, marks[::3])
+    marks[40:48] = marks[40]
+    end = np.repeat([1, 3, 30, 90], [1, 2, 27, 60])
+    pairs = [(a, b) for a in range(90) for b in range(a + 1, end[a]) if (marks[a] == marks[b]).mean() >= 0.65]
+    found = module.small_node_links(np.arange(90), marks, end, 0.65)
+    assert len(pairs) > len(found) and set(found) <= set(pairs)
+    assert len(module.joining(found + pairs)) == len(found) == len(module.joining(pairs))
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
