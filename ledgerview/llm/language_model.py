@@ -102,7 +102,7 @@ def small(array: np.ndarray) -> np.ndarray:
     return array.astype(np.min_scalar_type(int(array.max(initial=0))))
 
 
-def train_language_model(documents: DataFrame, *, shard_bytes: int = 16 << 20, held_pairs: int = 4_000_000) -> LanguageModel:
+def train_language_model(documents: DataFrame, *, shard_bytes: int = 16 << 20, held_pairs: int = 2_000_000) -> LanguageModel:
     """Count all texts of ``documents`` (column ``text``) and store the model.
 
     ``shard_bytes`` is the text per shard and ``held_pairs`` the pairs a task adds up
