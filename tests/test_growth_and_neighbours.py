@@ -32,7 +32,9 @@ def test_a_lookup_that_grew_is_counted_again(spark):
 
 def test_bucket_count_stays_valid():
     assert bucket_count(0) == 8
-    assert bucket_count(1 << 40) == 4096
+    assert bucket_count(300 << 20) == 128
+    assert bucket_count(1 << 38) == 65536
+    assert bucket_count(1 << 40) == 65536
     assert bucket_count(100 << 40) < 100_000
 
 
