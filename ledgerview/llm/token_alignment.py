@@ -1,13 +1,11 @@
 """Alignment of the tokens that two tokenizers make of the same texts.
 
-The first tokenizer reports character offsets and the second one spans of bytes.
-Where such a span is as long as the token's own bytes, its end is exact. Tokens that
-hold a part of a character, or one byte of it, share their span with their neighbours,
-so their ends follow from their decoded bytes. Ends that both tokenizers have in
-common cut a text into groups, and the two tokens that end there are linked.
-
-No token reaches from a word into the space after it, so words are aligned once
-per task and texts are put together from them.
+Both tokenizers spell a text byte by byte, so the bytes of the tokens tell where each one
+ends. Ends that both tokenizers have in common cut a text into groups, and the two tokens
+that end there are linked.
+
+No token reaches from a word into the space after it, so a task aligns a word once
+and puts texts together from the words it knows.
 """
 
 from __future__ import annotations
@@ -20,6 +18,8 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -35,9 +35,9 @@ WORD = re.compile(r"\s*\S+(?:[^\S ]\s*\S*)*(?:\s+\Z)?|\s+")
 # themselves, the others in order from U+0100 on.
 PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
-
-# The tokens of a word on both sides, its groups as text, and the linked pairs as 32-bit numbers.
-WordAlignment = tuple[int, int, str, bytes, bytes]
+# What a token is in its group, kept in the two lowest digits beside its id, and the sign behind it.
+FIRST, LAST_FIRST, SECOND, LAST_SECOND = range(4)
+SIGNS = ",|,;"
 
 
 @dataclass(frozen=True)
@@ -66,13 +66,8 @@ class Side:
         self.pieces = pieces
         self.sizes = np.array([len(piece) for piece in pieces])
 
-    def spells(self, ids: Iterable[int], text: bytes) -> bool:
-        return b"".join(map(self.pieces.__getitem__, ids)) == text
-
-    def ends(self, ids: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Where tokens that spell a text end: by their spans if these fit their bytes, else by the bytes alone."""
-        sizes = self.sizes[ids]
-        return np.where(ends - begins == sizes, ends, np.cumsum(sizes))
+    def spells(self, ids: np.ndarray, text: bytes) -> bool:
+        return b"".join(map(self.pieces.__getitem__, ids.tolist())) == text
 
 
 class WordAligner:
@@ -92,73 +87,103 @@ class WordAligner:
             bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(pieces)
         ])
-        self.names = [str(i) for i in range(max(len(self.first_side.pieces), len(self.second_side.pieces)))]
-        self.room, self.held = room, 0
-        self.known: dict[str, WordAlignment | None] = {}
-
-    def texts(self, texts: Iterable[str | None], batch: int = 1 << 16) -> list[list[WordAlignment]]:
-        """The aligned words of each text with a space in front; none for a text without tokens."""
+        ids = range(max(len(self.first_side.pieces), len(self.second_side.pieces)))
+        names = np.array([f"{i}{sign}".encode() for i in ids for sign in SIGNS])
+        self.name_sizes = np.char.str_len(names)
+        self.names = names.view(np.uint8).reshape(len(names), -1)  # filled up with zeros
+        self.room = room
+        self.forget()
+
+    def forget(self) -> None:
+        self.held = 0
+        self.known: dict[str, int] = {}
+        # The tokens of all known words, and where those of each word begin.
+        self.tokens, self.begins = np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64)
+
+    def texts(self, texts: Iterable[str | None], batch: int = 1 << 17) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all texts, each with a space in front, and where those of each text begin.
+
+        They come group by group, as ``4 * id`` plus what the token is in its group. A text
+        that one of the tokenizers cannot spell has none.
+        """
         if self.held > self.room:
-            self.known, self.held = {}, 0
-        known = self.known
-        words = [WORD.findall(" " + text) if text else [] for text in texts]
+            self.forget()
+        split = [WORD.findall(" " + text) if text else [] for text in texts]
+        words = [*chain.from_iterable(split)]
         new, size = [], 0
-        for word in {word for text in words for word in text if word not in known}:
+        for word in set(words).difference(self.known):
             new.append(word)
             size += len(word)
             if size >= batch:
                 self.learn(new)
                 new, size = [], 0
         self.learn(new)
-        found = [[*map(known.__getitem__, text)] for text in words]
-        return [[] if None in text else text for text in found]
+        numbers = np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))
+        begins = self.begins[numbers]
+        sizes = self.begins[numbers + 1] - begins
+        text_of = np.repeat(np.arange(len(split)), [*map(len, split)])
+        sizes[np.isin(text_of, text_of[sizes == 0])] = 0
+        ends = np.cumsum(sizes)
+        tokens = self.tokens[np.arange(sizes.sum()) + np.repeat(begins - ends + sizes, sizes)]
+        return tokens, np.concatenate(([0], ends))[np.searchsorted(text_of, np.arange(len(split) + 1))]
 
     def learn(self, words: list[str]) -> None:
-        """Align words all at once; those that the tokens of either side don't spell get None."""
+        """Align words all at once; those that the tokens of either side don't spell get no tokens."""
         if not words:
             return
-        firsts = self.first.encode_batch(words, add_special_tokens=False)
-        seconds = [s.pieces for s in self.second.encode([w[1:] for w in words], return_type="proto", num_threads=1)]
-        raw = "".join(words).encode()
-        first = np.fromiter(chain.from_iterable(e.ids for e in firsts), dtype=np.int64)
-        second = np.fromiter((v for s in seconds for p in s for v in (p.id, p.begin, p.end)), dtype=np.int64).reshape(-1, 3)
-        if not (self.first_side.spells(first.tolist(), raw) and self.second_side.spells(second[:, 0].tolist(), raw)):
+        # Many words at once are encoded faster as one text. White space at the end of a word would
+        # join the next word's space, so such words stand alone.
+        words = sorted(words, key=lambda word: word[-1].isspace())
+        joined = len(words) - sum(word[-1].isspace() for word in words)
+        texts = ["".join(words[at : min(at + 200, joined)]) for at in range(0, joined, 200)] + words[joined:]
+        firsts = [e.ids for e in self.first.encode_batch_fast(texts, add_special_tokens=False)]
+        # The model puts the first space in front by itself.
+        seconds = self.second.encode([text[1:] for text in texts], num_threads=1)
+        first, second = (np.fromiter(chain.from_iterable(ids), dtype=np.int64) for ids in (firsts, seconds))
+        raw = [word.encode() for word in words]
+        whole = b"".join(raw)
+        if not (self.first_side.spells(first, whole) and self.second_side.spells(second, whole)):
             if len(words) == 1:
-                self.known[words[0]] = None
-                self.held += 200 + 4 * len(words[0])
+                self.keep(words, np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64))
             else:
                 self.learn(words[: len(words) // 2])
                 self.learn(words[len(words) // 2 :])
             return
-        # Places in the joined words: where each character and each word begins, in bytes.
-        codes = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32)
-        place = np.cumsum(np.concatenate(([0], 1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF))))
-        word_at = np.cumsum([0, *map(len, words)])
-        n_first, n_second = [len(e) for e in firsts], [len(s) for s in seconds]
-        spans = np.fromiter(chain.from_iterable(o for e in firsts for o in e.offsets), dtype=np.int64).reshape(-1, 2)
-        spans = place[spans + np.repeat(word_at[:-1], n_first)[:, None]]
-        first_ends = self.first_side.ends(first, spans[:, 0], spans[:, 1])
-        # The model puts the first space in front by itself, so its spans start after it.
-        shift = np.repeat(place[word_at[:-1]] + 1, n_second)
-        second_ends = self.second_side.ends(second[:, 0], second[:, 1] + shift, second[:, 2] + shift)
-        common = np.intersect1d(first_ends, second_ends, assume_unique=True)
-        linked = [np.searchsorted(ends, common) for ends in (first_ends, second_ends)]
-        pairs = [first[linked[0]].astype(np.int32), second[linked[1], 0].astype(np.int32)]
-        # The tokens of each group, one side after the other, each with the sign behind it.
-        ends = np.concatenate((first_ends, second_ends))
-        side = np.repeat((0, 1), (len(first), len(second)))
-        signs = np.full(len(ends), 0)
-        signs[linked[0]], signs[len(first) + linked[1]] = 1, 2
-        order = np.lexsort((ends, side, np.searchsorted(common, ends)))
-        ids = np.concatenate((first, second[:, 0]))[order].tolist()
-        texts = [self.names[i] + ",|;"[sign] for i, sign in zip(ids, signs[order].tolist())]
-        group_at = np.searchsorted(common, place[word_at[1:]], side="right").tolist()
-        at = group = 0
-        for word, a, b, to in zip(words, n_first, n_second, group_at):
-            groups = "".join(texts[at : at + a + b])[:-1]
-            self.known[word] = (a, b, groups, pairs[0][group:to].tobytes(), pairs[1][group:to].tobytes())
-            self.held += 400 + 4 * len(word) + len(groups)
-            at, group = at + a + b, to
+        first_ends, second_ends = np.cumsum(self.first_side.sizes[first]), np.cumsum(self.second_side.sizes[second])
+        first_last, second_last = (
+            np.isin(ends, others, assume_unique=True, kind="table")
+            for ends, others in ((first_ends, second_ends), (second_ends, first_ends))
+        )
+        # A group's tokens of the first side come after all tokens of earlier groups, those of the second side behind them.
+        first_upto, second_upto = (np.concatenate(([0], np.flatnonzero(last) + 1)) for last in (first_last, second_last))
+        tokens = np.empty(len(first) + len(second), dtype=np.int32)
+        tokens[np.arange(len(first)) + second_upto[np.cumsum(first_last) - first_last]] = 4 * first + FIRST + first_last
+        tokens[np.arange(len(second)) + first_upto[np.cumsum(second_last) - second_last + 1]] = 4 * second + SECOND + second_last
+        word_ends = np.cumsum([*map(len, raw)])
+        self.keep(words, tokens, sum(np.searchsorted(ends, word_ends, side="right") for ends in (first_ends, second_ends)))
+
+    def keep(self, words: list[str], tokens: np.ndarray, ends: np.ndarray) -> None:
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.begins = np.concatenate((self.begins, ends + len(self.tokens)))
+        self.tokens = np.concatenate((self.tokens, tokens))
+        self.held += 200 * len(words) + 2 * sum(map(len, words)) + tokens.nbytes
+
+    def groups(self, tokens: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """The groups of each text as text."""
+        names, sizes = self.names[tokens], self.name_sizes[tokens]
+        last = bounds[1:][np.diff(bounds) > 0] - 1
+        sizes[last] -= 1
+        names[last, sizes[last]] = 0  # no sign behind the last group
+        places = np.concatenate(([0], np.cumsum(sizes)))[bounds]
+        buffers = [None, pa.py_buffer(places.astype(np.int64)), pa.py_buffer(names[names > 0])]
+        return pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers).cast(pa.string())
+
+
+def slices(texts: pa.Array, size: int = 1 << 19) -> Iterator[tuple[int, int]]:
+    """Cut rows into stretches whose texts have about ``size`` bytes together."""
+    total = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(total // size)) + 1
+    return zip([0, *cuts.tolist()], [*cuts.tolist(), len(texts)])
 
 
 def align_tokens(documents: DataFrame, pair: TokenizerPair) -> DataFrame:
@@ -172,23 +197,26 @@ def align_tokens(documents: DataFrame, pair: TokenizerPair) -> DataFrame:
     columns are left out.
     """
 
-    def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = pair.aligner()
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                rows = batch.iloc[at : at + 200]
-                texts = [[*zip(*words)] or [(), (), (), (), ()] for words in aligner.texts(rows["text"])]
-                yield pd.DataFrame({
-                    "doc_id": rows["doc_id"].to_numpy(),
-                    "n_first": [sum(n) for n, *_ in texts],
-                    "n_second": [sum(n) for _, n, *_ in texts],
-                    "groups": [";".join(groups) for _, _, groups, _, _ in texts],
-                    "first": [np.frombuffer(b"".join(ids), dtype=np.int32) for *_, ids, _ in texts],
-                    "second": [np.frombuffer(b"".join(ids), dtype=np.int32) for *_, ids in texts],
+            for start, end in slices(batch.column("text")):
+                rows = batch.slice(start, end - start)
+                tokens, bounds = aligner.texts(rows.column("text").to_pylist())
+                ids, kinds = tokens >> 2, tokens & 3
+                n_first = np.diff(np.concatenate(([0], np.cumsum(kinds < SECOND)))[bounds])
+                links = np.concatenate(([0], np.cumsum(kinds == LAST_FIRST)))[bounds].astype(np.int32)
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": rows.column("doc_id"),
+                    "n_first": n_first,
+                    "n_second": np.diff(bounds) - n_first,
+                    "groups": aligner.groups(tokens, bounds),
+                    "first": pa.ListArray.from_arrays(links, ids[kinds == LAST_FIRST]),
+                    "second": pa.ListArray.from_arrays(links, ids[kinds == LAST_SECOND]),
                 })
 
     kind = dict(documents.dtypes)["doc_id"]
-    return documents.select("doc_id", "text").mapInPandas(
+    return documents.select("doc_id", "text").mapInArrow(
         align, f"doc_id {kind}, n_first bigint, n_second bigint, groups string, first array<int>, second array<int>"
     )
 
@@ -235,30 +263,33 @@ def link_strength(aligned: DataFrame, *, pairs_per_file: int = 4_000_000, links_
     files = counts.repartitionByRange(parts, "pair").sortWithinPartitions("pair").mapInPandas(save, "first bigint")
     starts = np.array(sorted(r["first"] for r in files.collect()), dtype=np.int64)  # one number per file
 
-    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrays = [(store.load(f"pairs-{first}"), store.load(f"counts-{first}")) for first in starts]
         held = None  # the last text may go on in the next rows
-        for rows in (batch.iloc[at : at + 2_000] for batch in batches for at in range(0, len(batch), 2_000)):
-            bounds = np.cumsum([0, *map(len, rows["first"])])
-            found = np.zeros(bounds[-1], dtype=np.int64)
-            if len(found):
-                links = np.concatenate(rows["first"].to_list()).astype(np.int64) << 32
-                links, back = np.unique(links + np.concatenate(rows["second"].to_list()), return_inverse=True)
-                file = np.searchsorted(starts, links, side="right") - 1
-                values = np.zeros(len(links), dtype=np.int64)
-                for i in np.unique(file):
-                    pairs, numbers = arrays[i]
-                    values[file == i] = numbers[np.searchsorted(pairs, links[file == i])]
-                found = values[back]
-            n_best, count_sum = (np.diff(np.concatenate(([0], np.cumsum(part)))[bounds]) for part in (found & 1, found >> 1))
-            rows = rows.drop(columns=["first", "second"]).assign(n_best=n_best, count_sum=count_sum)
-            rows = rows if held is None else pd.concat([held, rows], ignore_index=True)
-            heads = np.flatnonzero(rows["row"] == 0)
-            texts = rows.iloc[heads].assign(**{c: np.add.reduceat(rows[c].to_numpy(), heads) for c in ("n_best", "count_sum")})
-            yield texts.iloc[:-1].drop(columns="row")
-            held = texts.iloc[-1:]
+        for rows in (batch.slice(at, 2_000) for batch in batches for at in range(0, len(batch), 2_000)):
+            bounds = np.concatenate(([0], np.cumsum(rows.column("first").value_lengths().to_numpy())))
+            links, second = (rows.column(side).flatten().to_numpy() for side in ("first", "second"))
+            links, back = np.unique((links.astype(np.int64) << 32) + second, return_inverse=True)
+            file = np.searchsorted(starts, links, side="right") - 1
+            values = np.zeros(len(links), dtype=np.int64)
+            for i in np.unique(file):
+                pairs, numbers = arrays[i]
+                values[file == i] = numbers[np.searchsorted(pairs, links[file == i])]
+            found = values[back]
+            sums = {name: np.diff(np.concatenate(([0], np.cumsum(part)))[bounds]) for name, part in (("n_best", found & 1), ("count_sum", found >> 1))}
+            texts = pa.Table.from_batches([rows.drop_columns(["first", "second"])])
+            for name, values in sums.items():
+                texts = texts.append_column(name, pa.array(values))
+            texts = texts if held is None else pa.concat_tables([held, texts])
+            heads = np.flatnonzero(texts.column("row").to_numpy() == 0)
+            sums = [np.add.reduceat(texts.column(name).to_numpy(), heads) for name in sums]
+            texts = texts.take(heads)
+            for name, values in zip(("n_best", "count_sum"), sums):
+                texts = texts.set_column(texts.column_names.index(name), name, pa.array(values))
+            yield from texts.slice(0, len(texts) - 1).drop_columns("row").to_batches()
+            held = texts.slice(len(texts) - 1)
         if held is not None:
-            yield held.drop(columns="row")
+            yield from held.drop_columns("row").to_batches()
 
     kept = [f for f in aligned.schema.fields if f.name not in ("first", "second")]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
@@ -268,4 +299,4 @@ def link_strength(aligned: DataFrame, *, pairs_per_file: int = 4_000_000, links_
         "row",
         *(F.slice(side, F.col("row") * links_per_row + 1, F.lit(links_per_row)).alias(side) for side in ("first", "second")),
     )
-    return rows.mapInPandas(look_up, f"{schema}, n_best bigint, count_sum bigint")
+    return rows.mapInArrow(look_up, f"{schema}, n_best bigint, count_sum bigint")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 from sentencepiece import SentencePieceProcessor
@@ -79,3 +80,20 @@ def test_repeated_rows_count_twice(spark):
     docs = spark.createDataFrame([(None, "word", "x", 0), (None, "word", "x", 0)], SCHEMA)
     rows = link_strength(align_tokens(docs, read_tokenizers())).collect()
     assert [r["count_sum"] for r in rows] == [2, 2]
+
+
+def test_known_words_take_little_memory():
+    rng = random.Random(3)
+    words = {"".join(rng.choices("abcdefghijklmnop", k=8)) for _ in range(20_000)}
+    aligner = read_tokenizers().aligner()
+    tracemalloc.start()
+    aligner.texts([" ".join(words)])
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held / len(words) < 300
+
+
+def test_large_ids_stay_exact_when_links_are_split(spark):
+    docs = spark.createDataFrame([(2**53 + 1, "one two three four five six", "x", 0)], SCHEMA)
+    rows = link_strength(align_tokens(docs, read_tokenizers()), links_per_row=2).collect()
+    assert [r["doc_id"] for r in rows] == [2**53 + 1]
