@@ -132,9 +132,10 @@ def test_files_without_line_breaks_are_split_across_tasks(spark):
         split = read_csv_table(spark, path, "orderdetails", line_breaks=False)
         whole = read_csv_table(spark, path, "orderdetails", line_breaks=True)
         assert split.rdd.getNumPartitions() > 1
-        assert whole.rdd.getNumPartitions() == 1
-        diff = roundtrip_differences("orderdetails", original, split).collect()[0]
-        assert (diff.rows_read, diff.mismatched_rows) == (len(rows), 0)
+        assert whole.rdd.getNumPartitions() > 1
+        for read in (split, whole):
+            diff = roundtrip_differences("orderdetails", original, read).collect()[0]
+            assert (diff.rows_read, diff.mismatched_rows) == (len(rows), 0)
     finally:
         spark.conf.set(key, before)
 
@@ -150,3 +151,18 @@ def test_a_line_break_breaks_the_no_line_break_promise_visibly(spark):
     assert bad == ['1,"Fast', 'Freight",']
     with pytest.raises(Exception):
         read_csv_table(spark, folder, "shippers", line_breaks=False).collect()
+
+
+def test_large_quoted_files_are_read_in_parts(spark, tmp_path):
+    """Made-up shippers whose names hold line breaks, quotes and one very long text, as one file of many parts."""
+    names = ['plain', 'two\nlines', 'a "b"\n\n"c", d', '"', '\n', '', None, 'x' * 3000 + '\n' * 3000 + '"\n' * 500]
+    rows = [(i, names[i % 8 if i % 97 else 7], None if i % 3 else "") for i in range(1000)]
+    df = spark.createDataFrame(rows, "shipperid int, companyname string, phone string")
+    path = str(tmp_path / "shippers")
+    write_csv_table(df.coalesce(1), path)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    read = read_csv_table(session, path, "shippers").select(*df.columns)
+    assert sorted(map(tuple, read.collect())) == rows
+    assert read.rdd.getNumPartitions() > 20
