@@ -23,6 +23,8 @@ import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
+from contextlib import contextmanager
+from dataclasses import dataclass
 from decimal import Decimal
 from functools import reduce
 
@@ -42,8 +44,8 @@ from ledgerview.sinks.serving import (
     serving_table,
     warehouse_table,
 )
-from ledgerview.sinks.snapshots import SnapshotTable
-from ledgerview.sinks.staging import staged_by_order
+from ledgerview.sinks.snapshots import Snapshot, SnapshotTable
+from ledgerview.sinks.staging import OrderBuckets, order_buckets, staged_by_order
 from ledgerview.sources.files import create_empty, list_children
 
 Tables = dict[str, DataFrame]
@@ -95,17 +97,15 @@ def report_builders(
         "quarterly_orders": lambda t, done: reports.quarterly_orders(
             t["customers"], t["customer_orders"], year
         ),
-        "invoices": lambda t, done: reports.invoices(
-            t["orderdetails"],
-            t["customer_orders"],
-            t["customers"],
-            t["employees"],
-            t["products"],
-            t["shippers"],
-        ),
         "order_details_extended": lambda t, done: reports.order_details_extended(
             t["orderdetails"], t["products"]
         ),
+        "invoices": lambda t, done: reports.invoices_of(
+            done["orders_with_customers"],
+            done["order_details_extended"],
+            t["employees"],
+            t["shippers"],
+        ),
         "order_subtotals": lambda t, done: reports.order_subtotals(t["orderdetails"]),
         "product_sales_for_year": lambda t, done: reports.product_sales_for_year(
             t["orderdetails"], t["customer_orders"], t["products"], t["categories"], year
@@ -154,21 +154,77 @@ def _serving_batch(stored: DataFrame, spec: ServingSpec) -> DataFrame:
 
 # Reports that read another report's stored rows, and what they read.
 DEPENDS_ON = {
+    "invoices": ("orders_with_customers", "order_details_extended"),
     "category_sales_for_year": ("product_sales_for_year",),
     "sales_totals_by_amount": ("order_subtotals",),
     "sales_summary_by_quarter": ("order_subtotals",),
     "sales_summary_by_year": ("sales_summary_by_quarter",),
 }
 
+# What the other reports read of orders and lines. Orders with customers take whole order
+# rows, once, and so straight from the extracts.
+STAGED_COLUMNS = {
+    "customer_orders": ("orderid", "customerid", "orderdate", "shippeddate"),
+    "orderdetails": ("orderid", "productid", "unitprice", "quantity", "discount"),
+}
+WHOLE_ORDERS = "orders_with_customers"
+
+# Reports of one year; the others are the same for every year.
+YEARLY = {
+    "quarterly_orders",
+    "product_sales_for_year",
+    "category_sales_for_year",
+    "sales_by_category",
+    "sales_totals_by_amount",
+}
+
 # Reports published at the same time. Spark runs jobs submitted from several
 # threads side by side, which keeps the cluster busy while a small report
 # waits on its commit; dependent reports start when their inputs are stored.
 PARALLEL_REPORTS = 8
 
 
+@dataclass(frozen=True)
+class ReportStore:
+    """What reports are computed from, and how their rows are stored and taken up again.
+
+    Rows with an order id are stored in the buckets of the staged orders, if there are any.
+    """
+
+    tables: Tables
+    staged: Tables
+    buckets: OrderBuckets | None = None
+
+    def inputs(self, report: str) -> Tables:
+        return self.tables if report == WHOLE_ORDERS else self.staged
+
+    def commit(
+        self, table: SnapshotTable, spec: ServingSpec, rows: DataFrame, tag: str, counts: dict[str, Column] | None = None
+    ) -> Snapshot:
+        bucketed = self.buckets is not None and "orderid" in spec.columns
+        return table.commit(rows, tag, counts, self.buckets.write if bucketed else None)
+
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        if self.buckets is not None:
+            return self.buckets.read(snapshot.path)
+        return next(iter(self.tables.values())).sparkSession.read.parquet(snapshot.path)
+
+
+@contextmanager
+def report_store(spark: SparkSession, tables: Tables, root: str, stage: bool = True):
+    """Yield the :class:`ReportStore` for ``tables``; orders and lines are staged below ``root`` meanwhile."""
+    if not stage:
+        yield ReportStore(tables, tables)
+        return
+    folder = f"{root.rstrip('/')}/_staged"
+    with order_buckets(spark, tables["orderdetails"]) as buckets:
+        with staged_by_order(spark, tables, folder, buckets=buckets, columns=STAGED_COLUMNS) as staged:
+            yield ReportStore(tables, staged, buckets)
+
+
 def _run_steps(
     spark: SparkSession,
-    tables: Tables,
+    store: ReportStore,
     root: str,
     run_id: str,
     year: int,
@@ -188,10 +244,11 @@ def _run_steps(
         if snap is None or snap.tag != tag:
             with lock:
                 inputs = dict(stored)
-            snap = warehouse.commit(builders[spec.report](tables, inputs), tag, _report_counts(spec))
+            report = builders[spec.report](store.inputs(spec.report), inputs)
+            snap = store.commit(warehouse, spec, report, tag, _report_counts(spec))
             if on_commit:
                 on_commit("warehouse", spec.warehouse_table)
-        rows = spark.read.parquet(snap.path)
+        rows = store.read(snap)
         with lock:
             stored[spec.report] = rows
 
@@ -356,8 +413,8 @@ def publish_reports(
     run_id = run_id or uuid.uuid4().hex[:12]
     create_serving_tables(spark, root, year=year)
     _record_run(spark, root, run_id, year, threshold, "started")
-    with staged_by_order(spark, tables, f"{root.rstrip('/')}/_staged", stage_orders) as staged:
-        _run_steps(spark, staged, root, run_id, year, threshold, on_commit)
+    with report_store(spark, tables, root, stage_orders) as store:
+        _run_steps(spark, store, root, run_id, year, threshold, on_commit)
     _record_run(spark, root, run_id, year, threshold, "finished")
     return publish_summary(spark, root, run_id, year)
 
@@ -379,9 +436,9 @@ def resume_publish(
     run = _runs(spark, root).read().first()
     if run["state"] != "finished":
         create_serving_tables(spark, root, year=run["year"])
-        with staged_by_order(spark, tables, f"{root.rstrip('/')}/_staged") as staged:
+        with report_store(spark, tables, root) as store:
             _run_steps(
-                spark, staged, root, run["run_id"], run["year"], Decimal(run["threshold"]),
+                spark, store, root, run["run_id"], run["year"], Decimal(run["threshold"]),
                 on_commit,
             )
         _record_run(spark, root, run["run_id"], run["year"], run["threshold"], "finished")

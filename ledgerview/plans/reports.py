@@ -194,52 +194,6 @@ def quarterly_orders(
     return matched.select("customerid", "companyname", "city", "country").distinct()
 
 
-def invoice_lines(
-    lines: DataFrame,
-    orders: DataFrame,
-    customers: DataFrame,
-    employees: DataFrame,
-    products: DataFrame,
-    shippers: DataFrame,
-) -> DataFrame:
-    """Order lines with their order, customer, salesperson, shipper and product.
-
-    The order side is completed first (customer, salesperson and shipper are
-    looked up once per order row), then joined to its lines on the order id
-    and to products. A miss in any lookup drops the line; repeated order or
-    line rows multiply. Carries ``employeeid`` beside the invoice columns.
-    """
-    staged = conform_orders(orders).drop("loadedat")
-    customer = customers.select(
-        "customerid",
-        F.col("companyname").alias("customername"),
-        "address",
-        "city",
-        "region",
-        "postalcode",
-        "country",
-    )
-    salesperson = employees.select(
-        "employeeid", full_name("firstname", "lastname").alias("salesperson")
-    )
-    shipper = shippers.select(
-        F.col("shipperid").alias("shipvia"), F.col("companyname").alias("shippername")
-    )
-    order_side = join_lookup(staged, customer, "customerid")
-    order_side = join_lookup(order_side, salesperson, "employeeid")
-    order_side = join_lookup(order_side, shipper, "shipvia")
-    line_side = lines.select(
-        "orderid",
-        "productid",
-        money("unitprice").alias("unitprice"),
-        "quantity",
-        fraction("discount").alias("discount"),
-        line_amount().alias("extendedprice"),
-    )
-    product = products.select("productid", "productname")
-    return join_lookup(order_side.join(line_side, "orderid"), product, "productid")
-
-
 INVOICE_COLUMNS = [
     "shipname",
     "shipaddress",
@@ -279,11 +233,32 @@ def invoices(
     shippers: DataFrame,
 ) -> DataFrame:
     """One invoice line per order line, with the order's freight on each line."""
-    return invoice_lines(lines, orders, customers, employees, products, shippers).select(
-        *INVOICE_COLUMNS
+    return invoices_of(
+        orders_with_customers(orders, customers), order_details_extended(lines, products), employees, shippers
     )
 
 
+def invoices_of(
+    customer_orders: DataFrame, detail_lines: DataFrame, employees: DataFrame, shippers: DataFrame
+) -> DataFrame:
+    """``invoices`` from already computed orders with customers and extended order details.
+
+    Salesperson and shipper are looked up once per order row. A miss in any lookup drops
+    the line; repeated order or line rows multiply. Customers and products were looked up
+    before, so the wide invoice rows are never shuffled.
+    """
+    salesperson = employees.select(
+        "employeeid", full_name("firstname", "lastname").alias("salesperson")
+    )
+    shipper = shippers.select(
+        F.col("shipperid").alias("shipvia"), F.col("companyname").alias("shippername")
+    )
+    order_side = customer_orders.withColumnRenamed("companyname", "customername")
+    order_side = join_lookup(order_side, salesperson, "employeeid")
+    order_side = join_lookup(order_side, shipper, "shipvia")
+    return order_side.join(detail_lines, "orderid").select(*INVOICE_COLUMNS)
+
+
 def order_details_extended(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Each order line with a known product, its name and discounted amount."""
     line_side = lines.select(

@@ -95,6 +95,8 @@ def upsert(
     else:
         raise ValueError(f"null_keys must be 'reject' or 'drop', not {null_keys!r}")
     stored = table.read()
+    if stored.isEmpty():
+        stored = stored.limit(0)  # Spark then leaves it out, and the batch stays where it lies
     merged = merge_with_changes(stored, batch, key, order_by)
     counts = {name: F.count(F.when(F.col("change") == name, 1)) for name in CHANGES}
     return table.commit(merged, tag, counts)

@@ -113,9 +113,9 @@ _INVOICE = (
 )
 _LINE_TIEBREAK = ("unitprice", "quantity", "discount")
 
-# The published reports in dependency order: order subtotals come before the
-# three reports built on them, product sales before category sales. Sales of one
-# year carry it in their tables' names.
+# The published reports in dependency order: orders and order details come before
+# invoices, order subtotals before the three reports built on them, product sales
+# before category sales. Sales of one year carry it in their tables' names.
 _SPECS: tuple[ServingSpec, ...] = (
     ServingSpec(
         "customers_suppliers_by_city",
@@ -178,14 +178,6 @@ _SPECS: tuple[ServingSpec, ...] = (
         ("customerid", "companyname", "city", "country"),
         ("customerid",),
     ),
-    ServingSpec(
-        "invoices",
-        "invoices",
-        "invoices",
-        _INVOICE,
-        ("customerid", "orderid", "productid"),
-        _LINE_TIEBREAK,
-    ),
     ServingSpec(
         "order_details_extended",
         "order_details_extended",
@@ -194,6 +186,14 @@ _SPECS: tuple[ServingSpec, ...] = (
         ("orderid", "productid"),
         _LINE_TIEBREAK,
     ),
+    ServingSpec(
+        "invoices",
+        "invoices",
+        "invoices",
+        _INVOICE,
+        ("customerid", "orderid", "productid"),
+        _LINE_TIEBREAK,
+    ),
     ServingSpec(
         "order_subtotals",
         "order_subtotals",

@@ -15,13 +15,14 @@ by this package.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerview.sources.files import exists, list_children
+from ledgerview.sources.files import COMPRESSION, exists, list_children
 
 _NAME = re.compile(r"^v(\d{8})\.(.+)$")
 _TAG = re.compile(r"^[A-Za-z0-9_\-=]+$")
@@ -82,11 +83,18 @@ class SnapshotTable:
             reader = reader.schema(self.schema)
         return reader.parquet(snap.path)
 
-    def commit(self, df: DataFrame, tag: str, counts: dict[str, Column] | None = None) -> Snapshot:
+    def commit(
+        self,
+        df: DataFrame,
+        tag: str,
+        counts: dict[str, Column] | None = None,
+        write: Callable[[DataFrame, str], None] | None = None,
+    ) -> Snapshot:
         """Write ``df`` as the next snapshot; it becomes current when committed.
 
         ``counts`` names aggregates over the rows of ``df`` that are taken while they are
-        written. They may use columns that the declared schema leaves out.
+        written. They may use columns that the declared schema leaves out. ``write`` stores the
+        rows at a new path in a layout of its own.
         """
         if not _TAG.match(tag):
             raise ValueError(f"snapshot tag must be letters, digits, '_', '-', '=': {tag!r}")
@@ -98,7 +106,10 @@ class SnapshotTable:
         folders = self._folders()
         number = (folders[-1][0] + 1) if folders else 1
         path = f"{self.path}/v{number:08d}.{tag}"
-        df.write.mode("errorifexists").parquet(path)
+        if write:
+            write(df, path)
+        else:
+            df.write.mode("errorifexists").option("compression", COMPRESSION).parquet(path)
         return Snapshot(number, tag, path, seen.get if counts else {})
 
     def truncate(self, tag: str) -> Snapshot:

@@ -14,7 +14,9 @@ from ledgerview.operators.joins import has_at_most
 from ledgerview.operators.quality import store_order_lines
 from ledgerview.schemas import RAW_SCHEMAS
 from ledgerview.sinks.incremental import apply_load_days
-from ledgerview.sinks.staging import bucket_count, staged_by_order
+from ledgerview.sinks.keyed import merge_with_changes
+from ledgerview.sinks.serving import SPECS_BY_REPORT
+from ledgerview.sinks.staging import bucket_count, order_buckets, staged_by_order
 from ledgerview.sources.tables import read_table
 
 
@@ -47,6 +49,20 @@ def test_staging_writes_one_file_per_bucket(spark):
             assert table.count() == tables[name].count()
 
 
+def test_stored_orders_reach_their_serving_table_without_a_shuffle(spark):
+    spec = SPECS_BY_REPORT["invoices"]
+    report, path = jobs.invoices(spark, tables_dir("sf0.001")), _folder() + "/invoices"
+    with order_buckets(spark, read_table(spark, tables_dir("sf0.001"), "orderdetails")) as buckets:
+        buckets.write(report, path)
+        stored = buckets.read(path)
+        assert len(stored.inputFiles()) <= buckets.count
+        assert rows_of(stored) == rows_of(report)
+        none = stored.limit(0)
+        plan = merge_with_changes(none, stored, spec.key, spec.tiebreak)._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan
+    assert spark.catalog.listTables() == []
+
+
 def test_streams_read_only_their_own_table(spark):
     path = _folder()
     for name in ("orderdetails.parquet", "orderdetails_old.parquet"):
