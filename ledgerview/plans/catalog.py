@@ -18,13 +18,15 @@ from ledgerview.plans import reports
 from ledgerview.plans.publish import (
     DEPENDS_ON,
     PARALLEL_REPORTS,
+    YEARLY,
+    ReportStore,
     Tables,
     report_builders,
+    report_store,
     run_in_dependency_order,
     table_totals,
 )
 from ledgerview.sinks.serving import serving_specs, warehouse_table
-from ledgerview.sinks.staging import staged_by_order
 from ledgerview.sources.files import remove_own_folder
 
 
@@ -39,21 +41,30 @@ def point_table(spark: SparkSession, name: str, path: str) -> None:
 
 
 def _stored_reports(
-    spark: SparkSession, tables: Tables, root: str, year: int, threshold: Decimal | int
+    spark: SparkSession, store: ReportStore, root: str, year: int, threshold: Decimal | int, known: dict[str, DataFrame]
 ) -> dict[str, str]:
-    """Write all reports of a year below ``root``; the new folder of each table."""
+    """Write all reports of a year below ``root``; the new folder of each table.
+
+    ``known`` holds the stored rows of an earlier year and gets those of this one. Reports
+    that are the same for every year are copied from it.
+    """
     specs = {spec.report: spec for spec in serving_specs(year)}
     builders = report_builders(year, threshold)
     stored: dict[str, DataFrame] = {}
     paths: dict[str, str] = {}
 
-    def store(report: str) -> None:
-        table = warehouse_table(spark, root, specs[report])
-        snapshot = table.commit(builders[report](tables, stored), f"catalog-{year}")
-        stored[report] = spark.read.parquet(snapshot.path)
-        paths[specs[report].warehouse_table] = snapshot.path
-
-    run_in_dependency_order(list(specs), DEPENDS_ON, store, PARALLEL_REPORTS)
+    def write(report: str) -> None:
+        spec = specs[report]
+        if report in known and report not in YEARLY:
+            rows = known[report]
+        else:
+            rows = builders[report](store.inputs(report), stored)
+        snapshot = store.commit(warehouse_table(spark, root, spec), spec, rows, f"catalog-{year}")
+        stored[report] = store.read(snapshot)
+        paths[spec.warehouse_table] = snapshot.path
+
+    run_in_dependency_order(list(specs), DEPENDS_ON, write, PARALLEL_REPORTS)
+    known.update(stored)
     return paths
 
 
@@ -71,9 +82,10 @@ def publish_to_catalog(
     removed; copies of earlier calls stay, since running queries may still read them.
     """
     current: dict[str, str] = {}
-    with staged_by_order(spark, tables, f"{root.rstrip('/')}/_staged") as staged:
+    known: dict[str, DataFrame] = {}
+    with report_store(spark, tables, root) as store:
         for year in years:
-            for name, path in _stored_reports(spark, staged, root, year, threshold).items():
+            for name, path in _stored_reports(spark, store, root, year, threshold, known).items():
                 point_table(spark, name, path)
                 if name in current:
                     remove_own_folder(spark, current[name])
