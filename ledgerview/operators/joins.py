@@ -53,3 +53,13 @@ def join_lookup(
 ) -> DataFrame:
     """Join a large table to a lookup table, broadcasting the lookup if small."""
     return fact.join(bounded_broadcast(lookup, max_rows), on, how)
+
+
+def dealt_by(df: DataFrame, column: str) -> DataFrame:
+    """``df`` dealt by ``column`` to all shuffle partitions, for a join or grouping on it.
+
+    Adaptive execution merges small partitions, and compressed rows look small, until one
+    task holds many of them unpacked. It leaves these partitions as they are, and with them
+    those of the table they are joined to.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), column)

@@ -22,7 +22,7 @@ from ledgerview.functions import (
     money,
     sum_amount,
 )
-from ledgerview.operators.joins import join_lookup
+from ledgerview.operators.joins import dealt_by, join_lookup
 from ledgerview.operators.latest import current_orders
 from ledgerview.plans.reports import (
     DEFAULT_THRESHOLD,
@@ -201,7 +201,7 @@ def invoiced_orders(
     order_side = join_lookup(order_side, customer, "customerid")
     order_side = join_lookup(order_side, salesperson, "employeeid")
     order_side = join_lookup(order_side, shipper, "shipvia", how="left_semi")
-    return order_side.join(per_order, "orderid")
+    return dealt_by(order_side, "orderid").join(per_order, "orderid")
 
 
 def invoice_order_totals(*tables: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import shutil
 import tempfile
 
@@ -63,6 +64,14 @@ def test_stored_orders_reach_their_serving_table_without_a_shuffle(spark):
     assert spark.catalog.listTables() == []
 
 
+@pytest.mark.parametrize(
+    "job", [jobs.sales_by_customer_year]
+)
+def test_orders_meet_their_lines_in_partitions_that_are_never_merged(spark, job):
+    plan = job(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(orderid#\d+L, 8\), REPARTITION_BY_NUM", plan)
+
+
 def test_streams_read_only_their_own_table(spark):
     path = _folder()
     for name in ("orderdetails.parquet", "orderdetails_old.parquet"):
