@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerview.operators.conform import conform_to_schema
+from ledgerview.operators.joins import dealt_by
 from ledgerview.plans import reports
 from ledgerview.schemas import AMOUNT
 from ledgerview.sinks.keyed import CHANGES, null_key, upsert
@@ -135,7 +136,10 @@ def computed_reports(
     builders = report_builders(year, threshold)
     done: dict[str, DataFrame] = {}
     for spec in serving_specs(year):
-        done[spec.report] = builders[spec.report](tables, done)
+        earlier = done
+        if spec.report == "invoices":
+            earlier = {name: dealt_by(done[name], "orderid") for name in DEPENDS_ON["invoices"]}
+        done[spec.report] = builders[spec.report](tables, earlier)
     return done
 
 
