@@ -135,11 +135,14 @@ def computed_reports(
     """All sixteen reports as lazy DataFrames, without writing anything."""
     builders = report_builders(year, threshold)
     done: dict[str, DataFrame] = {}
+    by_order = tables | {"orderdetails": dealt_by(tables["orderdetails"], "orderid")}
     for spec in serving_specs(year):
-        earlier = done
-        if spec.report == "invoices":
+        inputs, earlier = by_order, done
+        if spec.report == "order_details_extended":  # meets no order
+            inputs = tables
+        elif spec.report == "invoices":
             earlier = {name: dealt_by(done[name], "orderid") for name in DEPENDS_ON["invoices"]}
-        done[spec.report] = builders[spec.report](tables, earlier)
+        done[spec.report] = builders[spec.report](inputs, earlier)
     return done
 
 

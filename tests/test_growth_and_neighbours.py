@@ -65,7 +65,7 @@ def test_stored_orders_reach_their_serving_table_without_a_shuffle(spark):
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.sales_by_customer_year, jobs.serving_key_collisions]
+    "job", [jobs.sales_by_customer_year, jobs.report_totals_reconciliation, jobs.serving_key_collisions]
 )
 def test_orders_meet_their_lines_in_partitions_that_are_never_merged(spark, job):
     plan = job(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
