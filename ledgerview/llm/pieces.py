@@ -1,6 +1,7 @@
 """SentencePiece encoding of whole tables by suffix-array matching, and decoding.
 
-The distinct words of a batch are joined to one text and its suffixes are sorted.
+Texts are cut into words wherever no vocabulary piece has the two neighbouring bytes, so
+no piece can reach over a cut. The distinct words of a batch are joined to one text and its suffixes are sorted.
 A binary search then finds all places of every vocabulary piece at once. These
 edges, sorted by position, are all the ways to join neighbouring symbols, and the
 words of the batch are joined along them in step: the best-scored edge of each word
@@ -11,31 +12,33 @@ from __future__ import annotations
 
 import heapq
 import os
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from ledgerview.llm.repeated_spans import refine_buckets
 
 SPACE = "▁"
-WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 NONE = np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Pieces in ascending byte order with their ids and ranks (0 is joined first)."""
+    """Pieces in ascending byte order with their ids and ranks (0 is joined first). Spaces are plain ones."""
 
     pieces: np.ndarray
+    above: np.ndarray  # what sorts after every text that begins with the piece
+    lengths: np.ndarray
     ids: np.ndarray
     ranks: np.ndarray
     byte_ids: np.ndarray
-    texts: tuple[bytes, ...]  # by id; control pieces are empty
+    texts: pa.Array  # by id; control pieces are empty
+    cuts: np.ndarray  # by two neighbouring bytes: whether a word ends between them
 
     @property
     def longest(self) -> int:
@@ -50,20 +53,28 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
     model = SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     size = model.get_piece_size()
     plain = [i for i in range(size) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-    names = {i: model.id_to_piece(i).encode() for i in plain}
+    names = {i: model.id_to_piece(i).replace(SPACE, " ").encode() for i in plain}
     plain.sort(key=names.get)
     scores = np.array([model.get_score(i) for i in plain])
-    texts = [names[i].replace(SPACE.encode(), b" ") if i in names else b"" for i in range(size)]
+    texts = [names.get(i, b"") for i in range(size)]
     byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
     for b, i in enumerate(byte_ids):
         texts[i] = bytes([b])
     width = max(map(len, names.values())) + 1
+    pieces = np.array([names[i] for i in plain], dtype=f"S{width}")
+    cuts = np.ones((256, 256), dtype=bool)
+    cuts[:, 0x80:0xC0] = False  # inside a character
+    for name in names.values():
+        cuts[list(name[:-1]), list(name[1:])] = False
     return Vocabulary(
-        pieces=np.array([names[i] for i in plain], dtype=f"S{width}"),
+        pieces=pieces,
+        above=np.char.add(pieces, b"\xff").astype(pieces.dtype),  # no text holds this byte
+        lengths=np.char.str_len(pieces),
         ids=np.array(plain, dtype=np.int32),
         ranks=np.unique(-scores, return_inverse=True)[1].astype(np.int64),
         byte_ids=np.array(byte_ids, dtype=np.int32),
-        texts=tuple(texts),
+        texts=pa.array(texts, pa.large_binary()),
+        cuts=cuts.ravel(),
     )
 
 
@@ -76,11 +87,10 @@ class Edges:
         view = np.ndarray((len(data),), dtype=f"S{width}", buffer=data + bytes(width), strides=(1,))
         ordered = view[suffixes]
         low = np.searchsorted(ordered, vocabulary.pieces)
-        above = np.char.add(vocabulary.pieces, b"\xff").astype(f"S{width}")  # no text holds this byte
-        count = np.searchsorted(ordered, above) - low
+        count = np.searchsorted(ordered, vocabulary.above) - low
         piece = np.repeat(np.arange(len(count)), count)
         place = suffixes[np.arange(len(piece)) - np.repeat(np.cumsum(count) - count - low, count)]
-        keys = self.key(place, np.char.str_len(vocabulary.pieces)[piece])
+        keys = self.key(place, vocabulary.lengths[piece])
         order = np.argsort(keys)
         self.keys, self.pieces, self.longest = keys[order], piece[order], vocabulary.longest
 
@@ -124,7 +134,9 @@ def joined(start: np.ndarray, end: np.ndarray, word: np.ndarray, edges: Edges, r
         kept[left + 1] = False
         left = (np.cumsum(kept) - 1)[left]
         start, end, word, values = start[kept], end[kept], word[kept], values[kept]
-        changed = np.union1d(left, np.maximum(left - 1, 0))
+        changed = np.zeros(len(start), dtype=bool)
+        changed[left] = changed[np.maximum(left - 1, 0)] = True
+        changed = np.flatnonzero(changed)
         values[changed] = value(changed)
     return np.sort(np.concatenate(done)) if done else start
 
@@ -158,7 +170,7 @@ def joined_long(start: list[int], end: int, edges: Edges, ranks: np.ndarray) ->
 
 def encode_words(words: list[str], vocabulary: Vocabulary, long: int = 200) -> list[bytes]:
     """The ids of each word as 32-bit numbers."""
-    raw = [w.encode() for w in words]
+    raw = [w.replace(SPACE, " ").encode() for w in words]
     data = b"\x00".join(raw) + b"\x00"
     text = np.frombuffer(data, dtype=np.uint8)
     edges = Edges(data, vocabulary)
@@ -191,11 +203,23 @@ def encode_words(words: list[str], vocabulary: Vocabulary, long: int = 200) -> l
     return [ids[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
 
 
-def encode_texts(texts: list[str], vocabulary: Vocabulary, known: dict[str, bytes], batch: int = 1 << 18) -> list[np.ndarray]:
+def encode_texts(texts: list[str], vocabulary: Vocabulary, known: dict[str, bytes], batch: int = 1 << 19) -> list[np.ndarray]:
     """The ids of each text. ``known`` keeps the words encoded so far."""
-    words = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+    raw = [f" {t.replace(SPACE, ' ')}".encode() if t else b"" for t in texts]
+    ends = np.cumsum([len(r) for r in raw])
+    data = np.frombuffer(b"".join(raw), dtype=np.uint8)
+    if not len(data):
+        return [np.empty(0, dtype=np.int32) for _ in texts]
+    begins = np.append(True, vocabulary.cuts[data[:-1].astype(np.uint16) << 8 | data[1:]])
+    begins[ends[ends < len(data)]] = True
+    starts = np.append(np.flatnonzero(begins), len(data))
+    buffers = [None, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(data)]
+    words = pa.Array.from_buffers(pa.large_utf8(), len(starts) - 1, buffers).dictionary_encode()
+    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
     new, size = [], 0
-    for word in {w for text in words for w in text} - known.keys():
+    for word in distinct:
+        if word in known:
+            continue
         new.append(word)
         size += len(word)
         if size >= batch:
@@ -203,12 +227,18 @@ def encode_texts(texts: list[str], vocabulary: Vocabulary, known: dict[str, byte
             new, size = [], 0
     if new:
         known.update(zip(new, encode_words(new, vocabulary)))
-    return [np.frombuffer(b"".join(map(known.__getitem__, text)), dtype=np.int32) for text in words]
+    found = pa.array([known[w] for w in distinct], pa.large_binary()).take(words.indices)
+    _, places, ids = found.buffers()
+    places = np.frombuffer(places, dtype=np.int64)[np.searchsorted(starts, np.append(0, ends))] // 4
+    ids = np.frombuffer(ids, dtype=np.int32)
+    return [ids[a:b] for a, b in zip(places[:-1].tolist(), places[1:].tolist())]
 
 
 def decode_ids(ids: np.ndarray, vocabulary: Vocabulary) -> str:
     """The text of a sequence of ids, without the space that encoding put in front."""
-    raw = b"".join(map(vocabulary.texts.__getitem__, ids.tolist()))
+    if not len(ids):
+        return ""
+    raw = vocabulary.texts.take(pa.array(ids)).buffers()[2].to_pybytes()
     return raw.removeprefix(b" ").decode(errors="replace")
 
 
@@ -224,8 +254,8 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary, *, held_words
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, bytes] = {}
         for batch in batches:
-            for first in range(0, len(batch), 500):
-                rows = batch.iloc[first : first + 500]
+            sizes = batch["text"].str.len().fillna(0).to_numpy(dtype=np.int64)
+            for _, rows in batch.groupby(np.cumsum(sizes) // (8 << 20), sort=False):
                 ids = encode_texts([t or "" for t in rows["text"]], vocabulary, known)
                 yield pd.DataFrame({
                     "doc_id": rows["doc_id"].to_numpy(),

@@ -27,6 +27,13 @@ def test_equals_library():
     assert encode_words(["▁international"], vocabulary) == encode_words(["▁international"], vocabulary, long=1)
 
 
+def test_words_end_where_no_piece_goes_on():
+    vocabulary, known = read_vocabulary(), {}
+    encode_texts(["made up, made.\nup", "made$ up!\nmade"], vocabulary, known)
+    assert {" made", "made", " up", "up", ","} <= known.keys()
+    assert not any("made" in word and word.strip() != "made" for word in known)
+
+
 def test_documents(spark):
     rows = [(1, "Some text.", "x"), (1, "Some text.", "x"), (2, None, "x"), (None, "", "x"), (3, "x▁y", "x")]
     df = spark.createDataFrame(rows, "doc_id bigint, text string, ids string")
