@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 # shipped whole to every executor.
 DEFAULT_BROADCAST_ROWS = 200_000
 
+# The same for a lookup of an id and a short name, some 100 bytes a row in memory.
+NAME_BROADCAST_ROWS = 2_000_000
+
 # Lookups estimated above this size (from file sizes) are not probed at all.
 PROBE_MAX_BYTES = 128 * 1024 * 1024
 

@@ -35,7 +35,7 @@ from ledgerview.functions import (
     sum_amount,
 )
 from ledgerview.operators.conform import ORDER_COLUMNS, conform_orders
-from ledgerview.operators.joins import join_lookup
+from ledgerview.operators.joins import NAME_BROADCAST_ROWS, join_lookup
 from ledgerview.schemas import AMOUNT
 
 DEFAULT_YEAR = 1997
@@ -270,7 +270,7 @@ def order_details_extended(lines: DataFrame, products: DataFrame) -> DataFrame:
         line_amount().alias("extendedprice"),
     )
     product = products.select("productid", "productname")
-    return join_lookup(line_side, product, "productid").select(
+    return join_lookup(line_side, product, "productid", max_rows=NAME_BROADCAST_ROWS).select(
         "orderid",
         "productid",
         "productname",

@@ -9,10 +9,12 @@ import tempfile
 
 import pytest
 from conftest import rows_of, tables_dir
+from pyspark.sql import functions as F
 
 from ledgerview import jobs
 from ledgerview.operators.joins import has_at_most
 from ledgerview.operators.quality import store_order_lines
+from ledgerview.plans.reports import order_details_extended
 from ledgerview.schemas import RAW_SCHEMAS
 from ledgerview.sinks.incremental import apply_load_days
 from ledgerview.sinks.keyed import merge_with_changes
@@ -33,6 +35,13 @@ def test_a_lookup_that_grew_is_counted_again(spark):
     assert not has_at_most(spark.read.parquet(path), 100)
 
 
+def test_order_lines_are_not_shuffled_for_product_names(spark):
+    lines = read_table(spark, tables_dir("sf0.001"), "orderdetails")
+    names = spark.range(200_001).select(F.col("id").alias("productid"), F.lit("made up").alias("productname"))
+    plan = order_details_extended(lines, names)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_bucket_count_stays_valid():
     assert bucket_count(0) == 8
     assert bucket_count(300 << 20) == 128
