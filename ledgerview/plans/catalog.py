@@ -81,9 +81,10 @@ def publish_to_catalog(
     are stored. Of the copies written here, those that a later year replaced are
     removed; copies of earlier calls stay, since running queries may still read them.
     """
+    years = list(years)
     current: dict[str, str] = {}
     known: dict[str, DataFrame] = {}
-    with report_store(spark, tables, root) as store:
+    with report_store(spark, tables, root, years) as store:
         for year in years:
             for name, path in _stored_reports(spark, store, root, year, threshold, known).items():
                 point_table(spark, name, path)

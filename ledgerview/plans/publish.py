@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -46,7 +46,7 @@ from ledgerview.sinks.serving import (
     warehouse_table,
 )
 from ledgerview.sinks.snapshots import Snapshot, SnapshotTable
-from ledgerview.sinks.staging import OrderBuckets, order_buckets, staged_by_order
+from ledgerview.sinks.staging import OrderBuckets, order_buckets, staged_by_order, stored_meanwhile
 from ledgerview.sources.files import create_empty, list_children
 
 Tables = dict[str, DataFrame]
@@ -109,13 +109,13 @@ def report_builders(
         ),
         "order_subtotals": lambda t, done: reports.order_subtotals(t["orderdetails"]),
         "product_sales_for_year": lambda t, done: reports.product_sales_for_year(
-            t["orderdetails"], t["customer_orders"], t["products"], t["categories"], year
+            t["orderdetails"], t["customer_orders"], t["products"], t["categories"], year, t.get(DATED_SALES)
         ),
         "category_sales_for_year": lambda t, done: reports.category_sales_of(
             done["product_sales_for_year"]
         ),
         "sales_by_category": lambda t, done: reports.sales_by_category(
-            t["orderdetails"], t["customer_orders"], t["products"], t["categories"], year
+            t["orderdetails"], t["customer_orders"], t["products"], t["categories"], year, t.get(DATED_SALES)
         ),
         "sales_totals_by_amount": lambda t, done: reports.sales_totals_of(
             done["order_subtotals"], t["customer_orders"], t["customers"], year, threshold
@@ -175,6 +175,8 @@ STAGED_COLUMNS = {
     "orderdetails": ("orderid", "productid", "unitprice", "quantity", "discount"),
 }
 WHOLE_ORDERS = "orders_with_customers"
+# Staged beside them: product sales by year, from which two reports of each year are made.
+DATED_SALES = "dated_product_sales"
 
 # Reports of one year; the others are the same for every year.
 YEARLY = {
@@ -218,15 +220,20 @@ class ReportStore:
 
 
 @contextmanager
-def report_store(spark: SparkSession, tables: Tables, root: str, stage: bool = True):
-    """Yield the :class:`ReportStore` for ``tables``; orders and lines are staged below ``root`` meanwhile."""
+def report_store(spark: SparkSession, tables: Tables, root: str, years: Iterable[int], stage: bool = True):
+    """Yield the :class:`ReportStore` for reports of ``years`` on ``tables``.
+
+    Orders, lines and the years' product sales are staged below ``root`` meanwhile.
+    """
     if not stage:
         yield ReportStore(tables, tables)
         return
     folder = f"{root.rstrip('/')}/_staged"
     with order_buckets(spark, tables["orderdetails"]) as buckets:
         with staged_by_order(spark, tables, folder, buckets=buckets, columns=STAGED_COLUMNS) as staged:
-            yield ReportStore(tables, staged, buckets)
+            sales = reports.dated_product_sales(staged["orderdetails"], staged["customer_orders"], years)
+            with stored_meanwhile(sales, folder) as dated:
+                yield ReportStore(tables, staged | {DATED_SALES: dated}, buckets)
 
 
 def _run_steps(
@@ -420,7 +427,7 @@ def publish_reports(
     run_id = run_id or uuid.uuid4().hex[:12]
     create_serving_tables(spark, root, year=year)
     _record_run(spark, root, run_id, year, threshold, "started")
-    with report_store(spark, tables, root, stage_orders) as store:
+    with report_store(spark, tables, root, [year], stage_orders) as store:
         _run_steps(spark, store, root, run_id, year, threshold, on_commit)
     _record_run(spark, root, run_id, year, threshold, "finished")
     return publish_summary(spark, root, run_id, year)
@@ -443,7 +450,7 @@ def resume_publish(
     run = _runs(spark, root).read().first()
     if run["state"] != "finished":
         create_serving_tables(spark, root, year=run["year"])
-        with report_store(spark, tables, root) as store:
+        with report_store(spark, tables, root, [run["year"]]) as store:
             _run_steps(
                 spark, store, root, run["run_id"], run["year"], Decimal(run["threshold"]),
                 on_commit,

@@ -20,13 +20,16 @@ Plans are shaped for very large order tables:
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerview.functions import (
     calendar_date,
+    calendar_year,
     fraction,
     full_name,
     in_year,
@@ -87,6 +90,22 @@ def product_sales_of_orders(lines: DataFrame, copies: DataFrame, *group_by) -> D
     )
 
 
+def dated_product_sales(lines: DataFrame, orders: DataFrame, years: Iterable[int]) -> DataFrame:
+    """Exact sales per product, ship year and order year of the orders shipped or placed in ``years``.
+
+    A few rows per product. Stored once, they give the product sales of all these years, by
+    ship date and by order date, without joining the lines to their orders for each report.
+    """
+    dates = [in_year(date, year) for year in years for date in ("shippeddate", "orderdate")]
+    copies = order_copies(
+        orders,
+        reduce(Column.__or__, dates, F.lit(False)),
+        calendar_year("shippeddate").alias("shipyear"),
+        calendar_year("orderdate").alias("orderyear"),
+    )
+    return product_sales_of_orders(lines, copies, "shipyear", "orderyear")
+
+
 def order_subtotals(lines: DataFrame) -> DataFrame:
     """Sum of discounted line amounts per order id, without freight.
 
@@ -303,10 +322,17 @@ def product_sales_for_year(
     products: DataFrame,
     categories: DataFrame,
     year: int = DEFAULT_YEAR,
+    dated_sales: DataFrame | None = None,
 ) -> DataFrame:
-    """Sales per category name and product name of orders shipped in ``year``."""
-    copies = order_copies(orders, in_year("shippeddate", year))
-    per_product = product_sales_of_orders(lines, copies)
+    """Sales per category name and product name of orders shipped in ``year``.
+
+    Taken from ``dated_sales`` of these lines and orders, if they are given.
+    """
+    if dated_sales is None:
+        copies = order_copies(orders, in_year("shippeddate", year))
+        per_product = product_sales_of_orders(lines, copies)
+    else:
+        per_product = dated_sales.where(F.col("shipyear") == year)
     return _named_product_sales(
         per_product, products, categories, ["categoryname", "productname"], "productsales"
     )
@@ -340,10 +366,17 @@ def sales_by_category(
     products: DataFrame,
     categories: DataFrame,
     year: int = DEFAULT_YEAR,
+    dated_sales: DataFrame | None = None,
 ) -> DataFrame:
-    """Sales per category id, category name and product name, by order date."""
-    copies = order_copies(orders, in_year("orderdate", year))
-    per_product = product_sales_of_orders(lines, copies)
+    """Sales per category id, category name and product name, by order date.
+
+    Taken from ``dated_sales`` of these lines and orders, if they are given.
+    """
+    if dated_sales is None:
+        copies = order_copies(orders, in_year("orderdate", year))
+        per_product = product_sales_of_orders(lines, copies)
+    else:
+        per_product = dated_sales.where(F.col("orderyear") == year)
     return _named_product_sales(
         per_product,
         products,

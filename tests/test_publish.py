@@ -14,11 +14,14 @@ from ledgerview.plans.publish import (
     computed_reports,
     publish_changes,
     publish_reports,
+    report_builders,
+    report_store,
     resume_publish,
     serving_full_refresh,
 )
 from ledgerview.sinks.keyed import upsert
 from ledgerview.sinks.serving import SERVING_SPECS, SPECS_BY_REPORT, serving_table, warehouse_table
+from ledgerview.sources.files import list_children
 from ledgerview.sources.tables import read_table
 
 FOLDER = "sf0.001"
@@ -71,6 +74,17 @@ def test_publish_summary_matches_reference_profiles(clean_run):
         assert (got.warehouse_rows, got.served_rows, got.rejected_rows) == (rows, keys, nulls), name
 
 
+def test_sales_reports_of_a_run_share_one_pass_over_the_lines(spark):
+    root = tempfile.mkdtemp(prefix="ledgerview-shared-")
+    with report_store(spark, _tables(spark), root, [1997]) as store:
+        for name in ("product_sales_for_year", "sales_by_category"):
+            report = report_builders(1997)[name](store.inputs(name), {})
+            read = " ".join(report.inputFiles())
+            assert "products" in read
+            assert "orderdetails" not in read and "customer_orders" not in read
+    assert list_children(spark, f"{root}/_staged") == []
+
+
 def test_serving_tables_hold_one_row_per_key_with_serving_types(spark, clean_run):
     root, summary = clean_run
     for spec in SERVING_SPECS:

@@ -148,6 +148,52 @@ def test_ship_date_and_order_date_select_different_orders(spark):
     assert ordered[0].productsales == Decimal("25.4745")
 
 
+def test_dated_sales_give_the_same_sales_of_every_year(spark):
+    orders = _orders(spark).unionByName(
+        make(
+            spark,
+            "customer_orders",
+            # Loaded three times: twice before it was shipped, once after.
+            dict(orderid=8, orderdate=ts(1996, 12, 31, 23), loadedat=ts(1997, 1, 1)),
+            dict(orderid=8, orderdate=ts(1996, 12, 31, 23), loadedat=ts(1997, 1, 1)),
+            dict(orderid=8, orderdate=ts(1996, 12, 31, 23), shippeddate=ts(1997, 1, 1), loadedat=ts(1997, 1, 2)),
+            dict(orderid=9, shippeddate=ts(1998, 1, 1), loadedat=ts(1998, 1, 2)),
+            dict(orderid=None, orderdate=ts(1997, 1, 1), shippeddate=ts(1997, 1, 1)),
+            dict(orderid=10),
+        )
+    )
+    lines = _lines(spark).unionByName(
+        make(
+            spark,
+            "orderdetails",
+            dict(orderid=8, productid=2, unitprice=3.0, quantity=1, discount=0.0),
+            dict(orderid=8, productid=2, unitprice=3.0, quantity=1, discount=0.0),
+            dict(orderid=8, productid=3, unitprice=3.0, quantity=None, discount=0.0),
+            dict(orderid=9, productid=None, unitprice=3.0, quantity=1, discount=0.0),
+            dict(orderid=9, productid=1, unitprice=7.0, quantity=1, discount=0.0),
+            dict(orderid=10, productid=1, unitprice=9.0, quantity=1, discount=0.0),
+            dict(orderid=None, productid=1, unitprice=9.0, quantity=1, discount=0.0),
+        )
+    )
+    products = make(
+        spark,
+        "products",
+        dict(productid=1, productname="p1", categoryid=1),
+        dict(productid=2, productname="p2", categoryid=1),
+        dict(productid=2, productname="p2", categoryid=1),
+        dict(productid=3, productname=None, categoryid=1),
+    )
+    categories = make(spark, "categories", dict(categoryid=1, categoryname="c"))
+    sales = reports.dated_product_sales(lines, orders, (1996, 1997, 1998))
+    for report in (reports.product_sales_for_year, reports.sales_by_category):
+        for year in (1995, 1996, 1997, 1998):
+            alone = report(lines, orders, products, categories, year)
+            shared = report(lines, orders, products, categories, year, sales)
+            assert shared.schema == alone.schema
+            assert sorted(map(repr, shared.collect())) == sorted(map(repr, alone.collect()))
+            assert alone.isEmpty() == (year == 1995 or (year, report) == (1996, reports.product_sales_for_year))
+
+
 def test_threshold_is_strict(spark):
     orders = make(
         spark,
