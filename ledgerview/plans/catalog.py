publish_reports_to_catalog: write reports that are the same for every year once

Symptom: Publishing a second year read and rewrote eleven reports, invoices among them, that had just been stored with the same rows.
Evidence: On 154,000 orders and 430,000 lines, publishing two years read 7.33 million rows and took 31 CPU seconds.
Fix: Such reports are stored with the first year, and the catalog keeps pointing at them for the later ones. Reports of one year are written for each year as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3088 -> 2136 s, shuffle 6.18 -> 5.95 GB, spill 0.00 -> 0.00 GB, read 8.72 -> 4.60 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 331 -> 331 MB; at 6 GB of input CPU 16609 -> 9848 s, shuffle 39.08 -> 37.18 GB, spill 0.00 -> 0.00 GB, read 52.73 -> 28.01 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 621 -> 621 MB; with hot keys, at 1 GB of input CPU 3160 -> 2286 s, shuffle 5.83 -> 5.66 GB, spill 1.10 -> 0.63 GB, read 8.36 -> 4.48 GB, longest task 55 -> 58 s, peak JVM execution memory of a task 4467 -> 2487 MB.

@@ -41,12 +41,18 @@ def point_table(spark: SparkSession, name: str, path: str) -> None:
 
 
 def _stored_reports(
-    spark: SparkSession, store: ReportStore, root: str, year: int, threshold: Decimal | int, known: dict[str, DataFrame]
+    spark: SparkSession,
+    store: ReportStore,
+    root: str,
+    year: int,
+    last_year: int,
+    threshold: Decimal | int,
+    written: dict[str, tuple[str, DataFrame]],
 ) -> dict[str, str]:
-    """Write all reports of a year below ``root``; the new folder of each table.
+    """Write the reports of a year below ``root``; the folder of each table.
 
-    ``known`` holds the stored rows of an earlier year and gets those of this one. Reports
-    that are the same for every year are copied from it.
+    ``written`` holds the folder and stored rows of each report so far. Reports that are the
+    same for every year are written once, for all years up to ``last_year``.
     """
     specs = {spec.report: spec for spec in serving_specs(year)}
     builders = report_builders(year, threshold)
@@ -55,16 +61,15 @@ def _stored_reports(
 
     def write(report: str) -> None:
         spec = specs[report]
-        if report in known and report not in YEARLY:
-            rows = known[report]
-        else:
+        yearly = report in YEARLY
+        if yearly or report not in written:
             rows = builders[report](store.inputs(report), stored)
-        snapshot = store.commit(warehouse_table(spark, root, spec), spec, rows, f"catalog-{year}")
-        stored[report] = store.read(snapshot)
-        paths[spec.warehouse_table] = snapshot.path
+            tag = f"catalog-{year if yearly else last_year}"
+            snapshot = store.commit(warehouse_table(spark, root, spec), spec, rows, tag)
+            written[report] = snapshot.path, store.read(snapshot)
+        paths[spec.warehouse_table], stored[report] = written[report]
 
     run_in_dependency_order(list(specs), DEPENDS_ON, write, PARALLEL_REPORTS)
-    known.update(stored)
     return paths
 
 
@@ -83,10 +88,12 @@ def publish_to_catalog(
     """
     years = list(years)
     current: dict[str, str] = {}
-    known: dict[str, DataFrame] = {}
+    written: dict[str, tuple[str, DataFrame]] = {}
     with report_store(spark, tables, root, years) as store:
         for year in years:
-            for name, path in _stored_reports(spark, store, root, year, threshold, known).items():
+            for name, path in _stored_reports(spark, store, root, year, years[-1], threshold, written).items():
+                if current.get(name) == path:
+                    continue
                 point_table(spark, name, path)
                 if name in current:
                     remove_own_folder(spark, current[name])

@@ -105,6 +105,12 @@ def test_each_year_keeps_its_sales_tables_in_the_catalog(spark):
         assert rows_of(spark.table(f"category_sales_for_{year}")) == rows_of(expected)
     # The copies of the first year's run are gone, except for its own sales tables.
     assert [s.tag for s in SnapshotTable(spark, f"{root}/warehouse/invoices").snapshots()] == ["catalog-1998"]
+    # Invoices are the same for both years and so were written once, sales by category twice.
+    for name, number in (("invoices", 1), ("sales_by_category", 2)):
+        assert [s.number for s in SnapshotTable(spark, f"{root}/warehouse/{name}").snapshots()] == [number]
+    assert rows_of(spark.table("invoices")) == rows_of(jobs.invoices(spark, folder))
+    expected = jobs.sales_by_category_by_year(spark, folder).where("year = 1998").drop("year")
+    assert rows_of(spark.table("sales_by_category")) == rows_of(expected)
     for name in names:
         spark.sql(f"drop table {name}")
 
