@@ -469,26 +469,12 @@ def serving_full_refresh(
     """Empty every serving table, keeping its schema, and reload it.
 
     Rows from earlier loads (such as products since discontinued) disappear.
-    Returns each serving table's row count afterwards.
+    Returns each serving table's row count afterwards, as counted while it was written.
     """
     run_id = uuid.uuid4().hex[:12]
-    create_serving_tables(spark, root, year=year)
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        list(
-            pool.map(
-                lambda spec: serving_table(spark, root, spec).truncate(f"truncate-{run_id}"),
-                serving_specs(year),
-            )
-        )
+    create_serving_tables(spark, root, reset=True, tag=f"truncate-{run_id}", year=year)
     publish_reports(spark, tables, root, year, threshold, run_id=run_id)
-    parts = [
-        serving_table(spark, root, spec)
-        .read()
-        .agg(F.count(F.lit(1)).cast("bigint").alias("served_rows"))
-        .select(F.lit(spec.serving_table).alias("table_name"), "served_rows")
-        for spec in serving_specs(year)
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    return publish_changes(spark, root, run_id, year).select("table_name", F.col("final_rows").alias("served_rows"))
 
 
 def published_tables(

@@ -147,8 +147,11 @@ def test_full_refresh_drops_stale_rows(spark, clean_run):
     stale = spark.createDataFrame([(10**15, "since discontinued")], "productid bigint, productname string")
     upsert(serving_table(spark, root, spec), stale, spec.key, "stale-load")
     assert serving_table(spark, root, spec).read().count() == summary["product_list"].served_rows + 1
-    refreshed = {r.table_name: r.served_rows for r in serving_full_refresh(spark, _tables(spark), root).collect()}
+    result = serving_full_refresh(spark, _tables(spark), root)
+    assert result.inputFiles() == []  # the rows were counted while they were written
+    refreshed = {r.table_name: r.served_rows for r in result.collect()}
     assert refreshed == {name: row.served_rows for name, row in summary.items()}
+    assert refreshed == {s.serving_table: serving_table(spark, root, s).read().count() for s in SERVING_SPECS}
     assert serving_table(spark, root, spec).read().where("productid = 1000000000000000").count() == 0
 
 
